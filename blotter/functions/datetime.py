@@ -6,20 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from blotter.functions.text import strip
-from blotter.schema import DATE_FORMATS
+from blotter.schema import DATE_FORMATS, TIME_FORMATS
 
-_TIME_24 = r"^(\d{2}):(\d{2})(?::(\d{2}))?$"
-_TIME_12 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))? ([AaPp][Mm])$"
-_TIME_COMPACT = r"^(\d{2})(\d{2})$"
 
 
-def parse_occurrence_date(col: Column) -> Column:
+def parse_occurrence_date(col: Column, stripped: bool = False) -> Column:
     """Day of a raw date text in one of the feed layouts, or null.
 
     The stripped text must wholly match one layout (two-digit month and day,
     four-digit year) and name a real calendar day; a time part is discarded.
     """
-    s = strip(col)
+    s = col if stripped else strip(col)
     parsed = [
         F.when(s.rlike(rx), F.to_date(F.try_to_timestamp(s, F.lit(fmt))))
         for fmt, rx in DATE_FORMATS
@@ -27,44 +24,24 @@ def parse_occurrence_date(col: Column) -> Column:
     return F.coalesce(*parsed)
 
 
-def _group_int(s: Column, pattern: str, idx: int) -> Column:
-    txt = F.regexp_extract(s, pattern, idx)
-    return F.when(txt == "", None).otherwise(txt.cast("int"))
+def parse_time_of_day(col: Column, stripped: bool = False) -> Column:
+    """Time of day of a raw time text as a timestamp on 1970-01-01, or null when unreadable.
 
-
-def parse_time_of_day(col: Column) -> Column:
-    """Struct(hour, minute, second) of a raw time text, or null when unreadable.
-
-    Accepted, after stripping: HH:mm:ss, HH:mm, h:mm a, h:mm:ss a (AM/PM in
-    any case) and HHmm; hour 0-23 (1-12 with AM/PM), minute and second 0-59.
+    Accepted, after stripping, wholly: HH:mm:ss, HH:mm, h:mm a, h:mm:ss a
+    (AM/PM in any case) and HHmm; hour 0-23 (1-12 with AM/PM), minute and
+    second 0-59.  Spark's strict datetime patterns enforce the ranges.
     """
-    s = strip(col)
-    is24 = s.rlike(_TIME_24)
-    is12 = s.rlike(_TIME_12)
-    is_compact = s.rlike(_TIME_COMPACT)
-
-    h24, m24, s24 = (_group_int(s, _TIME_24, i) for i in (1, 2, 3))
-    h12, m12, s12 = (_group_int(s, _TIME_12, i) for i in (1, 2, 3))
-    pm = F.lower(F.regexp_extract(s, _TIME_12, 4)) == "pm"
-    hc, mc = (_group_int(s, _TIME_COMPACT, i) for i in (1, 2))
-
-    hour = (F.when(is24, h24)
-            .when(is12, F.when((h12 >= 1) & (h12 <= 12), F.pmod(h12, F.lit(12)) + F.when(pm, 12).otherwise(0)))
-            .when(is_compact, hc))
-    minute = F.when(is24, m24).when(is12, m12).when(is_compact, mc)
-    second = F.coalesce(F.when(is24, s24).when(is12, s12), F.lit(0))
-    ok = (hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59))
-    return F.when(F.coalesce(ok, F.lit(False)),
-                  F.struct(hour.alias("hour"), minute.alias("minute"), second.alias("second")))
+    s = col if stripped else strip(col)
+    return F.coalesce(*[F.try_to_timestamp(s, F.lit(fmt)) for fmt in TIME_FORMATS])
 
 
 def combine_date_time(date_col: Column, tod: Column) -> Column:
     """Timestamp (no time zone) of a day at a parsed time of day, midnight when the time is null."""
     return F.make_timestamp_ntz(
         F.year(date_col), F.month(date_col), F.dayofmonth(date_col),
-        F.coalesce(tod.getField("hour"), F.lit(0)),
-        F.coalesce(tod.getField("minute"), F.lit(0)),
-        F.coalesce(tod.getField("second"), F.lit(0)).cast("decimal(16,6)"),
+        F.coalesce(F.hour(tod), F.lit(0)),
+        F.coalesce(F.minute(tod), F.lit(0)),
+        F.coalesce(F.second(tod), F.lit(0)).cast("decimal(16,6)"),
     )
 
 

@@ -14,9 +14,9 @@ from blotter.schema import EARTH_RADIUS_KM
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
-def plain_decimal(col: Column) -> Column:
+def plain_decimal(col: Column, stripped: bool = False) -> Column:
     """DOUBLE of a stripped text that is a plain decimal number, else null (no exponent, no suffix)."""
-    s = strip(col)
+    s = col if stripped else strip(col)
     return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast("double"))
 
 

@@ -23,17 +23,20 @@ def strip(col: Column) -> Column:
     return F.regexp_replace(col, _STRIP_PATTERN, "")
 
 
+_MARK = "\u0001 "
+
+
 def title_case(col: Column) -> Column:
     """Upper-case every letter that starts the value or follows a non-letter, lower-case the rest.
 
-    Unlike ``initcap`` (which splits on spaces only) this capitalises after
-    hyphens, slashes, digits and apostrophes: ``O'NEIL`` -> ``O'Neil``,
-    ``3RD`` -> ``3Rd``.  The value is split into maximal runs of letters and
-    non-letters; each run gets its first character upper-cased.
+    Unlike plain ``initcap`` (which capitalises after spaces only) this also
+    capitalises after hyphens, slashes, digits and apostrophes: ``O'NEIL`` ->
+    ``O'Neil``, ``3RD`` -> ``3Rd``.  A marker plus space is put at every
+    non-letter/letter boundary, ``initcap`` capitalises after it, and the
+    markers are removed again; everything stays in generated code.
     """
-    runs = F.regexp_extract_all(F.lower(col), F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    capped = F.transform(runs, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 1 << 30)))
-    return F.when(col.isNull(), None).otherwise(F.array_join(capped, ""))
+    marked = F.regexp_replace(col, r"(\P{L})(?=\p{L})", "$1" + _MARK)
+    return F.regexp_replace(F.initcap(marked), _MARK, "")
 
 
 def clean_category(col: Column) -> Column:

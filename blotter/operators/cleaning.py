@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.datetime import combine_date_time, parse_occurrence_date, parse_time_of_day
 from blotter.functions.geo import plain_decimal, valid_location
-from blotter.functions.text import clean_category, na_to_null
+from blotter.functions.text import clean_category, na_to_null, strip
 from blotter.schema import CATEGORICAL_COLUMNS
 
 COPIES = "_copies"
@@ -72,15 +72,21 @@ def annotate(dedup: DataFrame) -> DataFrame:
     """
     present = [c for c in CATEGORICAL_COLUMNS if c in dedup.columns]
     null_cats = sum((F.col(c).isNull().cast("int") for c in present), F.lit(0))
-    lat = plain_decimal(_col_or_null(dedup, "latitude"))
-    lon = plain_decimal(_col_or_null(dedup, "longitude"))
+    # Stripped texts get their own projection: each is referenced by several
+    # parse expressions and is computed once instead of being inlined into each.
     flagged = dedup.withColumns({
         "_null_cats": null_cats,
-        "_day": parse_occurrence_date(_col_or_null(dedup, "date")),
-        "_tod": parse_time_of_day(_col_or_null(dedup, "time")),
-        "_lat": lat,
-        "_lon": lon,
+        "_ds": strip(_col_or_null(dedup, "date")),
+        "_ts": strip(_col_or_null(dedup, "time")),
+        "_lats": strip(_col_or_null(dedup, "latitude")),
+        "_lons": strip(_col_or_null(dedup, "longitude")),
     })
+    flagged = flagged.withColumns({
+        "_day": parse_occurrence_date(F.col("_ds"), stripped=True),
+        "_tod": parse_time_of_day(F.col("_ts"), stripped=True),
+        "_lat": plain_decimal(F.col("_lats"), stripped=True),
+        "_lon": plain_decimal(F.col("_lons"), stripped=True),
+    }).drop("_ds", "_ts", "_lats", "_lons")
     flagged = flagged.withColumns({
         "_date_ok": F.col("_day").isNotNull(),
         "_coord_ok": valid_location(F.col("_lat"), F.col("_lon")),
