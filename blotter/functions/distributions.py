@@ -12,6 +12,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -128,16 +129,23 @@ def _vectorised(fn):
     return run
 
 
-_chi2_udf = F.pandas_udf(_vectorised(lambda x, k: chi2_sf(float(x), float(k))), "double")
-_f_udf = F.pandas_udf(_vectorised(lambda f, a, b: f_sf(float(f), float(a), float(b))), "double")
+def _chi2_tail(x, k):
+    return chi2_sf(float(x), float(k))
+
+
+def _f_tail(f, a, b):
+    return f_sf(float(f), float(a), float(b))
 
 
 def chi2_pvalue(stat: Column, dof: Column) -> Column:
-    return _chi2_udf(stat.cast("double"), dof.cast("double"))
+    """Upper-tail probability column (Arrow-batched; evaluated on the one-row test result)."""
+    udf = F.pandas_udf(_vectorised(_chi2_tail), DoubleType())
+    return udf(stat.cast("double"), dof.cast("double"))
 
 
 def f_pvalue(stat: Column, d1: Column, d2: Column) -> Column:
-    return _f_udf(stat.cast("double"), d1.cast("double"), d2.cast("double"))
+    udf = F.pandas_udf(_vectorised(_f_tail), DoubleType())
+    return udf(stat.cast("double"), d1.cast("double"), d2.cast("double"))
 
 
 def format_pvalue(p: Column) -> Column:

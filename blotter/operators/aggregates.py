@@ -16,7 +16,9 @@ from pyspark.sql.window import Window
 
 from blotter.schema import MONTH_ABBR, TIME_PERIODS, WEEKDAY_NAMES
 
-_ALL = Window.partitionBy()
+def _whole() -> Window:
+    """Window over all rows of an already-aggregated (small) frame."""
+    return Window.partitionBy()
 
 
 def pct(part: Column, whole: Column) -> Column:
@@ -63,7 +65,7 @@ def kpis(annotated: DataFrame, approx: bool = False) -> DataFrame:
 def category_counts(features: DataFrame, top_n: int = 12) -> DataFrame:
     """Top ``top_n`` categories by count (ties by name) with their share of all rows."""
     g = features.groupBy("crime_category").agg(F.count(F.lit(1)).alias("incident_count"))
-    g = g.withColumn("_total", F.sum("incident_count").over(_ALL)).filter(F.col("crime_category").isNotNull())
+    g = g.withColumn("_total", F.sum("incident_count").over(_whole())).filter(F.col("crime_category").isNotNull())
     top = g.orderBy(F.desc("incident_count"), F.asc("crime_category")).limit(top_n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("incident_count"), F.asc("crime_category"))))
     return ranked.select("rank", "crime_category", "incident_count",
@@ -97,7 +99,7 @@ def trend_dow(features: DataFrame) -> DataFrame:
         F.col("_k").alias("day_of_week_num"),
         F.element_at(names, F.col("_k") + 1).alias("day_of_week"),
         F.col("_n").alias("incident_count"),
-        pct(F.col("_n"), F.sum("_n").over(_ALL)).alias("pct"),
+        pct(F.col("_n"), F.sum("_n").over(_whole())).alias("pct"),
     ).orderBy("day_of_week_num")
 
 
@@ -173,7 +175,7 @@ def area_summary(features: DataFrame) -> DataFrame:
     )
     return per_area.select(
         "area", "incident_count",
-        pct(F.col("incident_count"), F.sum("incident_count").over(_ALL)).alias("pct"),
+        pct(F.col("incident_count"), F.sum("incident_count").over(_whole())).alias("pct"),
         "top_category",
     )
 

@@ -14,7 +14,9 @@ from pyspark.sql.window import Window
 from blotter.functions.distributions import chi2_pvalue, f_pvalue, format_pvalue
 from blotter.schema import DEFAULT_PROFILE
 
-_ALL = Window.partitionBy()
+def _whole() -> Window:
+    """Window over all rows of an already-aggregated (small) frame."""
+    return Window.partitionBy()
 
 
 def chi_square(df: DataFrame, col1: str, col2: str) -> DataFrame:
@@ -30,7 +32,7 @@ def chi_square(df: DataFrame, col1: str, col2: str) -> DataFrame:
     cells = cells.withColumns({
         "r": F.sum("o").over(Window.partitionBy(col1)),
         "c": F.sum("o").over(Window.partitionBy(col2)),
-        "n": F.sum("o").over(_ALL),
+        "n": F.sum("o").over(_whole()),
     }).withColumn("e", F.col("r") * F.col("c") / F.col("n"))
     yates = F.abs(F.col("o") - F.col("e")) - F.least(F.lit(0.5), F.abs(F.col("o") - F.col("e")))
     s = cells.agg(
@@ -80,7 +82,7 @@ def anova_area_means(features: DataFrame, group_col: str = "area", date_col: str
     """
     per_group, days = _area_day_stats(features, group_col, date_col)
     n = days.scalar().cast("double")
-    k = F.count(F.lit(1)).over(_ALL)
+    k = F.count(F.lit(1)).over(_whole())
     out = per_group.withColumns({"_n": n, "_k": k})
     out = out.filter((F.col("_n") > 10) & (F.col("_k") >= 2))
     mean = F.col("_s") / F.col("_n")
