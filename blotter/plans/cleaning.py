@@ -15,7 +15,6 @@ from blotter.operators import cleaning as C
 from blotter.operators import profile as P
 from blotter.operators.features import add_features
 from blotter.operators.privacy import suppress_pii
-from blotter.operators.versions import latest_versions
 from blotter.plans.common import FEATURES_SQL, cleaned
 from blotter.schema import REPORT_COLUMNS
 from blotter.session import cut_lineage
@@ -214,22 +213,3 @@ def pii_suppress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PII_SUPPRESS_SQL = "SELECT * EXCLUDE (victim_name) FROM incident_reports"
-
-
-def latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version per incident id (latest load wins) with the number of distinct versions."""
-    return latest_versions(read_reports(spark, data_dir))
-
-
-LATEST_INCIDENT_VERSIONS_SQL = f"""
-WITH d AS (SELECT DISTINCT {_RAW} FROM incident_reports),
-r AS (
-  SELECT *, count(*) OVER (PARTITION BY incident_id) AS versions,
-    row_number() OVER (PARTITION BY incident_id ORDER BY loaded_at DESC, crime_category ASC NULLS LAST,
-                       date ASC NULLS LAST, time ASC NULLS LAST, area ASC NULLS LAST, district ASC NULLS LAST,
-                       latitude ASC NULLS LAST, longitude ASC NULLS LAST, location_type ASC NULLS LAST,
-                       description ASC NULLS LAST, victim_name ASC NULLS LAST, reporter_phone ASC NULLS LAST,
-                       feed_id ASC NULLS LAST) AS rn
-  FROM d
-)
-SELECT {_RAW}, versions::BIGINT AS versions FROM r WHERE rn = 1"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import hotspots as H
+from blotter.operators import kmeans as KM
 from blotter.operators.dbscan import DbscanParams, DbscanResult, dbscan
 from blotter.plans.common import FEATURES_SQL, featured
 
@@ -68,3 +69,41 @@ def noise_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = run_dbscan(spark, data_dir).labels.select(*LABEL_COLUMNS, "area", "crime_category")
     return H.hotspot_layers(labels, H.hotspot_summary(labels))
+
+
+# ---------------------------------------------------------------- K-Means comparison
+
+
+
+KMEANS_K = 5
+KMEANS_STARTS = 10
+KMEANS_SEED = 42
+KMEANS_COLUMNS = ["incident_id", "loaded_at", "datetime", "latitude", "longitude", "kmeans_cluster"]
+
+
+def run_kmeans(spark: SparkSession, data_dir: str) -> KM.KMeansRun:
+    rows = located(spark, data_dir).select("incident_id", "loaded_at", "datetime", "latitude", "longitude")
+    return KM.best_kmeans(rows, KMEANS_K, KMEANS_STARTS, KMEANS_SEED)
+
+
+def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-Means (k = 5, best of 10 starts, seed 42) label for every located incident."""
+    return run_kmeans(spark, data_dir).labelled.select(*KMEANS_COLUMNS)
+
+
+def kmeans_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per K-Means cluster: centre and size, with the run's inertia and silhouette score."""
+    run = run_kmeans(spark, data_dir)
+    sil = KM.silhouette(run.labelled).first()
+    sizes = run.labelled.groupBy(F.col("kmeans_cluster").alias("cluster_id")).agg(F.count(F.lit(1)).alias("size"))
+    centers = spark.createDataFrame([(i, la, lo) for i, (la, lo) in enumerate(run.centers)],
+                                    "cluster_id int, center_latitude double, center_longitude double")
+    return centers.join(sizes, "cluster_id", "left").select(
+        "cluster_id", F.round("center_latitude", 6).alias("center_latitude"),
+        F.round("center_longitude", 6).alias("center_longitude"), F.coalesce("size", F.lit(0)).cast("long").alias("size"),
+        F.lit(round(run.inertia, 4)).alias("inertia"), F.lit(sil["silhouette"]).cast("double").alias("silhouette"))
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Euclidean silhouette of the K-Means labels on a seed-42 sample of at most 1,500 points."""
+    return KM.silhouette(run_kmeans(spark, data_dir).labelled)
