@@ -32,7 +32,9 @@ def parse_time_of_day(col: Column, stripped: bool = False) -> Column:
     second 0-59.  Spark's strict datetime patterns enforce the ranges.
     """
     s = col if stripped else strip(col)
-    return F.coalesce(*[F.try_to_timestamp(s, F.lit(fmt)) for fmt in TIME_FORMATS])
+    # The shape check is cheap and sends each text to at most one parser, so
+    # failed parses (which cost an exception each) stay rare.
+    return F.coalesce(*[F.when(s.rlike(rx), F.try_to_timestamp(s, F.lit(fmt))) for fmt, rx in TIME_FORMATS])
 
 
 def combine_date_time(date_col: Column, tod: Column) -> Column:

@@ -18,9 +18,17 @@ def na_to_null(col: Column) -> Column:
     return F.when(col.isin(NA_TOKENS), F.lit(None).cast("string")).otherwise(col)
 
 
+_WS_CHAR = rf"^{WHITESPACE_CLASS}$"
+
+
 def strip(col: Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    The regular expression only runs when the first or last character is
+    white space; most values pass through untouched.
+    """
+    padded = F.substring(col, 1, 1).rlike(_WS_CHAR) | F.substring(col, -1, 1).rlike(_WS_CHAR)
+    return F.when(padded, F.regexp_replace(col, _STRIP_PATTERN, "")).otherwise(col)
 
 
 _MARK = "\u0001 "
@@ -30,13 +38,14 @@ def title_case(col: Column) -> Column:
     """Upper-case every letter that starts the value or follows a non-letter, lower-case the rest.
 
     Unlike plain ``initcap`` (which capitalises after spaces only) this also
-    capitalises after hyphens, slashes, digits and apostrophes: ``O'NEIL`` ->
-    ``O'Neil``, ``3RD`` -> ``3Rd``.  A marker plus space is put at every
-    non-letter/letter boundary, ``initcap`` capitalises after it, and the
-    markers are removed again; everything stays in generated code.
+    capitalises after hyphens, slashes, digits, tabs and apostrophes:
+    ``O'NEIL`` -> ``O'Neil``, ``3RD`` -> ``3Rd``.  ``initcap`` already
+    capitalises after spaces; a marker plus space is put after every other
+    non-letter that precedes a letter, ``initcap`` capitalises after it, and
+    the markers are removed again.  Everything stays in generated code.
     """
-    marked = F.regexp_replace(col, r"(\P{L})(?=\p{L})", "$1" + _MARK)
-    return F.regexp_replace(F.initcap(marked), _MARK, "")
+    marked = F.regexp_replace(col, r"([^\p{L} ])(?=\p{L})", "$1" + _MARK)
+    return F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
 
 
 def clean_category(col: Column) -> Column:

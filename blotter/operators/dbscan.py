@@ -161,6 +161,41 @@ def _reach(locs: DataFrame, core: DataFrame, params: DbscanParams) -> DataFrame:
     return full.unionByName(hit).dropDuplicates()
 
 
+def _core_edges(core: DataFrame, params: DbscanParams) -> DataFrame:
+    """Pairs of core cells (src < dst) holding at least one pair of core points within eps.
+
+    Decided from the two cells' core bounding boxes where possible (all pairs
+    within eps, or none); only undecided cell pairs look at points, and then
+    only at the core points of the smaller-id cell against the other cell.
+    """
+    boxes = _boxes(core, "b_")
+    a_boxes = boxes.select(F.col("cell").alias("a_cell"), *[F.col(f"b_{a}{i}").alias(f"a_{a}{i}")
+                                                          for a in "xyz" for i in "01"])
+    pairs = (_neighbour_cells(boxes.select("cell", "cx", "cy", "cz"), boxes)
+             .filter(F.col("a_cell") < F.col("b_cell")).join(a_boxes, "a_cell"))
+    dmin2 = F.lit(0.0)
+    dmax2 = F.lit(0.0)
+    for a in "xyz":
+        a0, a1, b0, b1 = (F.col(f"a_{a}0"), F.col(f"a_{a}1"), F.col(f"b_{a}0"), F.col(f"b_{a}1"))
+        gap = F.greatest(b0 - a1, a0 - b1, F.lit(0.0))
+        far = F.greatest(F.abs(b1 - a0), F.abs(a1 - b0))
+        dmin2, dmax2 = dmin2 + gap * gap, dmax2 + far * far
+    c = params.chord
+    lo, hi = (c * (1 - _SAFE)) ** 2, (c * (1 + _SAFE)) ** 2
+    pairs = pairs.withColumn("kind", F.when(dmax2 <= lo, "full").when(dmin2 > hi, None).otherwise("partial"))
+    sure = pairs.filter(F.col("kind") == "full").select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
+    open_pairs = pairs.filter(F.col("kind") == "partial").select("a_cell", "b_cell", *[f"b_{a}{i}" for a in "xyz" for i in "01"])
+    pts = core.select("latitude", "longitude", "x", "y", "z", F.col("cell").alias("a_cell"))
+    probe = pts.join(open_pairs, "a_cell")
+    p_min, p_max = _box_distances("b_")
+    probe = probe.withColumn("kind", F.when(p_max <= lo, "full").when(p_min > hi, None).otherwise("partial"))
+    by_box = probe.filter(F.col("kind") == "full").select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
+    others = core.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"))
+    by_point = (probe.filter(F.col("kind") == "partial").join(others, "b_cell").filter(_within(params))
+                .select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")))
+    return sure.unionByName(by_box).unionByName(by_point).dropDuplicates()
+
+
 def _symmetric(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     return both.filter(F.col("u") != F.col("v")).dropDuplicates()
@@ -186,7 +221,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         small = (low.join(m2, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(m2.select("u", F.col("m").alias("v"))))
         e2 = cut_lineage(_symmetric(small))
-        same = e2.exceptAll(e).limit(1).count() == 0 and e.exceptAll(e2).limit(1).count() == 0
+        diff = e2.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), ["u", "v"], "full_outer")
+        same = diff.filter(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count() == 0
         e = e2
         if same:
             break
@@ -220,12 +256,9 @@ class DbscanResult:
     def _label_rows(self) -> DataFrame:
         counts, params = self.counts, self.params
         core = counts.filter("is_core")
-        reach = cut_lineage(_reach(counts, core, params))
+        reach = cut_lineage(_reach(counts.filter(~F.col("is_core")), core, params))
         core_cells = core.groupBy(F.col("cell").alias("v")).agg(F.min("first_key").alias("first_key"))
-        core_keys = core.select("latitude", "longitude", F.col("cell").alias("a_cell"))
-        edges = (reach.join(core_keys, ["latitude", "longitude"])
-                 .select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")))
-        comp = connected_components(core_cells.select("v"), edges)
+        comp = connected_components(core_cells.select("v"), _core_edges(core, params))
         firsts = core_cells.join(comp, "v").groupBy("label").agg(F.min("first_key").alias("k"))
         # One row per cluster: the numbering window runs over clusters, not points.
         numbered = firsts.withColumn("cluster_id", (F.dense_rank().over(Window.orderBy("k")) - 1).cast("int"))

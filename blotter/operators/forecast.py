@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -101,18 +102,25 @@ def fit_ridge(x: np.ndarray, y: np.ndarray, alpha: float = 1.0) -> tuple[np.ndar
     return coef, float(ym - xm @ coef)
 
 
+def lag_matrix(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lag and trailing-mean features of every position that has a complete history, with the positions."""
+    start = max(max(LAGS), max(WINDOWS))
+    idx = np.arange(start, len(y))
+    cs = np.concatenate([[0.0], np.cumsum(y)])
+    cols = [y[idx - k] for k in LAGS] + [(cs[idx] - cs[idx - w]) / w for w in WINDOWS]
+    return (np.column_stack(cols) if len(idx) else np.zeros((0, len(LAGS) + len(WINDOWS)))), idx
+
+
 def _ridge_group(pdf: pd.DataFrame) -> pd.DataFrame:
     area, y, train_periods, test = _series(pdf)
-    cal = _calendar(train_periods)
-    rows = [(lag_row(y, i), i) for i in range(len(y))]
-    xs = [r + list(cal[i]) for r, i in rows if r is not None]
-    ys = [y[i] for r, i in rows if r is not None]
+    lags, idx = lag_matrix(y)
+    x = np.hstack([lags, _calendar(train_periods)[idx]]) if len(idx) else lags
     test_cal = _calendar(test["period"])
     preds = []
-    if len(xs) < MIN_FIT_ROWS:
+    if len(idx) < MIN_FIT_ROWS:
         preds = [float(y.mean()) if len(y) else 0.0] * len(test)
     else:
-        coef, b0 = fit_ridge(np.array(xs), np.array(ys), 1.0)
+        coef, b0 = fit_ridge(x, y[idx], 1.0)
         hist = list(y)
         for j in range(len(test)):
             feats = np.array(lag_row(hist, len(hist)) + list(test_cal[j]))
@@ -121,14 +129,30 @@ def _ridge_group(pdf: pd.DataFrame) -> pd.DataFrame:
             preds.append(p)
     return pd.DataFrame({
         "area": area, "period": test["period"].to_numpy(), "actual": test["incident_count"].to_numpy(float),
-        "forecast": np.round(np.array(preds, dtype=float) + 0.0, 2),
+        "forecast": np.round(np.array(preds, dtype=float), 2),
     })
 
 
+def spread_series(split: DataFrame, key: str = "area") -> DataFrame:
+    """Hash-partition series by key over all task slots before a per-series model fit.
+
+    The panel is small in bytes but each series costs CPU in Python; left to
+    the adaptive planner, partitions are sized by bytes and every series would
+    land in one or two tasks.  An explicit partition count (four per task
+    slot, and never the session's default shuffle count, whose partitioning
+    the planner would treat as already present) is kept as is, and the fit's
+    own grouping reuses it without another shuffle.
+    """
+    spark = split.sparkSession
+    n = max(2, 4 * spark.sparkContext.defaultParallelism)
+    if n == int(spark.conf.get("spark.sql.shuffle.partitions")):
+        n += 1
+    return split.select(key, "period", "incident_count", "split").repartition(n, key)
+
+
 def ridge(split: DataFrame) -> DataFrame:
     """Recursive ridge forecast per area from lag, trailing-mean and calendar features (alpha 1)."""
-    cols = split.select("area", "period", "incident_count", "split")
-    return cols.groupBy("area").applyInPandas(_ridge_group, FORECAST_SCHEMA)
+    return spread_series(split).groupBy("area").applyInPandas(_ridge_group, FORECAST_SCHEMA)
 
 
 # ---------------------------------------------------------------- random forest
@@ -156,6 +180,16 @@ def _hist_features(hist: Column, period: Column) -> dict[str, Column]:
     return feats
 
 
+CUT_EVERY = 7
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def random_forest(split: DataFrame, horizon: int = 14, num_trees: int = 60, max_depth: int = 6,
                   seed: int = 42) -> DataFrame:
     """Random-forest forecast of every area's test days, predicted step by step for all areas at once.
@@ -166,6 +200,9 @@ def random_forest(split: DataFrame, horizon: int = 14, num_trees: int = 60, max_
     predicts, clips at 0 and appends; the step state is checkpointed.  Areas
     with fewer than 15 complete rows get their training mean instead.
     """
+    # The fit and every prediction step are separate jobs over the same panel:
+    # materialise it once instead of recomputing it from the raw reports each time.
+    split = cut_lineage(split)
     train = _lag_features_panel(split).filter(F.col("split") == "train")
     complete = train.dropna(subset=FEATURES)
     n_complete = complete.groupBy("area").agg(F.count(F.lit(1)).alias("_rows"))
@@ -181,17 +218,20 @@ def random_forest(split: DataFrame, horizon: int = 14, num_trees: int = 60, max_
                  .alias("_t"), F.max("period").alias("_last")))
     state = cut_lineage(tail.select("area", F.transform("_t", lambda s: s.getField("v")).alias("hist"),
                                     F.date_add("_last", 1).alias("period")))
-    steps = []
-    for _ in range(horizon):
+    # The state is one row per series; it is kept in memory between steps and
+    # checkpointed every CUT_EVERY steps so the lineage stays short.
+    steps, held = [], []
+    for i in range(horizon):
         x = assembler.transform(state.withColumns(_hist_features(F.col("hist"), F.col("period"))))
         pred = model.transform(x).select("area", "period", "hist", F.greatest(F.lit(0.0), "prediction").alias("p"))
-        pred = cut_lineage(pred)
+        pred = cut_lineage(pred) if (i + 1) % CUT_EVERY == 0 else pred.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(pred)
         steps.append(pred.select("area", "period", "p"))
         state = pred.select("area", F.slice(F.concat("hist", F.array("p")), 2, max(LAGS)).alias("hist"),
                             F.date_add("period", 1).alias("period"))
-    preds = steps[0]
-    for s in steps[1:]:
-        preds = preds.unionByName(s)
+    preds = cut_lineage(_union_all(steps))
+    for h in held:
+        h.unpersist()
     means = train.groupBy("area").agg(F.avg("incident_count").alias("_mean"))
     out = (test.join(preds, ["area", "period"], "left").join(n_complete, "area", "left").join(means, "area", "left"))
     fc = F.when(F.coalesce(F.col("_rows"), F.lit(0)) < MIN_FIT_ROWS, F.col("_mean")).otherwise(F.col("p"))
@@ -237,24 +277,45 @@ def _shift(a: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def _ma_inverse(theta: float, big_theta: float, s: int, n: int) -> np.ndarray:
-    """Impulse response of 1 / ((1 + theta B)(1 + Theta B^s)), length n."""
-    a = (-theta) ** np.arange(n)
-    b = np.zeros(n)
-    b[::s] = (-big_theta) ** np.arange(len(b[::s]))
-    return np.convolve(a, b)[:n]
-
+def _first_order(x: np.ndarray, c: float, block: int = 64) -> np.ndarray:
+    """Solve y_t = x_t + c * y_(t-1) (y_(-1) = 0) along axis 0, exactly, in blocks.
 
-def _fft_conv(u: np.ndarray, h: np.ndarray) -> np.ndarray:
-    n = len(u)
-    size = 1 << (2 * n - 1).bit_length()
-    return np.fft.irfft(np.fft.rfft(u, size) * np.fft.rfft(h, size), size)[:n]
+    Inside a block the solution is a product with the lower-triangular matrix
+    of powers of c; only the block-end carries are chained sequentially.
+    """
+    x2 = x.reshape(len(x), -1)
+    n, k = x2.shape
+    m = -(-n // block)
+    xb = np.zeros((m * block, k))
+    xb[:n] = x2
+    xb = xb.reshape(m, block, k)
+    pw = c ** np.arange(block)
+    tri = np.tril(pw[np.subtract.outer(np.arange(block), np.arange(block)).clip(0)])
+    local = np.einsum("ij,mjk->mik", tri, xb)
+    carry = np.zeros((m, k))
+    prev = np.zeros(k)
+    cb = c ** block
+    for b in range(m):
+        carry[b] = prev
+        prev = local[b, -1] + cb * prev
+    y = local + (c ** np.arange(1, block + 1))[None, :, None] * carry[:, None, :]
+    return y.reshape(m * block, k)[:n].reshape(x.shape)
+
+
+def _ma_filter(u: np.ndarray, theta: float, big_theta: float, s: int) -> np.ndarray:
+    """Residuals e with (1 + theta B)(1 + Theta B^s) e = u and zero initial errors."""
+    v = _first_order(u, -theta)
+    n = len(v)
+    rows = -(-n // s)
+    grid = np.zeros(rows * s)
+    grid[:n] = v
+    return _first_order(grid.reshape(rows, s), -big_theta).reshape(-1)[:n]
 
 
 def _residuals(w: np.ndarray, params: np.ndarray, s: int) -> np.ndarray:
     phi, theta, big_phi, big_theta = params
     u = w - phi * _shift(w, 1) - big_phi * _shift(w, s) + phi * big_phi * _shift(w, s + 1)
-    return _fft_conv(u, _ma_inverse(theta, big_theta, s, len(w)))
+    return _ma_filter(u, theta, big_theta, s)
 
 
 def _psi_weights(params: np.ndarray, s: int, h: int) -> np.ndarray:
@@ -334,5 +395,4 @@ def _sarima_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def sarima(split: DataFrame) -> DataFrame:
     """Seasonal ARIMA (1,1,1)x(1,0,1,7) per area with a 95 % interval, clipped at 0, with fallbacks."""
-    cols = split.select("area", "period", "incident_count", "split")
-    return cols.groupBy("area").applyInPandas(_sarima_group, INTERVAL_SCHEMA)
+    return spread_series(split).groupBy("area").applyInPandas(_sarima_group, INTERVAL_SCHEMA)

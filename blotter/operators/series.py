@@ -61,19 +61,24 @@ def zero_filled_counts(df: DataFrame, keys: list[str], freq: str = "D", date_col
 
     Periods are labelled by their day (D), the Sunday ending the week (W),
     or the last day of the month, quarter or year (ME, QE, YE).
+
+    Counts are aggregated per (key, period start) with a map-side partial
+    step; then each observed period emits itself and the empty periods up to
+    the key's next observed period (a ``lead`` over the key's periods).  No
+    join and no second pass over the rows are needed.
     """
     freq = normalise_frequency(freq)
     start = _start(F.col(date_col), freq)
     counts = df.groupBy(*keys, start.alias("_start")).agg(F.count(F.lit(1)).alias("_n"))
-    spans = counts.groupBy(*keys).agg(F.min("_start").alias("_lo"), F.max("_start").alias("_hi"))
-    spine = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", _step(freq))).alias("_start")).alias("s")
-    c = counts.alias("c")
-    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys] + [F.col("s._start") == F.col("c._start")]
-    joined = spine.join(c, cond, "left")
-    return joined.select(
-        *[F.col(f"s.{k}").alias(k) for k in keys],
-        _label(F.col("s._start"), freq).alias(period_col),
-        F.coalesce(F.col("c._n"), F.lit(0)).cast("long").alias(count_col),
+    nxt = F.lead("_start").over(Window.partitionBy(*keys).orderBy("_start"))
+    spans = counts.withColumn("_next", nxt)
+    seq = F.sequence(F.col("_start"), F.coalesce(F.col("_next"), F.col("_start")), _step(freq))
+    filled = spans.select(*keys, "_n", "_next", F.posexplode(seq).alias("_pos", "_p"))
+    filled = filled.filter(F.col("_next").isNull() | (F.col("_p") < F.col("_next")))
+    return filled.select(
+        *keys,
+        _label(F.col("_p"), freq).alias(period_col),
+        F.when(F.col("_pos") == 0, F.col("_n")).otherwise(F.lit(0)).cast("long").alias(count_col),
     )
 
 

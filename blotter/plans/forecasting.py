@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.operators import forecast as FC
 from blotter.operators import series as T
 from blotter.plans.series import CHRONO_SPLIT_SQL, HORIZON, area_daily
+from blotter.session import cut_lineage
 
 MODEL_NAMES = {"naive": "Naive", "seasonal_naive": "Seasonal Naive", "sarima": "SARIMA", "rf": "Random Forest"}
 
@@ -80,7 +81,7 @@ def forecast_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long table (area, period, actual, forecast, lower_bound, upper_bound, model) of the four models."""
-    split = split_panel(spark, data_dir)
+    split = cut_lineage(split_panel(spark, data_dir))
     none = F.lit(None).cast("double")
     parts = [
         FC.naive(split).withColumns({"lower_bound": none, "upper_bound": none, "model": F.lit("Naive")}),

@@ -67,8 +67,14 @@ DATE_FORMATS = [
     ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
 ]
 
-# Accepted time-of-day layouts (Spark datetime patterns, matched wholly and strictly).
-TIME_FORMATS = ["HH:mm:ss", "HH:mm", "h:mm a", "h:mm:ss a", "HHmm"]
+# Accepted time-of-day layouts: (Spark datetime pattern, whole-match regex of its shape).
+TIME_FORMATS = [
+    ("HH:mm:ss", r"^\d{2}:\d{2}:\d{2}$"),
+    ("HH:mm", r"^\d{2}:\d{2}$"),
+    ("h:mm a", r"^\d{1,2}:\d{2} [AaPp][Mm]$"),
+    ("h:mm:ss a", r"^\d{1,2}:\d{2}:\d{2} [AaPp][Mm]$"),
+    ("HHmm", r"^\d{4}$"),
+]
 
 # Time periods of the day by hour: Night 22-3, Morning 4-9, Afternoon 10-15, Evening 16-21.
 TIME_PERIODS = ["Night", "Morning", "Afternoon", "Evening"]
