@@ -28,21 +28,21 @@ def chi_square(df: DataFrame, col1: str, col2: str) -> DataFrame:
     empty cells' terms follow from the margins.
     """
     cells = (df.filter(F.col(col1).isNotNull() & F.col(col2).isNotNull())
-             .groupBy(col1, col2).agg(F.count(F.lit(1)).alias("o")))
+             .groupBy(col1, col2).agg(F.count(F.lit(1)).alias("_o")))
     cells = cells.withColumns({
-        "r": F.sum("o").over(Window.partitionBy(col1)),
-        "c": F.sum("o").over(Window.partitionBy(col2)),
-        "n": F.sum("o").over(_whole()),
-    }).withColumn("e", F.col("r") * F.col("c") / F.col("n"))
-    yates = F.abs(F.col("o") - F.col("e")) - F.least(F.lit(0.5), F.abs(F.col("o") - F.col("e")))
+        "_r": F.sum("_o").over(Window.partitionBy(col1)),
+        "_c": F.sum("_o").over(Window.partitionBy(col2)),
+        "_n": F.sum("_o").over(_whole()),
+    }).withColumn("_e", F.col("_r") * F.col("_c") / F.col("_n"))
+    yates = F.abs(F.col("_o") - F.col("_e")) - F.least(F.lit(0.5), F.abs(F.col("_o") - F.col("_e")))
     s = cells.agg(
         F.count_distinct(col1).alias("k1"), F.count_distinct(col2).alias("k2"),
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("s_o2"),
-        F.sum(F.pow(yates, 2) / F.col("e")).alias("s_yates_present"),
-        F.sum(F.pow(F.col("e") - F.least(F.lit(0.5), F.col("e")), 2) / F.col("e")).alias("s_empty_present"),
-        F.first("n").alias("n"),
-        F.min_by("r", col1).alias("r_lo"), F.max_by("r", col1).alias("r_hi"),
-        F.min_by("c", col2).alias("c_lo"), F.max_by("c", col2).alias("c_hi"),
+        F.sum(F.col("_o") * F.col("_o") / (F.col("_r") * F.col("_c"))).alias("s_o2"),
+        F.sum(F.pow(yates, 2) / F.col("_e")).alias("s_yates_present"),
+        F.sum(F.pow(F.col("_e") - F.least(F.lit(0.5), F.col("_e")), 2) / F.col("_e")).alias("s_empty_present"),
+        F.first("_n").alias("n"),
+        F.min_by("_r", col1).alias("r_lo"), F.max_by("_r", col1).alias("r_hi"),
+        F.min_by("_c", col2).alias("c_lo"), F.max_by("_c", col2).alias("c_hi"),
     )
     dof = ((F.col("k1") - 1) * (F.col("k2") - 1)).cast("int")
 
@@ -176,10 +176,12 @@ def socio_corr(socio: DataFrame) -> DataFrame:
     Null when a variable is constant over the rows used; both 0.0 with fewer than 3 areas.
     """
     def guarded(x: str, y: str, cond=None):
+        # Pearson r as cov / (sd_x * sd_y); try_divide yields null for a constant
+        # variable where the built-in corr would raise under ANSI arithmetic.
         xs = F.col(x) if cond is None else F.when(cond, F.col(x))
         ys = F.col(y) if cond is None else F.when(cond, F.col(y))
-        ok = (F.stddev_pop(xs) > 0) & (F.stddev_pop(ys) > 0)
-        return F.when(ok, F.corr(xs, ys))
+        xs, ys = F.when(ys.isNotNull(), xs), F.when(xs.isNotNull(), ys)
+        return F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys))
 
     a = socio.agg(
         F.count(F.lit(1)).alias("n"),
