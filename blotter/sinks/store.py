@@ -130,16 +130,20 @@ def export_csv(df: DataFrame, folder: str) -> int:
     """Write ``df`` as UTF-8 CSV files with a header; return the number of rows written.
 
     Quotes inside fields are doubled, nulls are empty fields, empty strings
-    are written quoted so they read back as empty strings.
+    are written quoted.  Dates are yyyy-MM-dd and timestamps yyyy-MM-dd
+    HH:mm:ss, with a fraction of a second only when the value has one, so the
+    text reads back to exactly the exported values.
     """
-    obs_name = f"csv_export_{uuid.uuid4().hex[:8]}"
     from pyspark.sql import Observation
 
-    obs = Observation(obs_name)
-    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    obs = Observation(f"csv_export_{uuid.uuid4().hex[:8]}")
+    as_text = df.select([
+        F.col(c).cast("string").alias(c) if t in ("date", "timestamp", "timestamp_ntz") else F.col(c)
+        for c, t in df.dtypes
+    ])
+    (as_text.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
      .option("header", True).option("encoding", "UTF-8").option("escape", '"').option("quote", '"')
-     .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(folder))
+     .csv(folder))
     return int(obs.get.get("rows", 0))
 
 
