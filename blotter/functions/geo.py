@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from blotter.functions.text import strip
 from blotter.schema import EARTH_RADIUS_KM
 
-# A plain decimal: optional sign, digits with an optional fraction (or a bare fraction).
-PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+# A plain decimal: optional sign, digits, optionally a point followed by digits.
+PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
 
 
 def plain_decimal(col: Column, stripped: bool = False) -> Column:

@@ -72,7 +72,7 @@ _MIN = (f"CASE WHEN regexp_matches({_TS}, '{_T24}') THEN {_grp(_T24, 2)} "
         f"WHEN regexp_matches({_TS}, '{_TC}') THEN {_grp(_TC, 2)} END")
 _SEC = (f"COALESCE(CASE WHEN regexp_matches({_TS}, '{_T24}') THEN {_grp(_T24, 3)} "
         f"WHEN regexp_matches({_TS}, '{_T12}') THEN {_grp(_T12, 3)} END, 0)")
-_COORD_RX = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_COORD_RX = r"^[+-]?\d+(\.\d+)?$"
 
 
 def _coord(c: str) -> str:

@@ -63,8 +63,8 @@ def test_time_periods_and_edges(spark):
 
 
 def test_plain_decimal(spark):
-    vals = ["41.5", "-87.9", "+1", " 2.5 ", "37.7d", "1e3", "", "abc", ".5", None]
-    assert _one(spark, vals, plain_decimal) == [41.5, -87.9, 1.0, 2.5, None, None, None, None, 0.5, None]
+    vals = ["41.5", "-87.9", "+1", " 2.5 ", "37.7d", "1e3", "", "abc", ".5", "5.", None]
+    assert _one(spark, vals, plain_decimal) == [41.5, -87.9, 1.0, 2.5, None, None, None, None, None, None, None]
 
 
 def test_tail_probabilities_match_tables():
