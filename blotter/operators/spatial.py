@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from blotter.schema import CATEGORY_COLORS, DEFAULT_CENTER, DEFAULT_MARKER_COLOR
 
@@ -14,24 +15,67 @@ def _located(df: DataFrame) -> DataFrame:
     return df.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
-def _median(c: str, approx: bool) -> Column:
-    # Exact: Spark's percentile keeps one counter per distinct value (coordinates are
-    # block-snapped, so far fewer than rows).  Approximate: a bounded quantile sketch.
-    return F.percentile_approx(c, 0.5, 10000) if approx else F.percentile(c, 0.5)
+SKETCH_ACCURACY = 100_000
+
+
+def exact_median(df: DataFrame, keys: list[str], col: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact median of ``col`` per group (mean of the two middle values for an even count).
+
+    Never gathers a group's values in one task: a quantile sketch with rank
+    error at most n/accuracy brackets the middle ranks, rows below the bracket
+    are only counted, and the distinct values inside the bracket (a band of
+    about 6n/accuracy rows, ties collapsed) are ranked to find the exact middle.
+    """
+    if not keys:
+        # One group: a constant key keeps every step a keyed join of small per-group tables.
+        return exact_median(df.withColumn("_all", F.lit(0)), ["_all"], col, accuracy).drop("_all")
+    vals = df.select(*keys, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    band = 3.0 / accuracy
+    bounds = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - band), min(1.0, 0.5 + band)], accuracy).alias("_q"),
+    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    tagged = vals.join(bounds, keys)
+    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = (tagged.filter(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranked = inside.join(below, keys).join(bounds.select(*keys, "_n"), keys)
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("_end", F.col("_below") + F.sum("_c").over(w))
+    k1 = F.floor((F.col("_n") - 1) / 2)
+    k2 = F.floor(F.col("_n") / 2)
+    # The k-th (0-based) value is the smallest whose cumulative count exceeds k.
+    med = ranked.groupBy(*keys).agg(
+        F.min(F.when(F.col("_end") > k1, F.col("_v"))).alias("_m1"),
+        F.min(F.when(F.col("_end") > k2, F.col("_v"))).alias("_m2"))
+    return med.select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(col))
 
 
 def spatial_summary(df: DataFrame, approx: bool = False, by: list[str] | None = None) -> DataFrame:
     """Median centre, bounding box and point count of located rows (optionally per group).
 
-    Without groups and without rows the centre falls back to the default map centre.
+    Exact medians come from :func:`exact_median`; ``approx`` uses a bounded
+    quantile sketch instead.  Without groups and without rows the centre falls
+    back to the default map centre.
     """
     keys = by or []
-    a = _located(df).groupBy(*keys).agg(
-        _median("latitude", approx).alias("center_lat"), _median("longitude", approx).alias("center_lon"),
+    located = _located(df)
+    grouped = keys or ["_all"]
+    if not keys:
+        located = located.withColumn("_all", F.lit(0))
+    sketch = [F.percentile_approx("latitude", 0.5, 10000).alias("center_lat"),
+              F.percentile_approx("longitude", 0.5, 10000).alias("center_lon")] if approx else []
+    stats = [
         F.min("latitude").alias("lat_min"), F.max("latitude").alias("lat_max"),
         F.min("longitude").alias("lon_min"), F.max("longitude").alias("lon_max"),
-        F.count(F.lit(1)).cast("long").alias("valid_points"),
-    )
+        F.count(F.lit(1)).cast("long").alias("valid_points"), *sketch,
+    ]
+    # A global aggregate yields its one row even for empty input; grouped ones yield a row per group.
+    a = located.groupBy(*keys).agg(*stats) if keys else located.agg(*stats).withColumn("_all", F.lit(0))
+    if not approx:
+        lat = exact_median(located, grouped, "latitude").withColumnRenamed("latitude", "center_lat")
+        lon = exact_median(located, grouped, "longitude").withColumnRenamed("longitude", "center_lon")
+        a = a.join(lat, grouped, "left").join(lon, grouped, "left")
     if not keys:
         a = a.withColumns({
             "center_lat": F.coalesce(F.col("center_lat").cast("double"), F.lit(DEFAULT_CENTER[0])),
