@@ -129,19 +129,66 @@ def _point_cell_pairs(locs: DataFrame, boxes: DataFrame, params: DbscanParams, p
     return j.filter(F.col("kind").isNotNull())
 
 
+def _cell_pairs(boxes: DataFrame, params: DbscanParams) -> DataFrame:
+    """Neighbouring occupied cell pairs (a_cell, b_cell) classified by their bounding boxes.
+
+    'full': every point pair across the two boxes is within eps; 'partial':
+    some may be; pairs that cannot hold a neighbour pair are dropped.
+    """
+    a_boxes = boxes.select(F.col("cell").alias("a_cell"), *[F.col(f"b_{a}{i}").alias(f"a_{a}{i}")
+                                                          for a in "xyz" for i in "01"])
+    pairs = _neighbour_cells(boxes.select("cell", "cx", "cy", "cz"), boxes).join(a_boxes, "a_cell")
+    dmin2 = F.lit(0.0)
+    dmax2 = F.lit(0.0)
+    for a in "xyz":
+        a0, a1, b0, b1 = (F.col(f"a_{a}0"), F.col(f"a_{a}1"), F.col(f"b_{a}0"), F.col(f"b_{a}1"))
+        gap = F.greatest(b0 - a1, a0 - b1, F.lit(0.0))
+        far = F.greatest(F.abs(b1 - a0), F.abs(a1 - b0))
+        dmin2, dmax2 = dmin2 + gap * gap, dmax2 + far * far
+    c = params.chord
+    lo, hi = (c * (1 - _SAFE)) ** 2, (c * (1 + _SAFE)) ** 2
+    pairs = pairs.withColumn("kind", F.when(dmax2 <= lo, "full").when(dmin2 > hi, None).otherwise("partial"))
+    return pairs.filter(F.col("kind").isNotNull())
+
+
+def _points_vs_boxes(pts: DataFrame, pairs: DataFrame, params: DbscanParams) -> DataFrame:
+    """Points of each pair's a_cell classified against the b_cell box ('full' or 'partial')."""
+    probe = pts.join(pairs, "a_cell")
+    p_min, p_max = _box_distances("b_")
+    c = params.chord
+    lo, hi = (c * (1 - _SAFE)) ** 2, (c * (1 + _SAFE)) ** 2
+    probe = probe.withColumn("pkind", F.when(p_max <= lo, "full").when(p_min > hi, None).otherwise("partial"))
+    return probe.filter(F.col("pkind").isNotNull())
+
+
 def _within(params: DbscanParams) -> Column:
-    return _haversine_rad(F.col("latitude"), F.col("longitude"), F.col("b_lat"), F.col("b_lon")) <= (
+    """Point (x, y, z / latitude, longitude) within eps of point (b_x, b_y, b_z / b_lat, b_lon).
+
+    The squared chord decides all clear cases with plain arithmetic; only
+    pairs within a relative 1e-9 of the threshold use the haversine formula.
+    """
+    d2 = F.pow(F.col("x") - F.col("b_x"), 2) + F.pow(F.col("y") - F.col("b_y"), 2) + F.pow(F.col("z") - F.col("b_z"), 2)
+    c = params.chord
+    lo, hi = (c * (1 - _SAFE)) ** 2, (c * (1 + _SAFE)) ** 2
+    exact = _haversine_rad(F.col("latitude"), F.col("longitude"), F.col("b_lat"), F.col("b_lon")) <= (
         params.eps_km / EARTH_RADIUS_KM)
+    return F.when(d2 <= lo, F.lit(True)).when(d2 > hi, F.lit(False)).otherwise(exact)
 
 
 def neighbour_counts(locs: DataFrame, params: DbscanParams) -> DataFrame:
-    """Per location: rows within eps (own rows included) and the core flag."""
+    """Per location: rows within eps (own rows included) and the core flag.
+
+    Each location meets the occupied cells around it: a cell box wholly within
+    eps adds its whole weight, a box wholly outside adds nothing, and only the
+    boundary cells are checked point against point.
+    """
     boxes = _boxes(locs, "b_")
     pairs = _point_cell_pairs(locs, boxes, params, "b_")
     full = pairs.filter(F.col("kind") == "full").groupBy("latitude", "longitude").agg(F.sum("b_w").alias("n_full"))
-    partial = pairs.filter(F.col("kind") == "partial").select("latitude", "longitude", "b_cell")
+    partial = pairs.filter(F.col("kind") == "partial").select("latitude", "longitude", "x", "y", "z", "b_cell")
     others = locs.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"),
-                         F.col("longitude").alias("b_lon"), F.col("w").alias("b_pw"))
+                         F.col("longitude").alias("b_lon"), F.col("w").alias("b_pw"),
+                         F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("z").alias("b_z"))
     checked = (partial.join(others, "b_cell").filter(_within(params))
                .groupBy("latitude", "longitude").agg(F.sum("b_pw").alias("n_part")))
     counts = (locs.join(full, ["latitude", "longitude"], "left").join(checked, ["latitude", "longitude"], "left")
@@ -154,8 +201,9 @@ def _reach(locs: DataFrame, core: DataFrame, params: DbscanParams) -> DataFrame:
     boxes = _boxes(core, "b_")
     pairs = _point_cell_pairs(locs, boxes, params, "b_")
     full = pairs.filter(F.col("kind") == "full").select("latitude", "longitude", "b_cell")
-    partial = pairs.filter(F.col("kind") == "partial").select("latitude", "longitude", "b_cell")
-    core_pts = core.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"))
+    partial = pairs.filter(F.col("kind") == "partial").select("latitude", "longitude", "x", "y", "z", "b_cell")
+    core_pts = core.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
+                           F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("z").alias("b_z"))
     hit = (partial.join(core_pts, "b_cell").filter(_within(params))
            .select("latitude", "longitude", "b_cell").dropDuplicates())
     return full.unionByName(hit).dropDuplicates()
@@ -164,34 +212,21 @@ def _reach(locs: DataFrame, core: DataFrame, params: DbscanParams) -> DataFrame:
 def _core_edges(core: DataFrame, params: DbscanParams) -> DataFrame:
     """Pairs of core cells (src < dst) holding at least one pair of core points within eps.
 
-    Decided from the two cells' core bounding boxes where possible (all pairs
-    within eps, or none); only undecided cell pairs look at points, and then
-    only at the core points of the smaller-id cell against the other cell.
+    Decided from the two cells' core bounding boxes where possible; only
+    undecided cell pairs look at points, and then only at the core points of
+    the smaller-id cell against the other cell.
     """
-    boxes = _boxes(core, "b_")
-    a_boxes = boxes.select(F.col("cell").alias("a_cell"), *[F.col(f"b_{a}{i}").alias(f"a_{a}{i}")
-                                                          for a in "xyz" for i in "01"])
-    pairs = (_neighbour_cells(boxes.select("cell", "cx", "cy", "cz"), boxes)
-             .filter(F.col("a_cell") < F.col("b_cell")).join(a_boxes, "a_cell"))
-    dmin2 = F.lit(0.0)
-    dmax2 = F.lit(0.0)
-    for a in "xyz":
-        a0, a1, b0, b1 = (F.col(f"a_{a}0"), F.col(f"a_{a}1"), F.col(f"b_{a}0"), F.col(f"b_{a}1"))
-        gap = F.greatest(b0 - a1, a0 - b1, F.lit(0.0))
-        far = F.greatest(F.abs(b1 - a0), F.abs(a1 - b0))
-        dmin2, dmax2 = dmin2 + gap * gap, dmax2 + far * far
-    c = params.chord
-    lo, hi = (c * (1 - _SAFE)) ** 2, (c * (1 + _SAFE)) ** 2
-    pairs = pairs.withColumn("kind", F.when(dmax2 <= lo, "full").when(dmin2 > hi, None).otherwise("partial"))
+    pairs = _cell_pairs(_boxes(core, "b_"), params).filter(F.col("a_cell") < F.col("b_cell"))
     sure = pairs.filter(F.col("kind") == "full").select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
-    open_pairs = pairs.filter(F.col("kind") == "partial").select("a_cell", "b_cell", *[f"b_{a}{i}" for a in "xyz" for i in "01"])
+    open_pairs = pairs.filter(F.col("kind") == "partial").select(
+        "a_cell", "b_cell", *[f"b_{a}{i}" for a in "xyz" for i in "01"])
     pts = core.select("latitude", "longitude", "x", "y", "z", F.col("cell").alias("a_cell"))
-    probe = pts.join(open_pairs, "a_cell")
-    p_min, p_max = _box_distances("b_")
-    probe = probe.withColumn("kind", F.when(p_max <= lo, "full").when(p_min > hi, None).otherwise("partial"))
-    by_box = probe.filter(F.col("kind") == "full").select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
-    others = core.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"))
-    by_point = (probe.filter(F.col("kind") == "partial").join(others, "b_cell").filter(_within(params))
+    probe = _points_vs_boxes(pts, open_pairs, params)
+    by_box = probe.filter(F.col("pkind") == "full").select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
+    others = core.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
+                         F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("z").alias("b_z"))
+    probe = probe.select("latitude", "longitude", "x", "y", "z", "a_cell", "b_cell", "pkind")
+    by_point = (probe.filter(F.col("pkind") == "partial").join(others, "b_cell").filter(_within(params))
                 .select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")))
     return sure.unionByName(by_box).unionByName(by_point).dropDuplicates()
 
@@ -235,6 +270,8 @@ class DbscanResult:
     """Lazy results of one clustering run; neighbour counts are computed once and shared."""
 
     def __init__(self, points: DataFrame, params: DbscanParams, order: list[str]):
+        # Read twice (locations, then labels back onto rows): materialise the narrow projection once.
+        points = cut_lineage(points)
         self.points = points
         self.params = params
         self.counts = cut_lineage(neighbour_counts(cut_lineage(locations(points, params, order)), params))
