@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,22 +23,35 @@ class KMeansRun:
     inertia: float
 
 
-def best_kmeans(points: DataFrame, k: int = 5, starts: int = 10, seed: int = 42) -> KMeansRun:
-    """Best of ``starts`` spark.ml K-Means fits (seeds seed, seed+1, ...) by within-cluster sum of squares."""
-    vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="_features").transform(points)
+def best_kmeans(points: DataFrame, k: int = 5, starts: int = 10, seed: int = 42, parallelism: int = 4) -> KMeansRun:
+    """Best of ``starts`` spark.ml K-Means fits (seeds seed, seed+1, ...) by within-cluster sum of squares.
+
+    The fits run on distinct locations weighted by their row counts: the same
+    objective as over rows (repeated coordinates add equal terms), with a
+    heavily repeated location reduced to one weighted point.  Labels are
+    joined back to the rows by location.
+    """
+    locs = points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="_features").transform(locs)
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
-    n = vec.count()
-    if n <= k:
+    n_rows = vec.agg(F.sum("_w")).first()[0] or 0
+    n_locs = vec.count()
+    if n_rows <= k or n_locs < k:
         vec.unpersist()
         return KMeansRun(points.withColumn("kmeans_cluster", F.lit(None).cast("int")), [], 0.0)
-    best = None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, featuresCol="_features", predictionCol="kmeans_cluster").fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    cost, model = best
-    labelled = model.transform(vec).drop("_features").withColumn("kmeans_cluster", F.col("kmeans_cluster").cast("int"))
+
+    def fit(i: int):
+        model = KMeans(k=k, seed=seed + i, featuresCol="_features", predictionCol="kmeans_cluster",
+                       weightCol="_w").fit(vec)
+        return model.summary.trainingCost, i, model
+
+    # Starts are independent jobs; a few run at once (like spark.ml tuning's
+    # parallelism) and the lowest cost wins, ties to the earlier start.
+    with ThreadPoolExecutor(max_workers=min(starts, parallelism)) as pool:
+        fits = list(pool.map(fit, range(starts)))
+    cost, _, model = min(fits, key=lambda f: (f[0], f[1]))
+    labels = model.transform(vec).select("latitude", "longitude", F.col("kmeans_cluster").cast("int"))
+    labelled = points.join(labels, ["latitude", "longitude"], "left")
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     return KMeansRun(labelled, centers, float(cost))
 
