@@ -7,13 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.spatial import bounded_sample
+from blotter.session import cut_lineage
+
+
+FIT_PARTITIONS = 64
 
 
 @dataclass
@@ -32,12 +35,15 @@ def best_kmeans(points: DataFrame, k: int = 5, starts: int = 10, seed: int = 42,
     joined back to the rows by location.
     """
     locs = points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    # k-means|| seeds its initial centres per partition: a fixed hash layout, sorted
+    # within partitions, makes the fits independent of how the input arrived.
+    locs = locs.repartition(FIT_PARTITIONS, "latitude", "longitude").sortWithinPartitions("latitude", "longitude")
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="_features").transform(locs)
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
+    # Read by every start and by the labelling: materialised once in the checkpoint folder.
+    vec = cut_lineage(vec)
     n_rows = vec.agg(F.sum("_w")).first()[0] or 0
     n_locs = vec.count()
     if n_rows <= k or n_locs < k:
-        vec.unpersist()
         return KMeansRun(points.withColumn("kmeans_cluster", F.lit(None).cast("int")), [], 0.0)
 
     def fit(i: int):
@@ -86,12 +92,11 @@ def silhouette(labelled: DataFrame, cap: int = 1500, seed: int = 42) -> DataFram
     """
     cols = ["incident_id", "loaded_at", "datetime", "latitude", "longitude", "kmeans_cluster"]
     sample = bounded_sample(labelled.filter(F.col("kmeans_cluster").isNotNull()), cap, seed, cols)
-    sample = sample.select("latitude", "longitude", "kmeans_cluster").persist()
+    sample = cut_lineage(sample.select("latitude", "longitude", "kmeans_cluster"))
     local = sample.toPandas()
     n_labels = local["kmeans_cluster"].nunique()
     spark = labelled.sparkSession
     if n_labels < 2:
-        sample.unpersist()
         return spark.createDataFrame([(None, len(local))], "silhouette double, sample_size long")
     fn = _silhouette_part(local[["latitude", "longitude"]].to_numpy(float), local["kmeans_cluster"].to_numpy(int))
     scores = sample.mapInPandas(fn, "s double")

@@ -64,3 +64,16 @@ def test_hotspot_metrics_and_layers(labelled_rows, spark):
     assert kinds == {"noise": 1, "member": 6, "centroid": 2}
     assert {r.color for r in layers if r.cluster_id == 1 and r.layer == "member"} == {"#3B82F6"}
     assert {r.label for r in layers if r.layer == "centroid"} == {"Hotspot 1", "Hotspot 2"}
+
+
+def test_kmeans_independent_of_input_partitioning(spark, sf0001):
+    from blotter.operators.kmeans import best_kmeans
+    from blotter.plans.hotspots import located
+
+    pts = located(spark, sf0001).select("incident_id", "latitude", "longitude")
+    a = best_kmeans(pts.repartition(1), 5, 3, 42)
+    b = best_kmeans(pts.repartition(11), 5, 3, 42)
+    # Same clustering; sums may differ in the last bits with the summation order.
+    assert a.centers == pytest.approx(b.centers, abs=1e-9) and a.inertia == pytest.approx(b.inertia, rel=1e-9)
+    key = lambda r: (r.incident_id or "", r.latitude, r.longitude, r.kmeans_cluster)
+    assert sorted(map(key, a.labelled.collect())) == sorted(map(key, b.labelled.collect()))
