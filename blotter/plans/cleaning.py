@@ -17,7 +17,8 @@ from blotter.operators.features import add_features
 from blotter.operators.privacy import suppress_pii
 from blotter.plans.common import FEATURES_SQL, cleaned
 from blotter.schema import REPORT_COLUMNS
-from blotter.session import cut_lineage
+from blotter.session import cut_lineage, warehouse_dir
+from blotter.sinks import store as S
 from blotter.sources.tables import read_reports
 
 _RAW = ", ".join(REPORT_COLUMNS)
@@ -72,12 +73,26 @@ VALIDATE_COORDS_SQL = FEATURES_SQL + (
 
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed canonical incidents; the audit of the same run is ``clean_audit``."""
-    return cleaned(spark, data_dir).rows
+    """Clean the reports into the stored cleaned table, recording the run's audit row and step table.
+
+    The audit counters are observed on the same job that writes the rows;
+    the audit (``clean_audit``) and its six display rows (``clean_steps``)
+    are stored beside the cleaned table.
+    """
+    root = warehouse_dir(spark)
+    run = C.clean_reports(read_reports(spark, data_dir))
+    observed, obs = C.observe_audit(run.annotated)
+    rows = S.replace_table(C.canonical_rows(observed), root, "clean_incidents")
+    audit = spark.createDataFrame([tuple(C.audit_row_from_metrics(obs.get).values())], _AUDIT_DDL)
+    S.replace_table(audit, root, "clean_audit")
+    S.replace_table(C.clean_steps(audit), root, "clean_steps")
+    return rows
 
 
 CLEAN_INCIDENTS_SQL = FEATURES_SQL + "SELECT * FROM clean"
 
+_AUDIT_DDL = ", ".join(f"{c} {'double' if c == 'retention_rate_pct' else 'long'}" for c in C.AUDIT_COLUMNS)
+
 
 def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned(spark, data_dir).audit

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schema import PII_KEYWORDS
+from blotter.session import warehouse_dir
+from blotter.sinks import store as S
 from blotter.sources import feeds as FD
 from blotter.sources.tables import read_feed_columns, read_feed_lines
 
@@ -35,5 +37,15 @@ WHERE regexp_replace(lower(header), '[^a-z0-9]', '_', 'g') IN ({", ".join("'" +
 
 
 def feed_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical text rows of all well-formed data lines of the delivered files."""
-    return FD.ingest_feed_files(read_feed_lines(spark, data_dir), read_feed_columns(spark, data_dir)).rows
+    """Canonical text rows of all well-formed data lines of the delivered files.
+
+    Alongside the rows, the run records lines quarantined for a wrong field
+    count, the header mapping per feed (with unmapped critical fields) and
+    the personal-data headers per feed, each as a stored table.
+    """
+    root = warehouse_dir(spark)
+    run = FD.ingest_feed_files(read_feed_lines(spark, data_dir), read_feed_columns(spark, data_dir))
+    S.replace_table(run.quarantine, root, "feed_quarantine")
+    S.replace_table(run.mapping, root, "feed_mapping")
+    S.replace_table(run.pii, root, "feed_personal_data")
+    return S.replace_table(run.rows, root, "feed_rows")

@@ -9,6 +9,8 @@ from blotter.operators import hotspots as H
 from blotter.operators import kmeans as KM
 from blotter.operators.dbscan import DbscanParams, DbscanResult, dbscan
 from blotter.plans.common import FEATURES_SQL, featured
+from blotter.session import warehouse_dir
+from blotter.sinks import store as S
 
 EPS_KM = 0.5
 MIN_SAMPLES = 15
@@ -53,8 +55,15 @@ def hotspot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster all cleaned incidents, then summarise each hotspot (labels and metrics come from the same run)."""
-    return hotspot_summary(spark, data_dir)
+    """Cluster all located incidents, store every row's label and the metrics row, return the summary.
+
+    One clustering run feeds all three products; the labels are stored once
+    and the summary and metrics are computed from the stored labels.
+    """
+    root = warehouse_dir(spark)
+    labels = S.replace_table(run_dbscan(spark, data_dir).labels, root, "hotspot_labels")
+    S.replace_table(H.hotspot_metrics(labels, EPS_KM, MIN_SAMPLES), root, "hotspot_metrics")
+    return H.hotspot_summary(labels)
 
 
 def hotspot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

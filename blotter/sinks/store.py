@@ -103,6 +103,13 @@ def append_forecasts(records: DataFrame, root: str, stamp: datetime) -> DataFram
     return spark.read.parquet(path).filter(F.col("run_id") == run_id).select(*FORECAST_COLUMNS)
 
 
+def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Overwrite table ``name`` under ``root`` with ``df`` and return the stored rows."""
+    path = _path(root, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Register the stored tables that exist as temporary views ``incidents``, ``data_quality``, ``forecasts``."""
     names = []
