@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from blotter.operators import aggregates as A
 from blotter.operators import cleaning as C
@@ -16,7 +17,7 @@ from blotter.operators import profile as P
 from blotter.operators.features import add_features
 from blotter.plans import forecasting as PF
 from blotter.plans.common import FEATURES_SQL, cleaned, featured
-from blotter.plans.hotspots import EPS_KM, MIN_SAMPLES, run_dbscan
+from blotter.plans.hotspots import run_dbscan
 from blotter.session import run_folder, warehouse_dir
 from blotter.sinks import store as S
 from blotter.schema import REPORT_COLUMNS
@@ -174,8 +175,8 @@ def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.struct(F.lit("pct").alias("metric"), _dec(F.col("pct")).alias("value")))))
     summary = H.hotspot_summary(run_dbscan(spark, data_dir).labels)
     top = summary.orderBy(F.desc("incident_count"), "cluster_id").limit(4)
-    top = top.withColumn("rank", F.row_number().over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(F.desc("incident_count"), "cluster_id")))
+    # At most four rows: the ranking window runs over the top-k result only.
+    top = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("incident_count"), "cluster_id")))
     spots = top.select(
         F.lit("hotspot").alias("section"), F.col("rank").cast("int"), F.col("hotspot_label").alias("item"),
         F.inline(F.array(

@@ -2,7 +2,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.operators.dbscan import DbscanParams, dbscan
 from blotter.plans import hotspots as HP

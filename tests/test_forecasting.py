@@ -3,6 +3,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from blotter.operators import forecast as FC
 from blotter.operators.series import chrono_split
@@ -12,8 +13,7 @@ def _split(spark, values, horizon, area="a"):
     start = date(2024, 1, 1)
     rows = [(area, start + timedelta(days=i), int(v)) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "area string, period date, incident_count long")
-    back = F.row_number().over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.partitionBy("area")
-                               .orderBy(F.desc("period")))
+    back = F.row_number().over(Window.partitionBy("area").orderBy(F.desc("period")))
     return df.withColumn("_b", back).withColumn("split", F.when(F.col("_b") <= horizon, "test").otherwise("train")).drop("_b")
 
 
