@@ -38,13 +38,14 @@ def parse_time_of_day(col: Column, stripped: bool = False) -> Column:
 
 
 def combine_date_time(date_col: Column, tod: Column) -> Column:
-    """Timestamp (no time zone) of a day at a parsed time of day, midnight when the time is null."""
-    return F.make_timestamp_ntz(
-        F.year(date_col), F.month(date_col), F.dayofmonth(date_col),
-        F.coalesce(F.hour(tod), F.lit(0)),
-        F.coalesce(F.minute(tod), F.lit(0)),
-        F.coalesce(F.second(tod), F.lit(0)).cast("decimal(16,6)"),
-    )
+    """Timestamp (no time zone) of a day at a parsed time of day, midnight when the time is null.
+
+    Midnight of the day plus the time's offset from 1970-01-01 00:00: each
+    parsed input is referenced once, which keeps generated code small.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    offset = F.coalesce(tod.cast("timestamp_ntz") - epoch, F.expr("INTERVAL '0' SECOND"))
+    return F.to_timestamp_ntz(date_col) + offset
 
 
 def time_period(hour: Column) -> Column:
