@@ -25,6 +25,14 @@ def pii_name_flag(header: Column) -> Column:
     return F.regexp_replace(F.lower(header), "[^a-z0-9]", "_").isin(PII_KEYWORDS)
 
 
-def suppress_pii(df: DataFrame) -> DataFrame:
-    """Drop columns whose names denote personal data; all rows and other columns are kept."""
-    return df.select([c for c in df.columns if not is_pii_name(c)])
+def suppress_pii(df: DataFrame, mode: str = "drop") -> DataFrame:
+    """Remove (``drop``) or pseudonymise (``mask``: SHA-256 of the text) columns that denote personal data.
+
+    All rows and all other columns are kept unchanged.
+    """
+    if mode == "drop":
+        return df.select([c for c in df.columns if not is_pii_name(c)])
+    if mode == "mask":
+        return df.select([F.sha2(F.col(c).cast("string"), 256).alias(c) if is_pii_name(c) else F.col(c)
+                          for c in df.columns])
+    raise ValueError("mode must be 'drop' or 'mask'")

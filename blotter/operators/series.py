@@ -14,11 +14,13 @@ from pyspark.sql.window import Window
 
 from blotter.functions.datetime import quarter_end, week_end_sunday, year_end
 
-FREQUENCIES = ("D", "W", "ME", "QE", "YE")
-_ALIASES = {"M": "ME", "Q": "QE", "Y": "YE", "A": "YE"}
+FREQUENCIES = ("h", "D", "W", "ME", "QE", "YE")
+_ALIASES = {"M": "ME", "Q": "QE", "Y": "YE", "A": "YE", "H": "h"}
 
 
 def _start(d: Column, freq: str) -> Column:
+    if freq == "h":
+        return F.date_trunc("hour", d).cast("timestamp_ntz")
     return {
         "D": d,
         "W": F.to_date(F.date_trunc("week", d)),
@@ -30,6 +32,7 @@ def _start(d: Column, freq: str) -> Column:
 
 def _step(freq: str) -> Column:
     return {
+        "h": F.expr("INTERVAL 1 HOUR"),
         "D": F.expr("INTERVAL 1 DAY"),
         "W": F.expr("INTERVAL 7 DAYS"),
         "ME": F.expr("INTERVAL 1 MONTH"),
@@ -39,6 +42,8 @@ def _step(freq: str) -> Column:
 
 
 def _label(start: Column, freq: str) -> Column:
+    if freq == "h":
+        return start
     return {
         "D": start,
         "W": week_end_sunday(start),
@@ -51,7 +56,7 @@ def _label(start: Column, freq: str) -> Column:
 def normalise_frequency(freq: str) -> str:
     f = _ALIASES.get(freq, freq)
     if f not in FREQUENCIES:
-        raise ValueError(f"unsupported frequency {freq!r}; use one of D, W, ME, QE, YE")
+        raise ValueError(f"unsupported frequency {freq!r}; use one of h, D, W, ME, QE, YE")
     return f
 
 
@@ -59,8 +64,9 @@ def zero_filled_counts(df: DataFrame, keys: list[str], freq: str = "D", date_col
                        period_col: str = "period", count_col: str = "incident_count") -> DataFrame:
     """One row per key and period from the key's first to its last period, counts 0 where empty.
 
-    Periods are labelled by their day (D), the Sunday ending the week (W),
-    or the last day of the month, quarter or year (ME, QE, YE).
+    Periods are labelled by their hour (h, from a timestamp column), day (D),
+    the Sunday ending the week (W), or the last day of the month, quarter or
+    year (ME, QE, YE).
 
     Counts are aggregated per (key, period start) with a map-side partial
     step; then each observed period emits itself and the empty periods up to

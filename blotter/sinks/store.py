@@ -25,6 +25,12 @@ CURRENT_VERSIONS = "current_versions"
 DELIVERED_ROWS = "delivered_rows"
 PARTITION = "year_month"
 
+INCIDENTS_SCHEMA = ("incident_id string, date string, time string, crime_category string, area string, "
+                    "latitude double, longitude double, location_type string, year_month string")
+DATA_QUALITY_SCHEMA = "metric string, value double, logged_at timestamp, run_id string"
+FORECASTS_SCHEMA = ("date date, area string, crime_category string, actual double, forecast double, "
+                    "lower_bound double, upper_bound double, created_at timestamp, run_id string")
+
 
 def _path(root: str, name: str) -> str:
     return os.path.join(root, name)
@@ -55,7 +61,7 @@ def write_incidents(cleaned: DataFrame, root: str) -> str:
 
 def read_incidents(spark: SparkSession, root: str) -> DataFrame:
     """The stored incident table with exactly its eight columns."""
-    return spark.read.parquet(_path(root, INCIDENTS)).select(*STORED_COLUMNS)
+    return spark.read.schema(INCIDENTS_SCHEMA).parquet(_path(root, INCIDENTS)).select(*STORED_COLUMNS)
 
 
 def run_stamp() -> datetime:
@@ -110,15 +116,28 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def initialize_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create the stored incident table and the two logs, empty, where they do not exist yet."""
+    made = []
+    for name, schema, parts in ((INCIDENTS, INCIDENTS_SCHEMA, [PARTITION]), (DATA_QUALITY, DATA_QUALITY_SCHEMA, []),
+                                (FORECASTS, FORECASTS_SCHEMA, [])):
+        path = _path(root, name)
+        if not _exists(spark, path):
+            spark.createDataFrame([], schema).write.partitionBy(*parts).parquet(path)
+            made.append(name)
+    return made
+
+
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Register the stored tables that exist as temporary views ``incidents``, ``data_quality``, ``forecasts``."""
     names = []
     if _exists(spark, _path(root, INCIDENTS)):
         read_incidents(spark, root).createOrReplaceTempView(INCIDENTS)
         names.append(INCIDENTS)
-    for name, cols in ((DATA_QUALITY, ["metric", "value", "logged_at"]), (FORECASTS, FORECAST_COLUMNS)):
+    for name, schema, cols in ((DATA_QUALITY, DATA_QUALITY_SCHEMA, ["metric", "value", "logged_at"]),
+                               (FORECASTS, FORECASTS_SCHEMA, FORECAST_COLUMNS)):
         if _exists(spark, _path(root, name)):
-            spark.read.parquet(_path(root, name)).select(*cols).createOrReplaceTempView(name)
+            spark.read.schema(schema).parquet(_path(root, name)).select(*cols).createOrReplaceTempView(name)
             names.append(name)
     return names
 

@@ -86,13 +86,15 @@ def normalise_header(name: str) -> str:
     return re.sub(r"[^a-z0-9]", "", str(name).lower())
 
 
-def map_headers(headers: list[tuple[int, str]]) -> list[tuple[str, str | None, int | None, str | None]]:
+def map_headers(headers: list[tuple[int, str]], strict: bool = False) -> list[tuple[str, str | None, int | None, str | None]]:
     """Map one feed's (ordinal, header) list to the canonical fields.
 
     Fields are taken in canonical order.  Exact pass: the first alias whose
     normalised form equals a header's, lowest ordinal.  Failing that, partial
     pass: the first alias for which a header not mapped to an earlier field
-    contains it or is contained in it, lowest ordinal.
+    contains it or is contained in it, lowest ordinal.  ``strict`` skips
+    aliases shorter than three characters (``id``, ``x``, ``y``) and empty
+    normalised headers in the partial pass, which otherwise match almost anything.
     """
     cols = sorted(headers)
     norm = [(o, h, normalise_header(h)) for o, h in cols]
@@ -108,7 +110,10 @@ def map_headers(headers: list[tuple[int, str]]) -> list[tuple[str, str | None, i
         if hit is None:
             for alias in FIELD_ALIASES[field]:
                 a = normalise_header(alias)
-                hit = next(((o, h, "partial") for o, h, n in norm if (a in n or n in a) and o not in used), None)
+                if strict and len(a) < 3:
+                    continue
+                hit = next(((o, h, "partial") for o, h, n in norm
+                            if (a in n or n in a) and o not in used and not (strict and n == "")), None)
                 if hit:
                     break
         if hit:
