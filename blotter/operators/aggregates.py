@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.schema import MONTH_ABBR, TIME_PERIODS, WEEKDAY_NAMES
+from blotter.schema import MONTH_ABBR, REPORT_COLUMNS, TIME_PERIODS, WEEKDAY_NAMES
 
 def _whole() -> Window:
     """Window over all rows of an already-aggregated (small) frame."""
@@ -32,8 +32,6 @@ def kpis(annotated: DataFrame, approx: bool = False) -> DataFrame:
     Incident-level figures use the rows that survive cleaning; the missing
     percentage and the duplicate count weight each distinct raw row by its copies.
     """
-    from blotter.schema import REPORT_COLUMNS
-
     clean = F.col("_date_ok") & F.col("_coord_ok")
     cats = F.when(clean, F.col("crime_category"))
     areas = F.when(clean, F.col("area"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import COPIES
-from blotter.schema import CANONICAL_FIELDS, QUALITY_WEIGHTS
+from blotter.schema import CANONICAL_FIELDS, CATEGORICAL_COLUMNS, QUALITY_WEIGHTS
 
 
 def profile_missing(df: DataFrame) -> DataFrame:
@@ -54,10 +54,8 @@ def quality_scores(annotated: DataFrame) -> DataFrame:
     quantities are recovered by weighting each distinct row by its copies.
     """
     present = [c for c in CANONICAL_FIELDS if c in annotated.columns]
-    # Null cells among the canonical fields before imputation; imputed columns
-    # are rebuilt from _null_cats, the others checked directly.
-    from blotter.schema import CATEGORICAL_COLUMNS
-
+    # Null cells among the canonical fields before imputation: imputed columns
+    # are counted through _null_cats, the others checked directly.
     other = [c for c in present if c not in CATEGORICAL_COLUMNS]
     row_missing = F.col("_null_cats") + sum((F.col(c).isNull().cast("int") for c in other), F.lit(0))
     has_time = F.col("time").isNotNull() & (F.col("time") != "") if "time" in annotated.columns else F.lit(False)

@@ -12,7 +12,7 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import latest_versions
@@ -160,8 +160,6 @@ def export_csv(df: DataFrame, folder: str) -> int:
     HH:mm:ss, with a fraction of a second only when the value has one, so the
     text reads back to exactly the exported values.
     """
-    from pyspark.sql import Observation
-
     obs = Observation(f"csv_export_{uuid.uuid4().hex[:8]}")
     as_text = df.select([
         F.col(c).cast("string").alias(c) if t in ("date", "timestamp", "timestamp_ntz") else F.col(c)

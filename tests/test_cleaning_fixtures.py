@@ -83,3 +83,27 @@ def test_numbering_is_total_and_partition_independent(spark, sf0001):
     assert sorted(r._n for r in a) == list(range(1, len(a) + 1))
     key = lambda r: tuple((v is not None, v) for v in r[1:])
     assert [r._n for r in sorted(a, key=key)] == [r._n for r in sorted(b, key=key)]
+
+
+def test_quality_scores_empty_input_are_zero(spark):
+    df = spark.createDataFrame([], "incident_id string, date string, time string, crime_category string, "
+                                    "latitude string, longitude string")
+    got = {r.metric: r.value for r in P.quality_scores(C.clean_reports(df).annotated).collect()}
+    assert got == {m: 0.0 for m in ["completeness", "uniqueness", "validity", "consistency", "coverage", "overall"]}
+
+
+def test_refresh_stores_table_logs_quality_and_returns_audit(spark, sf0001):
+    import os
+
+    from blotter.plans import cleaning as PC
+    from blotter.plans import storage as PS
+    from blotter.session import warehouse_dir
+    from blotter.sinks import store as S
+
+    audit = PS.incident_refresh(spark, sf0001).first().asDict()
+    assert audit == PC.clean_audit(spark, sf0001).first().asDict()
+    root = warehouse_dir(spark)
+    stored = S.read_incidents(spark, root)
+    assert stored.count() == audit["final_rows"] and "victim_name" not in stored.columns
+    log = spark.read.parquet(os.path.join(root, S.DATA_QUALITY))
+    assert log.select("metric").distinct().count() == 6
