@@ -78,3 +78,30 @@ def test_kmeans_independent_of_input_partitioning(spark, sf0001):
     assert flat(a.centers) == pytest.approx(flat(b.centers), abs=1e-9) and a.inertia == pytest.approx(b.inertia, rel=1e-9)
     key = lambda r: (r.incident_id or "", r.latitude, r.longitude, r.kmeans_cluster)
     assert sorted(map(key, a.labelled.collect())) == sorted(map(key, b.labelled.collect()))
+
+
+def test_silhouette_matches_numpy(spark):
+    import numpy as np
+
+    from blotter.operators.kmeans import silhouette
+
+    rng = np.random.default_rng(5)
+    pts = [(f"r{i}", None, None, float(x), float(y), int(c))
+           for i, (x, y, c) in enumerate([(rng.normal(c * 3, 0.5), rng.normal(0, 0.5), c) for c in (0, 1, 2) for _ in range(40)]
+                                         + [(9.0, 9.0, 3)])]
+    df = spark.createDataFrame(pts, "incident_id string, loaded_at timestamp_ntz, datetime timestamp_ntz, "
+                                    "latitude double, longitude double, kmeans_cluster int")
+    got = silhouette(df, cap=1500).first()
+    xy = np.array([(p[3], p[4]) for p in pts])
+    lab = np.array([p[5] for p in pts])
+    d = np.sqrt(((xy[:, None] - xy[None]) ** 2).sum(-1))
+    s = []
+    for i in range(len(pts)):
+        same = lab == lab[i]
+        if same.sum() == 1:
+            s.append(0.0)
+            continue
+        a = d[i, same].sum() / (same.sum() - 1)
+        b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
+        s.append((b - a) / max(a, b))
+    assert got.sample_size == len(pts) and got.silhouette == pytest.approx(round(float(np.mean(s)), 4), abs=1e-4)
