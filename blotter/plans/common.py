@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.cleaning import Cleaned, clean_reports
-from blotter.operators.features import add_features
+from blotter.operators.cleaning import CLEAN_COLUMNS, Cleaned, clean_reports
+from blotter.operators.features import FEATURE_COLUMNS, add_features
 from blotter.schema import NA_TOKENS, REPORT_COLUMNS
-from blotter.sources.tables import read_reports
+from blotter.sinks.materialized import materialized
+from blotter.sources.tables import INCIDENT_REPORTS, read_reports, table_path
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> Cleaned:
@@ -21,8 +22,17 @@ def cleaned(spark: SparkSession, data_dir: str) -> Cleaned:
 
 
 def featured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned incidents with calendar and time-of-day features."""
-    return add_features(cleaned(spark, data_dir).rows)
+    """Cleaned incidents with calendar and time-of-day features.
+
+    Built once per version of the raw reports and stored (partitioned by
+    year-month); later queries read the stored table, pruning columns and
+    months, instead of re-cleaning the raw reports.
+    """
+    columns = [*CLEAN_COLUMNS, *FEATURE_COLUMNS]
+    table = materialized(spark, "incident_features", [table_path(data_dir, INCIDENT_REPORTS)],
+                         lambda: add_features(cleaned(spark, data_dir).rows), partition_by="year_month",
+                         date_col="date")
+    return table.select(*columns)
 
 
 def _sql_str(s: str) -> str:

@@ -55,7 +55,9 @@ def write_incidents(cleaned: DataFrame, root: str) -> str:
     """Replace the stored incident table with the cleaned rows (partitioned by year-month)."""
     path = _path(root, INCIDENTS)
     rows = stored_rows(cleaned).withColumn(PARTITION, F.substring("date", 1, 7))
-    rows.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    # Rebalance by day: a busy month spreads over many writer tasks, and AQE splits a
+    # day that holds a large share of rows and merges small ones (no sampling pass).
+    rows.hint("rebalance", "date").write.mode("overwrite").partitionBy(PARTITION).parquet(path)
     return path
 
 
