@@ -13,9 +13,8 @@ from pyspark.sql.window import Window
 
 from blotter.operators import cleaning as C
 from blotter.operators import profile as P
-from blotter.operators.features import add_features
 from blotter.operators.privacy import suppress_pii
-from blotter.plans.common import FEATURES_SQL, cleaned
+from blotter.plans.common import FEATURES_SQL, cleaned, featured
 from blotter.schema import REPORT_COLUMNS
 from blotter.session import cut_lineage, warehouse_dir
 from blotter.sinks import store as S
@@ -113,8 +112,11 @@ def clean_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned incidents with year, month, weekday, hour, quarter, weekend flag and time period."""
-    return add_features(cleaned(spark, data_dir).rows)
+    """Cleaned incidents with year, month, weekday, hour, quarter, weekend flag and time period.
+
+    Served from the featured table materialised for this version of the reports.
+    """
+    return featured(spark, data_dir)
 
 
 INCIDENT_FEATURES_SQL = FEATURES_SQL + "SELECT * FROM features"
@@ -150,7 +152,7 @@ def number_rows(df: DataFrame, order: list[str]) -> DataFrame:
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic ids INC-000001.. for cleaned rows in time order, as for a feed without an id column."""
-    rows = cleaned(spark, data_dir).rows.select(*ORDER_COLUMNS)
+    rows = featured(spark, data_dir).select(*ORDER_COLUMNS)
     numbered = number_rows(rows, ORDER_COLUMNS)
     return numbered.select(F.format_string("INC-%06d", F.col("_n")).alias("incident_id"), *ORDER_COLUMNS)
 
