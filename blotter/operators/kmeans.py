@@ -16,7 +16,8 @@ from blotter.operators.spatial import bounded_sample
 from blotter.session import cut_lineage
 
 
-FIT_PARTITIONS = 64
+LOCATIONS_PER_PARTITION = 500_000
+MAX_FIT_PARTITIONS = 8192
 
 
 @dataclass
@@ -34,15 +35,17 @@ def best_kmeans(points: DataFrame, k: int = 5, starts: int = 10, seed: int = 42,
     heavily repeated location reduced to one weighted point.  Labels are
     joined back to the rows by location.
     """
-    locs = points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    # k-means|| seeds its initial centres per partition: a fixed hash layout, sorted
-    # within partitions, makes the fits independent of how the input arrived.
-    locs = locs.repartition(FIT_PARTITIONS, "latitude", "longitude").sortWithinPartitions("latitude", "longitude")
+    locs = cut_lineage(points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).cast("double").alias("_w")))
+    stats = locs.agg(F.count(F.lit(1)).alias("n"), F.sum("_w").alias("w")).first()
+    n_locs, n_rows = stats["n"], stats["w"] or 0
+    # k-means|| seeds its initial centres per partition: a hash layout whose size
+    # depends only on the data, sorted within partitions, makes the fits
+    # independent of how the input arrived.
+    parts = max(1, min(MAX_FIT_PARTITIONS, -(-n_locs // LOCATIONS_PER_PARTITION)))
+    locs = locs.repartition(parts, "latitude", "longitude").sortWithinPartitions("latitude", "longitude")
     vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="_features").transform(locs)
     # Read by every start and by the labelling: materialised once in the checkpoint folder.
     vec = cut_lineage(vec)
-    n_rows = vec.agg(F.sum("_w")).first()[0] or 0
-    n_locs = vec.count()
     if n_rows <= k or n_locs < k:
         return KMeansRun(points.withColumn("kmeans_cluster", F.lit(None).cast("int")), [], 0.0)
 
