@@ -1,4 +1,4 @@
-"""Canonical incident schema and the fixed vocabularies the pipeline relies on.
+"""Canonical incident schema and the fixed vocabularies the jobs rely on.
 
 Everything here is plain data: column lists, token lists, alias tables and
 palettes.  The operators import these so that one definition drives both the

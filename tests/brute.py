@@ -1,4 +1,4 @@
-"""Brute-force reference implementations used to check the distributed operators."""
+"""Brute-force sequential implementations used to check the distributed operators."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ def haversine_rad(lat1, lon1, lat2, lon2):
     return 2 * np.arcsin(np.minimum(1.0, np.sqrt(a)))
 
 
-def dbscan_reference(rows: list[tuple], eps_km: float, min_samples: int) -> list[int]:
+def dbscan_sequential(rows: list[tuple], eps_km: float, min_samples: int) -> list[int]:
     """Sequential DBSCAN on rows (order_key, lat, lon) -> label per row, clusters numbered by first core row."""
     n = len(rows)
     order = sorted(range(n), key=lambda i: rows[i][0])

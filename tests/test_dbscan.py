@@ -5,7 +5,7 @@ import pytest
 
 from blotter.operators.dbscan import DbscanParams, dbscan
 from blotter.plans import hotspots as HP
-from brute import R_KM, dbscan_reference
+from brute import R_KM, dbscan_sequential
 
 
 def _offset(lat, lon, km_north, km_east):
@@ -47,7 +47,7 @@ def test_dbscan_matches_sequential_definition(spark, eps_km, min_samples):
     df = spark.createDataFrame(rows, "k int, latitude double, longitude double").repartition(5)
     res = dbscan(df, DbscanParams(eps_km, min_samples), ["k"])
     got = {r.k: r.cluster_id for r in res.labels.collect()}
-    want = dbscan_reference(rows, eps_km, min_samples)
+    want = dbscan_sequential(rows, eps_km, min_samples)
     assert [got[r[0]] for r in rows] == want
     assert max(want) >= 2
 
@@ -57,7 +57,7 @@ def test_dbscan_labels_on_real_rows(spark, sf0001):
     res = HP.dbscan(rows_df, DbscanParams(HP.EPS_KM, HP.MIN_SAMPLES), HP.ROW_ORDER)
     labelled = res.labels.collect()
     rows = [((r.datetime, r.incident_id or "", r.loaded_at, r.feed_id), r.latitude, r.longitude) for r in labelled]
-    want = dbscan_reference(rows, HP.EPS_KM, HP.MIN_SAMPLES)
+    want = dbscan_sequential(rows, HP.EPS_KM, HP.MIN_SAMPLES)
     assert [r.cluster_id for r in labelled] == want
 
 
