@@ -11,6 +11,8 @@ from blotter.operators.dbscan import DbscanParams, DbscanResult, dbscan
 from blotter.plans.common import FEATURES_SQL, featured
 from blotter.session import warehouse_dir
 from blotter.sinks import store as S
+from blotter.sinks.materialized import materialized
+from blotter.sources.tables import INCIDENT_REPORTS, table_path
 
 EPS_KM = 0.5
 MIN_SAMPLES = 15
@@ -45,13 +47,27 @@ p AS (SELECT a.latitude, a.longitude, a.w, sum(b.w) AS n
 SELECT latitude, longitude, w::BIGINT AS point_weight, n::BIGINT AS neighbor_count, n >= 15 AS is_core FROM p"""
 
 
+def labelled(spark: SparkSession, data_dir: str, eps_km: float = EPS_KM, min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """Every located incident with its DBSCAN label, clustered once per input version and parameters.
+
+    The summary, metrics, noise list, map layers and report all read these
+    stored labels instead of clustering again.
+    """
+    name = f"dbscan_labels_eps{eps_km:g}_min{min_samples}"
+
+    def build() -> DataFrame:
+        return run_dbscan(spark, data_dir, eps_km, min_samples).labels.select(*LABEL_COLUMNS, "area", "crime_category")
+
+    return materialized(spark, name, [table_path(data_dir, INCIDENT_REPORTS)], build)
+
+
 def dbscan_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """DBSCAN label (cluster number or -1) for every located incident."""
-    return run_dbscan(spark, data_dir).labels.select(*LABEL_COLUMNS)
+    return labelled(spark, data_dir).select(*LABEL_COLUMNS)
 
 
 def hotspot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.hotspot_summary(run_dbscan(spark, data_dir).labels)
+    return H.hotspot_summary(labelled(spark, data_dir))
 
 
 def hotspot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,22 +77,22 @@ def hotspot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     and the summary and metrics are computed from the stored labels.
     """
     root = warehouse_dir(spark)
-    labels = S.replace_table(run_dbscan(spark, data_dir).labels, root, "hotspot_labels")
+    labels = S.replace_table(labelled(spark, data_dir), root, "hotspot_labels")
     S.replace_table(H.hotspot_metrics(labels, EPS_KM, MIN_SAMPLES), root, "hotspot_metrics")
     return H.hotspot_summary(labels)
 
 
 def hotspot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.hotspot_metrics(run_dbscan(spark, data_dir).labels, EPS_KM, MIN_SAMPLES)
+    return H.hotspot_metrics(labelled(spark, data_dir), EPS_KM, MIN_SAMPLES)
 
 
 def noise_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident the density clustering left outside all hotspots."""
-    return run_dbscan(spark, data_dir).labels.filter(F.col("cluster_id") == -1).select(*LABEL_COLUMNS)
+    return labelled(spark, data_dir).filter(F.col("cluster_id") == -1).select(*LABEL_COLUMNS)
 
 
 def hotspot_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = run_dbscan(spark, data_dir).labels.select(*LABEL_COLUMNS, "area", "crime_category")
+    labels = labelled(spark, data_dir)
     return H.hotspot_layers(labels, H.hotspot_summary(labels))
 
 

@@ -17,7 +17,7 @@ from blotter.operators import profile as P
 from blotter.operators.features import add_features
 from blotter.plans import forecasting as PF
 from blotter.plans.common import FEATURES_SQL, cleaned, featured
-from blotter.plans.hotspots import run_dbscan
+from blotter.plans.hotspots import labelled
 from blotter.session import run_folder, warehouse_dir
 from blotter.sinks import store as S
 from blotter.schema import REPORT_COLUMNS
@@ -173,7 +173,7 @@ def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("top_category").alias("section"), "rank", F.col("crime_category").alias("item"),
         F.inline(F.array(F.struct(F.lit("incident_count").alias("metric"), _text(F.col("incident_count")).alias("value")),
                          F.struct(F.lit("pct").alias("metric"), _dec(F.col("pct")).alias("value")))))
-    summary = H.hotspot_summary(run_dbscan(spark, data_dir).labels)
+    summary = H.hotspot_summary(labelled(spark, data_dir))
     top = summary.orderBy(F.desc("incident_count"), "cluster_id").limit(4)
     # At most four rows: the ranking window runs over the top-k result only.
     top = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("incident_count"), "cluster_id")))

@@ -81,7 +81,10 @@ def test_numbering_is_total_and_partition_independent(spark, sf0001):
     a = number_rows(rows.repartition(1), ORDER_COLUMNS).select("_n", *ORDER_COLUMNS).collect()
     b = number_rows(rows.repartition(17), ORDER_COLUMNS).select("_n", *ORDER_COLUMNS).collect()
     assert sorted(r._n for r in a) == list(range(1, len(a) + 1))
-    key = lambda r: tuple((v is not None, v) for v in r[1:])
+
+    def key(r):
+        return tuple((v is not None, v) for v in r[1:])
+
     assert [r._n for r in sorted(a, key=key)] == [r._n for r in sorted(b, key=key)]
 
 

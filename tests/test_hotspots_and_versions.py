@@ -74,9 +74,15 @@ def test_kmeans_independent_of_input_partitioning(spark, sf0001):
     a = best_kmeans(pts.repartition(1), 5, 3, 42)
     b = best_kmeans(pts.repartition(11), 5, 3, 42)
     # Same clustering; sums may differ in the last bits with the summation order.
-    flat = lambda cs: [v for c in cs for v in c]
+
+    def flat(cs):
+        return [v for c in cs for v in c]
+
     assert flat(a.centers) == pytest.approx(flat(b.centers), abs=1e-9) and a.inertia == pytest.approx(b.inertia, rel=1e-9)
-    key = lambda r: (r.incident_id or "", r.latitude, r.longitude, r.kmeans_cluster)
+
+    def key(r):
+        return (r.incident_id or "", r.latitude, r.longitude, r.kmeans_cluster)
+
     assert sorted(map(key, a.labelled.collect())) == sorted(map(key, b.labelled.collect()))
 
 
