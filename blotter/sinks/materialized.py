@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,11 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build: Calla
     version = hashlib.sha256("\n".join(input_fingerprint(spark, p) for p in inputs).encode()).hexdigest()[:16]
     folder = os.path.join(warehouse_dir(spark), "derived", name, digest, version)
     data = os.path.join(folder, "data")
-    if not _exists(spark, os.path.join(folder, READY)):
+    try:
+        ready = _exists(spark, os.path.join(folder, READY))
+    except Exception:
+        ready = False
+    if not ready:
         df = build()
         writer_df = df
         if partition_by and date_col:
@@ -68,7 +73,13 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build: Calla
         writer = writer_df.write.mode("overwrite")
         if partition_by and date_col:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(data)
-        _mark_ready(spark, folder)
+        try:
+            writer.parquet(data)
+            _mark_ready(spark, folder)
+        except Exception as exc:
+            # A store that cannot be written is a cache miss, not an error: serve the
+            # table from its plan (the caller's result is the same, only slower).
+            warnings.warn(f"could not store {name} under {folder}: {exc!s:.200}; computing it instead")
+            return df
     out = spark.read.parquet(data)
     return out.drop(partition_by) if partition_by and date_col else out
