@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.tokens import PUNCTUATION, distinct_per_text, shingles, slices, words
+from blotter.llm.tokens import PUNCTUATION, distinct_per_text, set_tokens, shingles, slices, words
 from blotter.session import cut_lineage
 
 WIDTH = 5
@@ -38,7 +38,8 @@ def item_shingles(benchmark: DataFrame, width: int, containment: float) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, offsets = words(batch.column("text"), PUNCTUATION)
-            tokens, item = distinct_per_text(*shingles(hashes, offsets, width))
+            runs, item = shingles(hashes, offsets, width)
+            tokens, item = distinct_per_text(set_tokens(runs), item)
             n = np.bincount(item, minlength=batch.num_rows)
             rank = np.arange(len(item)) - np.repeat(np.cumsum(n) - n, n)  # tokens ascend within an item
             sketch = np.array([sketch_length(int(x), containment) if x else 0 for x in n])
@@ -82,8 +83,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = WID
             hashes, offsets = words(batch.column("text"), PUNCTUATION)
             for w in widths:
                 runs, doc = shingles(hashes, offsets, w, whole_if_short=False)
-                hit = held(every, (runs >> np.uint64(16)).astype(np.int64))
-                tokens, doc = distinct_per_text(runs[hit], doc[hit])
+                tokens = set_tokens(runs)
+                hit = held(every, tokens.astype(np.int64))
+                tokens, doc = distinct_per_text(tokens[hit], doc[hit])
                 candidate = np.zeros(batch.num_rows, bool)
                 candidate[doc[held(sketch, tokens)]] = True
                 keep = candidate[doc]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from blotter.llm.decontaminate import find_benchmark_items
 from blotter.llm.licenses import scan_licenses
+from blotter.llm.lines import repeated_lines
 from blotter.llm.mixing import mix_sources
+from blotter.llm.near_duplicates import near_duplicate_groups
 from blotter.llm.neighbours import nearest
 from blotter.llm.secrets import KINDS, STRONG, find_secrets
 from blotter.llm.toxicity import score_toxicity, train_toxicity
@@ -61,3 +63,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line of any document, exactly or nearly."""
+    return repeated_lines(read_table(spark, data_dir, "documents"))

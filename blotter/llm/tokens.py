@@ -13,6 +13,7 @@ import pyarrow as pa
 
 WINDOW = 1 << 19  # bytes hashed at a time; longer only for a single longer word
 BATCH_BYTES = 4 << 20  # text bytes that a task works on at a time; a longer text is a batch of its own
+BATCH_TEXTS = 1 << 12
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -40,12 +41,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``most`` bytes of ``column``, or one row."""
+    """The same rows in batches of at most ``most`` bytes of ``column`` (or one row) and ``BATCH_TEXTS`` rows."""
     for batch in batches:
         offsets = text_buffer(batch.column(column))[1]
         at = 0
         while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
+            end = min(at + BATCH_TEXTS, max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1))
             yield batch.slice(at, end - at)
             at = end
 
@@ -140,18 +141,22 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, n: int, whole_if_short: bo
     return mix(out), text_of
 
 
-SET_BITS = np.uint64(48)
+SET_BITS = 52
 
 
-def distinct_per_text(hashes: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different hashes of each text, cut to 48 bits and ascending within the text.
+def set_tokens(hashes: np.ndarray) -> np.ndarray:
+    """Hashes cut to the width that ``distinct_per_text`` takes."""
+    return hashes >> np.uint64(64 - SET_BITS)
 
-    Text number and hash share one 64-bit key, so a single plain sort does it; at
-    most 65,536 texts at a time.
+
+def distinct_per_text(tokens: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different tokens of each text, ascending within the text, and the text of each.
+
+    Text number and token share one 64-bit key, so a single plain sort does it.
     """
-    key = (text_of.astype(np.uint64) << SET_BITS) | (hashes >> np.uint64(16))
+    key = (text_of.astype(np.uint64) << np.uint64(SET_BITS)) | tokens
     key.sort()
     keep = np.ones(len(key), bool)
     keep[1:] = key[1:] != key[:-1]
     key = key[keep]
-    return (key & ((np.uint64(1) << SET_BITS) - np.uint64(1))).astype(np.int64), (key >> SET_BITS).astype(np.int64)
+    return (key & np.uint64((1 << SET_BITS) - 1)).astype(np.int64), (key >> np.uint64(SET_BITS)).astype(np.int64)

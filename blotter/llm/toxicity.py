@@ -51,7 +51,7 @@ def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     long = ends - starts > STEM_BYTES
     stems = hash_words(raw, starts[long], starts[long] + STEM_BYTES) ^ np.uint64(1 << 63)
     hashes, text_of = np.concatenate([hash_words(raw, starts, ends), stems]), np.concatenate([text_of, text_of[long]])
-    return distinct_per_text(hashes >> np.uint64(64 - TERM_BITS) << np.uint64(16), text_of)
+    return distinct_per_text(hashes >> np.uint64(64 - TERM_BITS), text_of)
 
 
 def fit(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, names: np.ndarray, seed: int = 1) -> FactorizationMachine:
