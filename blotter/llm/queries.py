@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.llm.decontaminate import find_benchmark_items
 from blotter.llm.licenses import scan_licenses
 from blotter.llm.lines import repeated_lines
+from blotter.llm.markov import score_texts
 from blotter.llm.mixing import mix_sources
 from blotter.llm.near_duplicates import near_duplicate_groups
 from blotter.llm.neighbours import nearest
@@ -73,3 +74,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that repeat an earlier line of any document, exactly or nearly."""
     return repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document's text by a model of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held = held_out(F.col("doc_id"), 5)
+    return score_texts(docs, docs.where(~held)).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-WINDOW = 1 << 19  # bytes hashed at a time; longer only for a single longer word
+WINDOW = 1 << 15  # bytes hashed at a time; longer only for a single longer word
 BATCH_BYTES = 4 << 20  # text bytes that a task works on at a time; a longer text is a batch of its own
 BATCH_TEXTS = 1 << 12
 
@@ -19,9 +19,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUE = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-BYTE_HASH = _BYTE_VALUE[_LOWER]  # A-Z count as a-z
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+BYTE_HASH = _BYTE_VALUE[LOWER]  # A-Z count as a-z
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
