@@ -2,22 +2,21 @@
 
 An exact set-similarity join: a line is the set of its word shingles, ordered by
 rarity; lines meet under their rarest shingles, size, position and parity filters
-thin out the pairs, and the whole sets verify the rest.
+thin out the pairs, and the whole sets verify the rest.  All of it is DataFrame
+functions.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import similar_sets as S
-from blotter.llm.text_sets import described, rarity, whole_sets
 from blotter.session import cut_lineage
 
 WIDTH = 5
 PERCENT = 80
-PARITIES = 1
 
 
 def document_lines(docs: DataFrame, least_words: int) -> DataFrame:
@@ -26,11 +25,54 @@ def document_lines(docs: DataFrame, least_words: int) -> DataFrame:
     return lines.where(F.col("text").rlike(r"^\s*(\S+\s+){%d}\S" % (least_words - 1))).select(F.struct("doc_id", "line_no").alias("id"), "text")
 
 
+def _joined_runs(a: Column, b: Column, shift: int) -> Column:
+    """Hashes of longer runs: each run of ``a`` with the run of ``b`` that follows ``shift`` words later."""
+    later = F.slice(b, shift + 1, F.greatest(F.size(b) - shift, F.lit(0)))
+    return F.zip_with(F.slice(a, 1, F.greatest(F.size(b) - shift, F.lit(0))), later, lambda x, y: F.xxhash64(x, y))
+
+
+def line_shingles(lines: DataFrame, width: int) -> DataFrame:
+    """``id`` and ``runs``, the hashes of all runs of ``width`` words; a shorter line is one run."""
+    plain = F.replace(F.replace(F.lower("text"), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    plain = F.when(F.contains(plain, F.lit("  ")), F.regexp_replace(plain, " +", " ")).otherwise(plain)
+    rows = lines.select("id", F.split(F.trim(plain), " ").alias("words")).select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("one"))
+    # Runs double in length; those that make up ``width`` are joined.
+    rows, have = rows.select("id", "one", F.col("one").alias("runs")), 1
+    for digit in bin(width)[3:]:
+        rows = rows.select("id", "one", _joined_runs(F.col("runs"), F.col("runs"), have).alias("runs"))
+        have *= 2
+        if digit == "1":
+            rows = rows.select("id", "one", _joined_runs(F.col("runs"), F.col("one"), have).alias("runs"))
+            have += 1
+    return rows.select("id", F.when(F.size("one") < width, F.array(F.xxhash64("one"))).otherwise(F.col("runs")).alias("runs"))
+
+
+def rarity(lines: DataFrame, width: int) -> np.ndarray:
+    """Rarity level of each hash bucket, from all lines; at most a row for each bucket reaches the driver."""
+    runs = line_shingles(lines, width).select(F.explode("runs").alias("run"))
+    return S.rarity_levels(runs.groupBy(F.shiftrightunsigned("run", 48).alias("bucket")).count().toPandas())
+
+
+def line_sets(lines: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
+    """``id`` and ``tokens`` of every line: its distinct shingles, rarest first."""
+    table = F.split(F.lit(",".join(map(str, levels << S.HASH_BITS))), ",").cast("array<bigint>")
+    ordered = F.transform("runs", lambda r: F.get(table, F.shiftrightunsigned(r, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(r, 64 - S.HASH_BITS)))
+    return line_shingles(lines, width).select("id", F.array_distinct("runs").alias("runs")).select("id", F.sort_array(ordered).alias("tokens"))
+
+
+def described(sets: DataFrame, percent: int) -> DataFrame:
+    """Size, signature ``s0``, parities and prefix of every set."""
+    n = F.size("tokens")
+    parity = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, CAST(t & 63 AS INT)))")
+    return sets.select("id", n.alias("n"), F.xxhash64("tokens").alias("s0"), parity.alias("b0"), F.slice("tokens", 1, S.prefix_length(n, percent)).alias("prefix"))
+
+
 def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int, percent: int, levels: np.ndarray, least_words: int) -> DataFrame:
     """Similar pairs as ``id``, the set that comes later, ``other`` and ``similarity``; pairs hold signatures."""
     sets = cut_lineage(firsts.join(pairs.select(F.explode(F.array("id", "other")).alias("s0")).distinct(), "s0"))
     owners = S.rows_with(docs, sets.select("first.doc_id"), "doc_id")
-    tokens = whole_sets(document_lines(owners, least_words), width, levels).withColumnRenamed("id", "first").join(sets, "first")
+    lines = document_lines(owners, least_words).join(sets.select(F.col("first").alias("id")), "id", "left_semi")
+    tokens = line_sets(lines, width, levels).withColumnRenamed("id", "first").join(sets, "first")
     found = S.similar(pairs, cut_lineage(tokens.select(F.col("s0").alias("id"), "tokens")), percent)
     first = {k: sets.select(F.col("s0").alias(k), F.col("first").alias(f"{k}_first")) for k in ("id", "other")}
     later = F.col("id_first") > F.col("other_first")
@@ -50,10 +92,10 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     docs = docs.select("doc_id", "text")
     texts = document_lines(docs, least_words)
     levels = rarity(texts, width)
-    sets = described(texts, width, percent, levels, PARITIES)
-    lines = cut_lineage(sets.select("id", "s0"))
+    sets = line_sets(texts, width, levels)
+    lines = cut_lineage(sets.select("id", F.xxhash64("tokens").alias("s0")))
     firsts = cut_lineage(lines.groupBy("s0").agg(F.min("id").alias("first")))
-    prefixes = sets.groupBy(F.col("s0").alias("id"), "n").agg(F.any_value("b0").alias("b0"), F.any_value("prefix").alias("prefix"))
+    prefixes = described(sets, percent).groupBy(F.col("s0").alias("id"), "n").agg(F.any_value("b0").alias("b0"), F.any_value("prefix").alias("prefix"))
     lists = cut_lineage(S.token_lists(prefixes))
 
     # Most near copies are settled by a few comparisons each; only sets without an
