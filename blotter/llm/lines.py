@@ -49,7 +49,8 @@ def line_shingles(lines: DataFrame, width: int) -> DataFrame:
 
 def rarity(lines: DataFrame, width: int) -> np.ndarray:
     """Rarity level of each hash bucket, from all lines; at most a row for each bucket reaches the driver."""
-    runs = line_shingles(lines, width).select(F.explode("runs").alias("run"))
+    # The outer form: for the other Spark adds a filter that computes all runs once more.
+    runs = line_shingles(lines, width).select(F.explode_outer("runs").alias("run"))
     return S.rarity_levels(runs.groupBy(F.shiftrightunsigned("run", 48).alias("bucket")).count().toPandas())
 
 
