@@ -96,7 +96,7 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     sets = line_sets(texts, width, levels)
     lines = cut_lineage(sets.select("id", F.xxhash64("tokens").alias("s0")))
     firsts = cut_lineage(lines.groupBy("s0").agg(F.min("id").alias("first")))
-    prefixes = described(sets, percent).groupBy(F.col("s0").alias("id"), "n").agg(F.any_value("b0").alias("b0"), F.any_value("prefix").alias("prefix"))
+    prefixes = cut_lineage(described(sets, percent).groupBy(F.col("s0").alias("id"), "n").agg(F.any_value("b0").alias("b0"), F.any_value("prefix").alias("prefix")))
     lists = cut_lineage(S.token_lists(prefixes))
 
     # Most near copies are settled by a few comparisons each; only sets without an

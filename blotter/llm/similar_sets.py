@@ -50,11 +50,11 @@ def _parities(columns: list[str]) -> list[str]:
 
 def token_lists(sets: DataFrame) -> DataFrame:
     """A row for each set and prefix token that another set lists too: token, id, n, at and the parities."""
-    bits = _parities(sets.columns)
-    rows = sets.select(F.posexplode("prefix").alias("at", "token"), "id", "n", *bits)
+    rows = sets.select(F.posexplode("prefix").alias("at", "token"), "id")
     by_token = Window.partitionBy("token").orderBy("id")
-    shared = F.lag("n").over(by_token).isNotNull() | F.lead("n").over(by_token).isNotNull()
-    return rows.withColumn("shared", shared).where("shared").drop("shared")
+    shared = F.lag("at").over(by_token).isNotNull() | F.lead("at").over(by_token).isNotNull()
+    # Most tokens are in one set alone; only the others get the set's description.
+    return rows.withColumn("shared", shared).where("shared").drop("shared").join(sets.select("id", "n", *_parities(sets.columns)), "id")
 
 
 def may_match(a: str, b: str, bits: list[str], percent: int) -> Column:
@@ -70,7 +70,7 @@ def may_match(a: str, b: str, bits: list[str], percent: int) -> Column:
     return size & position & (flipped * (100 + percent) <= both * (100 - percent))
 
 
-def neighbour_pairs(lists: DataFrame, percent: int, per_set: int = 4) -> DataFrame:
+def neighbour_pairs(lists: DataFrame, percent: int, per_set: int = 2) -> DataFrame:
     """Likely pairs, linear in the lists: every set with its list's first and with its predecessor.
 
     Returns ``id`` and the earlier ``other``, at most ``per_set`` of them for each set.

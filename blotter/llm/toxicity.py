@@ -21,9 +21,9 @@ from blotter.session import cut_lineage
 FIT_ROWS = 20_000  # labelled rows that the model is fitted on, chosen by a hash of their id
 TERM_BITS = 24
 STEM_BYTES = 5
-TERMS = 8_192  # terms that tell the labels apart best
+TERMS = 2_048  # terms that tell the labels apart best
 FACTORS = 4
-EPOCHS = 400
+EPOCHS = 250
 
 
 @dataclass
