@@ -9,6 +9,8 @@ literals joined to the aggregated counts.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -190,7 +192,8 @@ class IncidentFilter:
     time_periods: list[str] = field(default_factory=list)
     days_of_week: list[str] = field(default_factory=list)
 
-    def predicate(self, df: DataFrame) -> Column:
+    def conditions(self, df: DataFrame) -> list[Column]:
+        """One condition for each criterion that is set and whose column ``df`` has."""
         preds = []
         if self.date_from and self.date_to and "date" in df.columns:
             preds.append(F.col("date").between(F.lit(self.date_from).cast("date"), F.lit(self.date_to).cast("date")))
@@ -198,13 +201,15 @@ class IncidentFilter:
                             ("time_period", self.time_periods), ("day_of_week", self.days_of_week)):
             if values and col in df.columns:
                 preds.append(F.col(col).isin(values))
-        out = F.lit(True)
-        for p in preds:
-            out = out & p
-        return F.coalesce(out, F.lit(False))
+        return preds
+
+    def predicate(self, df: DataFrame) -> Column:
+        """Whether a row meets all conditions; false where a value is missing."""
+        return F.coalesce(reduce(and_, self.conditions(df), F.lit(True)), F.lit(False))
 
     def apply(self, df: DataFrame) -> DataFrame:
-        return df.filter(self.predicate(df))
+        """The rows that meet all conditions; plain conditions reach the table scan."""
+        return df.filter(reduce(and_, self.conditions(df), F.lit(True)))
 
 
 def record_counts(features: DataFrame, flt: IncidentFilter) -> DataFrame:

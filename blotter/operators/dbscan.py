@@ -236,7 +236,7 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("u") != F.col("v")).dropDuplicates()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (smallest vertex id) per vertex ``v``; ``edges`` has long columns src, dst.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -245,7 +245,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     folder and the loop stops when the edge set no longer changes.
     """
     e = cut_lineage(_symmetric(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))))
-    for _ in range(max_rounds):
+    while True:
         # Large star: connect every larger neighbour of u to the smallest vertex around u.
         m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = e.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -298,7 +298,7 @@ class DbscanResult:
         comp = connected_components(core_cells.select("v"), _core_edges(core, params))
         firsts = core_cells.join(comp, "v").groupBy("label").agg(F.min("first_key").alias("k"))
         # One row per cluster: the numbering window runs over clusters, not points.
-        numbered = firsts.withColumn("cluster_id", (F.dense_rank().over(Window.orderBy("k")) - 1).cast("int"))
+        numbered = firsts.withColumn("cluster_id", (F.row_number().over(Window.orderBy("k")) - 1).cast("int"))
         cell_cluster = cut_lineage(comp.join(numbered.select("label", "cluster_id"), "label")
                                    .select(F.col("v").alias("b_cell"), "cluster_id"))
         loc_core = core.select("latitude", "longitude", F.col("cell").alias("b_cell")).join(cell_cluster, "b_cell")

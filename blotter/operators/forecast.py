@@ -206,6 +206,9 @@ def random_forest(split: DataFrame, horizon: int = 14, num_trees: int = 60, max_
     train = _lag_features_panel(split).filter(F.col("split") == "train")
     complete = train.dropna(subset=FEATURES)
     n_complete = complete.groupBy("area").agg(F.count(F.lit(1)).alias("_rows"))
+    if complete.isEmpty():  # every series is too short to learn from
+        means = train.groupBy("area").agg(F.avg("incident_count").alias("_mean"))
+        return _test_rows(split, "area").join(means, "area", "left").select("area", "period", "actual", F.round("_mean", 2).alias("forecast"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
                                seed=seed, featureSubsetStrategy="all")

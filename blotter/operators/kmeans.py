@@ -51,7 +51,7 @@ def best_kmeans(points: DataFrame, k: int = 5, starts: int = 10, seed: int = 42,
 
     def fit(i: int):
         model = KMeans(k=k, seed=seed + i, featuresCol="_features", predictionCol="kmeans_cluster",
-                       weightCol="_w").fit(vec)
+                       weightCol="_w", maxIter=300).fit(vec)
         return model.summary.trainingCost, i, model
 
     # Starts are independent jobs; a few run at once (like spark.ml tuning's

@@ -28,7 +28,7 @@ def chi_square(df: DataFrame, col1: str, col2: str) -> DataFrame:
     empty cells' terms follow from the margins.
     """
     cells = (df.filter(F.col(col1).isNotNull() & F.col(col2).isNotNull())
-             .groupBy(col1, col2).agg(F.count(F.lit(1)).alias("_o")))
+             .groupBy(col1, col2).agg(F.count(F.lit(1)).cast("double").alias("_o")))
     cells = cells.withColumns({
         "_r": F.sum("_o").over(Window.partitionBy(col1)),
         "_c": F.sum("_o").over(Window.partitionBy(col2)),

@@ -17,7 +17,7 @@ from blotter.sources.tables import INCIDENT_REPORTS, table_path
 EPS_KM = 0.5
 MIN_SAMPLES = 15
 # Row order that numbers clusters (position of the first core row).
-ROW_ORDER = ["datetime", "incident_id", "loaded_at", "feed_id"]
+ROW_ORDER = ["datetime", "incident_id", "loaded_at", "feed_id", "latitude", "longitude"]
 LABEL_COLUMNS = ["incident_id", "loaded_at", "datetime", "latitude", "longitude", "cluster_id"]
 
 

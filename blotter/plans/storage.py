@@ -21,7 +21,9 @@ from blotter.plans.hotspots import labelled
 from blotter.session import run_folder, warehouse_dir
 from blotter.sinks import store as S
 from blotter.schema import REPORT_COLUMNS
-from blotter.sources.tables import read_reports
+from blotter.sinks.materialized import input_fingerprint
+from blotter.sinks.versions import current_version
+from blotter.sources.tables import INCIDENT_REPORTS, read_reports, table_path
 
 _RAW = ", ".join(REPORT_COLUMNS)
 
@@ -64,7 +66,11 @@ GROUP BY 1 ORDER BY hour"""
 
 
 def _stored_sql(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    root = _refresh_table(spark, data_dir)
+    """Answer from the incident table that belongs to the present reports; it is stored once for all questions."""
+    reports = input_fingerprint(spark, table_path(data_dir, INCIDENT_REPORTS))
+    root = os.path.join(warehouse_dir(spark), "stored", reports)
+    if current_version(spark, os.path.join(root, S.INCIDENTS)) is None:
+        S.write_incidents(cleaned(spark, data_dir).rows, root)
     S.register_views(spark, root)
     return spark.sql(sql)
 
@@ -195,7 +201,7 @@ def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     series is too short for a hold-out are left out of the split.
     """
     long = PF.all_forecasts(spark, data_dir)
-    S.append_forecasts(long.drop("model"), warehouse_dir(spark), S.run_stamp()).count()
+    S.append_forecasts(long, warehouse_dir(spark), S.run_stamp()).count()
     return FC.metrics(long, ["area", "model"])
 
 

@@ -11,15 +11,13 @@ from __future__ import annotations
 
 import hashlib
 import os
-import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.session import warehouse_dir
-
-READY = "_READY"
+from blotter.sinks.versions import current_version, new_version
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
@@ -35,51 +33,24 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _mark_ready(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, READY))
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
-
-
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
                  partition_by: str | None = None, date_col: str | None = None) -> DataFrame:
     """Read table ``name`` derived from ``inputs``, writing it first if this input version has none.
 
-    The version folder is marked ready only after a complete write, so a
-    failed or concurrent build is never read half-written.
+    Sessions that build the same table at once each write a folder of their own.
     """
     digest = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:12]
-    version = hashlib.sha256("\n".join(input_fingerprint(spark, p) for p in inputs).encode()).hexdigest()[:16]
-    folder = os.path.join(warehouse_dir(spark), "derived", name, digest, version)
-    data = os.path.join(folder, "data")
-    try:
-        ready = _exists(spark, os.path.join(folder, READY))
-    except Exception:
-        ready = False
-    if not ready:
-        df = build()
-        writer_df = df
+    state = hashlib.sha256("\n".join(input_fingerprint(spark, p) for p in inputs).encode()).hexdigest()[:16]
+    folder = os.path.join(warehouse_dir(spark), "derived", name, digest, state)
+    data = current_version(spark, folder)
+    if data is None:
+        rows, data = build(), new_version(folder)
         if partition_by and date_col:
-            writer_df = df.withColumn(partition_by, F.date_format(date_col, "yyyy-MM"))
             # Rebalance by day: a busy month spreads over many writer tasks, AQE splits
             # a day holding a large share of rows and merges small ones.
-            writer_df = writer_df.hint("rebalance", date_col)
-        writer = writer_df.write.mode("overwrite")
-        if partition_by and date_col:
-            writer = writer.partitionBy(partition_by)
-        try:
-            writer.parquet(data)
-            _mark_ready(spark, folder)
-        except Exception as exc:
-            # A store that cannot be written is a cache miss, not an error: serve the
-            # table from its plan (the caller's result is the same, only slower).
-            warnings.warn(f"could not store {name} under {folder}: {exc!s:.200}; computing it instead")
-            return df
+            rows = rows.withColumn(partition_by, F.date_format(date_col, "yyyy-MM")).hint("rebalance", date_col)
+            rows.write.partitionBy(partition_by).parquet(data)
+        else:
+            rows.write.parquet(data)
     out = spark.read.parquet(data)
     return out.drop(partition_by) if partition_by and date_col else out

@@ -15,12 +15,11 @@ CAVEATS = [
     "Counts are aggregates; nothing here predicts or profiles individuals.",
     "Hotspots are density clusters of report locations, not causes.",
 ]
-MAX_ROWS = 200
 
 
 def render_markdown(report: DataFrame) -> str:
     """Markdown text of the report rows (section, rank, item, metric, value)."""
-    rows = report.orderBy("section", "rank", "metric").limit(MAX_ROWS).collect()
+    rows = report.orderBy("section", "rank", "metric").collect()  # a few rows for each section
     out = ["# Incident report", ""]
     for section, title in SECTION_TITLES.items():
         part = [r for r in rows if r.section == section]

@@ -12,11 +12,13 @@ import os
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import latest_versions
 from blotter.schema import STORED_COLUMNS
+from blotter.sinks.versions import current_version, new_version
 
 INCIDENTS = "incidents"
 DATA_QUALITY = "data_quality"
@@ -29,7 +31,7 @@ INCIDENTS_SCHEMA = ("incident_id string, date string, time string, crime_categor
                     "latitude double, longitude double, location_type string, year_month string")
 DATA_QUALITY_SCHEMA = "metric string, value double, logged_at timestamp, run_id string"
 FORECASTS_SCHEMA = ("date date, area string, crime_category string, actual double, forecast double, "
-                    "lower_bound double, upper_bound double, created_at timestamp, run_id string")
+                    "lower_bound double, upper_bound double, model string, created_at timestamp, run_id string")
 
 
 def _path(root: str, name: str) -> str:
@@ -53,22 +55,25 @@ def stored_rows(cleaned: DataFrame) -> DataFrame:
 
 def write_incidents(cleaned: DataFrame, root: str) -> str:
     """Replace the stored incident table with the cleaned rows (partitioned by year-month)."""
-    path = _path(root, INCIDENTS)
+    path = new_version(_path(root, INCIDENTS))
     rows = stored_rows(cleaned).withColumn(PARTITION, F.substring("date", 1, 7))
     # Rebalance by day: a busy month spreads over many writer tasks, and AQE splits a
     # day that holds a large share of rows and merges small ones (no sampling pass).
-    rows.hint("rebalance", "date").write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    rows.hint("rebalance", "date").write.partitionBy(PARTITION).parquet(path)
     return path
 
 
 def read_incidents(spark: SparkSession, root: str) -> DataFrame:
     """The stored incident table with exactly its eight columns."""
-    return spark.read.schema(INCIDENTS_SCHEMA).parquet(_path(root, INCIDENTS)).select(*STORED_COLUMNS)
+    path = current_version(spark, _path(root, INCIDENTS))
+    if path is None:
+        raise FileNotFoundError(f"no incident table is stored under {root}")
+    return spark.read.schema(INCIDENTS_SCHEMA).parquet(path).select(*STORED_COLUMNS)
 
 
 def run_stamp() -> datetime:
-    """One timestamp for all rows a run appends."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """One timestamp for all rows a run appends; it keeps its zone, so the host's does not matter."""
+    return datetime.now(timezone.utc)
 
 
 def append_quality(metrics: DataFrame, root: str, stamp: datetime) -> DataFrame:
@@ -103,7 +108,7 @@ def append_forecasts(records: DataFrame, root: str, stamp: datetime) -> DataFram
         F.coalesce(col("crime_category", "string"), F.lit("All Categories")).alias("crime_category"),
         col("actual", "double").alias("actual"),
         F.coalesce(col("forecast", "double"), F.lit(0.0)).alias("forecast"),
-        col("lower_bound", "double").alias("lower_bound"), col("upper_bound", "double").alias("upper_bound"),
+        col("lower_bound", "double").alias("lower_bound"), col("upper_bound", "double").alias("upper_bound"), col("model", "string").alias("model"),
         F.lit(stamp).cast("timestamp").alias("created_at"), F.lit(run_id).alias("run_id"),
     )
     path = _path(root, FORECASTS)
@@ -112,9 +117,9 @@ def append_forecasts(records: DataFrame, root: str, stamp: datetime) -> DataFram
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Overwrite table ``name`` under ``root`` with ``df`` and return the stored rows."""
-    path = _path(root, name)
-    df.write.mode("overwrite").parquet(path)
+    """Store ``df`` as the new version of table ``name`` under ``root`` and return the stored rows."""
+    path = new_version(_path(root, name))
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -124,7 +129,9 @@ def initialize_tables(spark: SparkSession, root: str) -> list[str]:
     for name, schema, parts in ((INCIDENTS, INCIDENTS_SCHEMA, [PARTITION]), (DATA_QUALITY, DATA_QUALITY_SCHEMA, []),
                                 (FORECASTS, FORECASTS_SCHEMA, [])):
         path = _path(root, name)
-        if not _exists(spark, path):
+        missing = current_version(spark, path) is None if name == INCIDENTS else not _exists(spark, path)
+        if missing:
+            path = new_version(path) if name == INCIDENTS else path
             spark.createDataFrame([], schema).write.partitionBy(*parts).parquet(path)
             made.append(name)
     return made
@@ -133,11 +140,11 @@ def initialize_tables(spark: SparkSession, root: str) -> list[str]:
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Register the stored tables that exist as temporary views ``incidents``, ``data_quality``, ``forecasts``."""
     names = []
-    if _exists(spark, _path(root, INCIDENTS)):
+    if current_version(spark, _path(root, INCIDENTS)):
         read_incidents(spark, root).createOrReplaceTempView(INCIDENTS)
         names.append(INCIDENTS)
     for name, schema, cols in ((DATA_QUALITY, DATA_QUALITY_SCHEMA, ["metric", "value", "logged_at"]),
-                               (FORECASTS, FORECASTS_SCHEMA, FORECAST_COLUMNS)):
+                               (FORECASTS, FORECASTS_SCHEMA, [*FORECAST_COLUMNS, "model"])):
         if _exists(spark, _path(root, name)):
             spark.read.schema(schema).parquet(_path(root, name)).select(*cols).createOrReplaceTempView(name)
             names.append(name)
@@ -147,9 +154,10 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
 def run_select(spark: SparkSession, root: str, statement: str) -> DataFrame:
     """Run an analyst's SELECT over the stored tables; anything but a query is refused."""
     text = statement.strip().rstrip(";").strip()
-    head = text.split(None, 1)[0].upper() if text else ""
-    if head not in ("SELECT", "WITH") or ";" in text:
-        raise ValueError("only a single SELECT (or WITH ... SELECT) statement is allowed")
+    try:  # Spark's grammar for queries has no statement that writes or changes anything
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
+    except ParseException as error:
+        raise ValueError("only a single SELECT (or WITH ... SELECT) statement is allowed") from error
     register_views(spark, root)
     return spark.sql(text)
 
@@ -169,6 +177,7 @@ def export_csv(df: DataFrame, folder: str) -> int:
     ])
     (as_text.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
      .option("header", True).option("encoding", "UTF-8").option("escape", '"').option("quote", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(folder))
     return int(obs.get.get("rows", 0))
 
@@ -181,7 +190,7 @@ def upsert_versions(reports: DataFrame, root: str) -> DataFrame:
     Re-running with the same input leaves both tables unchanged.
     """
     spark = reports.sparkSession
-    hist_path, cur_path = _path(root, DELIVERED_ROWS), _path(root, CURRENT_VERSIONS)
+    hist_path = _path(root, DELIVERED_ROWS)
     incoming = reports.dropDuplicates()
     if _exists(spark, hist_path):
         known = spark.read.parquet(hist_path)
@@ -190,5 +199,4 @@ def upsert_versions(reports: DataFrame, root: str) -> DataFrame:
     else:
         incoming.write.mode("overwrite").parquet(hist_path)
     history = spark.read.parquet(hist_path)
-    latest_versions(history).write.mode("overwrite").parquet(cur_path)
-    return spark.read.parquet(cur_path)
+    return replace_table(latest_versions(history), root, CURRENT_VERSIONS)

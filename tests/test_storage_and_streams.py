@@ -22,12 +22,12 @@ def test_incident_table_replaced_and_eight_columns(spark, sf0001):
     rows = cleaned(spark, sf0001).rows
     S.write_incidents(rows, root)
     first = sorted(map(tuple, S.read_incidents(spark, root).collect()))
-    S.write_incidents(rows, root)
+    path = S.write_incidents(rows, root)
     again = S.read_incidents(spark, root)
     assert again.columns == ["incident_id", "date", "time", "crime_category", "area", "latitude", "longitude",
                              "location_type"]
     assert sorted(map(tuple, again.collect())) == first and len(first) == rows.count()
-    months = [d for d in os.listdir(os.path.join(root, S.INCIDENTS)) if d.startswith("year_month=")]
+    months = [d for d in os.listdir(path) if d.startswith("year_month=")]
     assert len(months) > 12
 
 
