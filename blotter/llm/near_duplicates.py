@@ -49,11 +49,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
     sets = cut_lineage(rows.where("n > 0").groupBy("s0", "s1", "n").agg(F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in kept)))
     lists = cut_lineage(S.token_lists(sets))
 
-    likely = cut_lineage(S.neighbour_pairs(lists, percent))
+    likely = cut_lineage(S.close_spreads(S.neighbour_pairs(lists, percent), rows, percent))
     first = _groups(cut_lineage(S.similar(likely, _whole_sets(texts, likely, width, levels), percent)))
     first = cut_lineage(first)
     grouped = cut_lineage(lists.join(first, "id", "left").withColumn("label", F.coalesce("label", "id")))
-    open_pairs = cut_lineage(S.list_pairs(grouped, grouped, percent, F.col("x.label") < F.col("y.label")))
+    open_pairs = cut_lineage(S.close_spreads(S.list_pairs(grouped, grouped, percent, F.col("x.label") < F.col("y.label")), rows, percent))
     links = S.similar(open_pairs, _whole_sets(texts, open_pairs, width, levels), percent)
 
     # Links between groups join whole groups.

@@ -91,6 +91,19 @@ def list_pairs(probes: DataFrame, lists: DataFrame, percent: int, only: Column)
     return joined.select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).distinct()
 
 
+def close_spreads(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose tokens spread over hash buckets alike enough; loses no similar pair.
+
+    A token that only one of two sets holds changes one bucket's count by one.  This
+    tells large sets apart, for which the parities are too few.  ``sets`` has ``id``,
+    ``n`` and ``spread``.
+    """
+    for k in ("id", "other"):
+        pairs = pairs.join(sets.select(F.col("id").alias(k), F.struct("n", "spread").alias(f"{k}_set")), k)
+    apart = F.aggregate(F.zip_with("id_set.spread", "other_set.spread", lambda a, b: F.abs(a - b)), F.lit(0), lambda total, d: total + d)
+    return pairs.where(apart * (100 + percent) <= (F.col("id_set.n") + F.col("other_set.n")) * (100 - percent)).select("id", "other")
+
+
 def similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar by their whole sets; ``tokens`` has ``id`` and the array ``tokens``."""
     joined = pairs.join(tokens.select("id", F.col("tokens").alias("own")), "id").join(

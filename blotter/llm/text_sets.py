@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from blotter.llm import similar_sets as S
 from blotter.llm.tokens import distinct_per_text, mix, shingles, slices, words
 
+SPREAD = 128  # hash buckets whose token counts describe a set
+
 
 def rarity(texts: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +37,7 @@ def _sets(batch: pa.RecordBatch, width: int, levels: np.ndarray) -> tuple[np.nda
 
 
 def described(texts: DataFrame, width: int, percent: int, levels: np.ndarray, parities: int) -> DataFrame:
-    """The set of each row of ``texts`` (id, text): size, two signatures, parities and prefix."""
+    """The set of each row of ``texts`` (id, text): size, two signatures, parities, spread over hash buckets, prefix."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens, offsets = _sets(batch, width, levels)
@@ -47,16 +49,18 @@ def described(texts: DataFrame, width: int, percent: int, levels: np.ndarray, pa
                 signs.append((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))
             odd = (np.bincount(text * (64 * parities) + tokens % (64 * parities), minlength=len(n) * 64 * parities) & 1).astype(np.uint8)
             bits = np.packbits(odd.reshape(-1, 64 * parities), axis=1).view(np.int64)
+            spread = np.bincount(text * SPREAD + (tokens >> 8) % SPREAD, minlength=len(n) * SPREAD).astype(np.int32)
             length = np.where(n > 0, n + (-n * percent // 100) + 1, 0)  # n - ceil(n * percent / 100) + 1
             inside = np.arange(len(tokens)) - offsets[text] < length[text]
             cuts = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n), *map(pa.array, signs), *(pa.array(np.ascontiguousarray(b)) for b in bits.T),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * SPREAD), pa.array(spread)),
                  pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[inside]))],
-                ["id", "n", "s0", "s1", *(f"b{i}" for i in range(parities)), "prefix"])
+                ["id", "n", "s0", "s1", *(f"b{i}" for i in range(parities)), "spread", "prefix"])
 
     longs = ", ".join(f"{c} bigint" for c in ("n", "s0", "s1", *(f"b{i}" for i in range(parities))))
-    return texts.select("id", "text").mapInArrow(describe, f"id {texts.schema['id'].dataType.simpleString()}, {longs}, prefix array<bigint>")
+    return texts.select("id", "text").mapInArrow(describe, f"id {texts.schema['id'].dataType.simpleString()}, {longs}, spread array<int>, prefix array<bigint>")
 
 
 def whole_sets(texts: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
