@@ -9,7 +9,7 @@ functions.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import similar_sets as S
@@ -25,26 +25,13 @@ def document_lines(docs: DataFrame, least_words: int) -> DataFrame:
     return lines.where(F.col("text").rlike(r"^\s*(\S+\s+){%d}\S" % (least_words - 1))).select(F.struct("doc_id", "line_no").alias("id"), "text")
 
 
-def _joined_runs(a: Column, b: Column, shift: int) -> Column:
-    """Hashes of longer runs: each run of ``a`` with the run of ``b`` that follows ``shift`` words later."""
-    later = F.slice(b, shift + 1, F.greatest(F.size(b) - shift, F.lit(0)))
-    return F.zip_with(F.slice(a, 1, F.greatest(F.size(b) - shift, F.lit(0))), later, lambda x, y: F.xxhash64(x, y))
-
-
 def line_shingles(lines: DataFrame, width: int) -> DataFrame:
     """``id`` and ``runs``, the hashes of all runs of ``width`` words; a shorter line is one run."""
     plain = F.replace(F.replace(F.lower("text"), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     plain = F.when(F.contains(plain, F.lit("  ")), F.regexp_replace(plain, " +", " ")).otherwise(plain)
-    rows = lines.select("id", F.split(F.trim(plain), " ").alias("words")).select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("one"))
-    # Runs double in length; those that make up ``width`` are joined.
-    rows, have = rows.select("id", "one", F.col("one").alias("runs")), 1
-    for digit in bin(width)[3:]:
-        rows = rows.select("id", "one", _joined_runs(F.col("runs"), F.col("runs"), have).alias("runs"))
-        have *= 2
-        if digit == "1":
-            rows = rows.select("id", "one", _joined_runs(F.col("runs"), F.col("one"), have).alias("runs"))
-            have += 1
-    return rows.select("id", F.when(F.size("one") < width, F.array(F.xxhash64("one"))).otherwise(F.col("runs")).alias("runs"))
+    # Past the end of a line there are only nulls, which a hash skips.
+    runs = F.transform("words", lambda word, i: F.xxhash64(word, *(F.get("words", i + k) for k in range(1, width))))
+    return lines.select("id", F.split(F.trim(plain), " ").alias("words")).select("id", F.slice(runs, 1, F.greatest(F.size("words") - width + 1, F.lit(1))).alias("runs"))
 
 
 def rarity(lines: DataFrame, width: int) -> np.ndarray:
@@ -93,11 +80,10 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     docs = docs.select("doc_id", "text")
     texts = document_lines(docs, least_words)
     levels = rarity(texts, width)
-    sets = line_sets(texts, width, levels)
-    lines = cut_lineage(sets.select("id", F.xxhash64("tokens").alias("s0")))
+    lines = cut_lineage(described(line_sets(texts, width, levels), percent))
     firsts = cut_lineage(lines.groupBy("s0").agg(F.min("id").alias("first")))
-    prefixes = cut_lineage(described(sets, percent).groupBy(F.col("s0").alias("id"), "n").agg(F.any_value("b0").alias("b0"), F.any_value("prefix").alias("prefix")))
-    lists = cut_lineage(S.token_lists(prefixes))
+    sets = S.rows_with(lines, firsts.select(F.col("first").alias("id")), "id")
+    lists = cut_lineage(S.token_lists(sets.select(F.col("s0").alias("id"), "n", "b0", "prefix")))
 
     # Most near copies are settled by a few comparisons each; only sets without an
     # earlier match yet are then compared with all others that the filters leave.
@@ -108,7 +94,7 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     rest = cut_lineage(S.list_pairs(probes, placed, percent, F.col("y.first") < F.col("x.first")))
     more = _verified(rest, firsts, docs, width, percent, levels, least_words).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found"))
     near = settled.union(more).join(firsts.withColumnRenamed("s0", "id"), "id").select(F.col("first").alias("id"), "found.*")
-    copies = lines.join(firsts, "s0").where("id != first").select("id", F.col("first").alias("match"), F.lit(1.0).alias("similarity"))
+    copies = lines.select("id", "s0").join(firsts, "s0").where("id != first").select("id", F.col("first").alias("match"), F.lit(1.0).alias("similarity"))
     return copies.union(near).select(
         "id.doc_id", "id.line_no", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line_no").alias("match_line_no"), "similarity")
 
