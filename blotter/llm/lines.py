@@ -17,6 +17,8 @@ from blotter.session import cut_lineage
 
 WIDTH = 5
 PERCENT = 80
+PARITIES = 2  # a power of two
+EARLIER = 8  # tokens by which list rows tell that their sets have met before
 
 
 def document_lines(docs: DataFrame, least_words: int) -> DataFrame:
@@ -51,8 +53,10 @@ def line_sets(lines: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
 def described(sets: DataFrame, percent: int) -> DataFrame:
     """Size, signature ``s0``, parities and prefix of every set."""
     n = F.size("tokens")
-    parity = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, CAST(t & 63 AS INT)))")
-    return sets.select("id", n.alias("n"), F.xxhash64("tokens").alias("s0"), parity.alias("b0"), F.slice("tokens", 1, S.prefix_length(n, percent)).alias("prefix"))
+    # The last six bits of a token choose a bit, those before them its word.
+    parities = [F.expr(f"aggregate(tokens, 0L, (bits, t) -> bits ^ IF((t & {64 * (PARITIES - 1)}) = {64 * i}, shiftleft(1L, CAST(t & 63 AS INT)), 0L))").alias(f"b{i}")
+                for i in range(PARITIES)]
+    return sets.select("id", n.alias("n"), F.xxhash64("tokens").alias("s0"), *parities, F.slice("tokens", 1, S.prefix_length(n, percent)).alias("prefix"))
 
 
 def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int, percent: int, levels: np.ndarray, least_words: int) -> DataFrame:
@@ -83,7 +87,7 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     lines = cut_lineage(described(line_sets(texts, width, levels), percent))
     firsts = cut_lineage(lines.groupBy("s0").agg(F.min("id").alias("first")))
     sets = S.rows_with(lines, firsts.select(F.col("first").alias("id")), "id")
-    lists = cut_lineage(S.token_lists(sets.select(F.col("s0").alias("id"), "n", "b0", "prefix")))
+    lists = cut_lineage(S.token_lists(sets.select(F.col("s0").alias("id"), "n", *(f"b{i}" for i in range(PARITIES)), "prefix"), EARLIER))
 
     # Most near copies are settled by a few comparisons each; only sets without an
     # earlier match yet are then compared with all others that the filters leave.

@@ -7,7 +7,8 @@ and ``b0``, ``b1``, ... (parities of the tokens' hash bits).  Filters on size,
 position and parity decide most pairs without the sets themselves:
 
 * size: the smaller set must be large enough to hold the demanded overlap;
-* position: tokens before and after a shared one bound the overlap;
+* position: no more tokens can be shared than follow the first shared one, and each
+  similar pair meets under its first shared one;
 * parity: every token that only one of two sets holds flips one bit, so two sets
   differ in at least as many tokens as their parities differ in bits.
 
@@ -16,6 +17,9 @@ position and parity decide most pairs without the sets themselves:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -48,45 +52,56 @@ def _parities(columns: list[str]) -> list[str]:
     return [c for c in columns if c[0] == "b" and c[1:].isdigit()]
 
 
-def token_lists(sets: DataFrame) -> DataFrame:
-    """A row for each set and prefix token that another set lists too: token, id, n, at and the parities."""
+def token_lists(sets: DataFrame, earlier: int = 0) -> DataFrame:
+    """A row for each set and prefix token that another set lists too: token, id, n, at and the parities.
+
+    With ``earlier``, also the set's last tokens before this one, at most so many: two
+    rows that have one in common need no comparison, for their sets meet under that one.
+    """
     rows = sets.select(F.posexplode("prefix").alias("at", "token"), "id")
     by_token = Window.partitionBy("token").orderBy("id")
     shared = F.lag("at").over(by_token).isNotNull() | F.lead("at").over(by_token).isNotNull()
     # Most tokens are in one set alone; only the others get the set's description.
-    return rows.withColumn("shared", shared).where("shared").drop("shared").join(sets.select("id", "n", *_parities(sets.columns)), "id")
+    rows = rows.withColumn("shared", shared).where("shared").drop("shared")
+    if not earlier:
+        return rows.join(sets.select("id", "n", *_parities(sets.columns)), "id")
+    before = F.slice("prefix", F.greatest(F.col("at") - earlier + 1, F.lit(1)), F.least("at", F.lit(earlier)))
+    return rows.join(sets, "id").withColumn("earlier", before).drop("prefix")
+
+
+def _flipped(a: str, b: str, bits: list[str]) -> Column:
+    return reduce(add, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in bits))
 
 
 def may_match(a: str, b: str, bits: list[str], percent: int) -> Column:
-    """Whether the list rows ``a`` and ``b`` pass all filters; true for every similar pair."""
+    """Whether the list rows ``a`` and ``b`` pass all filters; true for every similar pair under its first shared token."""
     x, y = (lambda c: F.col(f"{a}.{c}")), (lambda c: F.col(f"{b}.{c}"))
     both = x("n") + y("n")
     size = F.least(x("n"), y("n")) * 100 >= F.greatest(x("n"), y("n")) * percent
-    overlap = F.least(x("at"), y("at")) + F.least(x("n") - x("at"), y("n") - y("at"))
-    position = overlap * (100 + percent) >= both * percent
-    flipped = F.lit(0)
-    for c in bits:
-        flipped = flipped + F.bit_count(x(c).bitwiseXOR(y(c)))
-    return size & position & (flipped * (100 + percent) <= both * (100 - percent))
+    position = F.least(x("n") - x("at"), y("n") - y("at")) * (100 + percent) >= both * percent
+    return size & position & (_flipped(a, b, bits) * (100 + percent) <= both * (100 - percent))
 
 
 def neighbour_pairs(lists: DataFrame, percent: int, per_set: int = 2) -> DataFrame:
     """Likely pairs, linear in the lists: every set with its list's first and with its predecessor.
 
-    Returns ``id`` and the earlier ``other``, at most ``per_set`` of them for each set.
+    Returns ``id`` and the earlier ``other``, for each set the ``per_set`` closest by parity.
     """
     bits = _parities(lists.columns)
     row = F.struct("id", "n", "at", *bits)
     by_token = Window.partitionBy("token").orderBy("id")
     near = lists.select(row.alias("x"), F.array(F.first(row).over(by_token), F.lag(row).over(by_token)).alias("ys")).select("x", F.explode("ys").alias("y"))
     near = near.where("y.id < x.id").where(may_match("x", "y", bits, percent))
-    return near.groupBy(F.col("x.id").alias("id")).agg(F.slice(F.array_sort(F.collect_set("y.id")), 1, per_set).alias("others")).select(
-        "id", F.explode("others").alias("other"))
+    close = F.struct(_flipped("x", "y", bits).alias("apart"), F.col("y.id").alias("id"))
+    return near.groupBy(F.col("x.id").alias("id")).agg(F.slice(F.array_sort(F.collect_set(close)), 1, per_set).alias("others")).select(
+        "id", F.explode("others.id").alias("other"))
 
 
 def list_pairs(probes: DataFrame, lists: DataFrame, percent: int, only: Column) -> DataFrame:
     """All pairs of a list row in ``probes`` (x) and one in ``lists`` (y) that pass the filters and ``only``."""
     bits = _parities(lists.columns)
+    if "earlier" in lists.columns:
+        only = only & ~F.arrays_overlap("x.earlier", "y.earlier")
     joined = probes.alias("x").join(lists.alias("y"), (F.col("x.token") == F.col("y.token")) & only & may_match("x", "y", bits, percent))
     return joined.select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).distinct()
 
