@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -212,6 +212,24 @@ class IncidentFilter:
         return df.filter(reduce(and_, self.conditions(df), F.lit(True)))
 
 
+def recent_change(df: DataFrame, days: int = 28, year: int = 364) -> DataFrame:
+    """Counts per area and category in the last ``days`` days, those before them, and those ``year`` days earlier.
+
+    ``year`` is a whole number of weeks, so both windows hold the same weekdays.
+    A change is null where the earlier count is 0.
+    """
+    aged = df.select("area", "crime_category", F.date_diff(df.agg(F.max("date")).scalar(), F.col("date")).alias("_age"))
+    windows = {"current_count": 0, "previous_count": days, "year_ago_count": year}
+    inside = {name: F.col("_age").between(start, start + days - 1) for name, start in windows.items()}
+    counts = aged.filter(reduce(or_, inside.values())).groupBy("area", "crime_category").agg(
+        *[F.count_if(rows).alias(name) for name, rows in inside.items()])
+
+    def change(earlier: str) -> Column:
+        return F.round(F.try_divide(100.0 * (F.col("current_count") - F.col(earlier)), F.col(earlier)), 2)
+
+    return counts.select("*", change("previous_count").alias("change_pct"), change("year_ago_count").alias("yoy_pct"))
+
+
 def record_counts(features: DataFrame, flt: IncidentFilter) -> DataFrame:
     """Selected and total rows in one pass, with the selected share."""
     agg = features.agg(F.count_if(flt.predicate(features)).alias("selected_rows"), F.count(F.lit(1)).alias("total_rows"))

@@ -91,8 +91,8 @@ def anova_area_means(features: DataFrame, group_col: str = "area", date_col: str
                       F.round(F.sqrt(F.greatest(var, F.lit(0.0))), 2).alias("std_daily"))
 
 
-def anova_area(features: DataFrame, group_col: str = "area", date_col: str = "date") -> DataFrame:
-    """One-way ANOVA of zero-filled daily counts between groups, from per-group sums."""
+def _anova(features: DataFrame, group_col: str, date_col: str) -> DataFrame:
+    """Status, groups, days, unrounded F and p-value; no F without two groups and over ten days."""
     per_group, days = _area_day_stats(features, group_col, date_col)
     n = days.scalar().cast("double")
     s = per_group.agg(
@@ -113,8 +113,12 @@ def anova_area(features: DataFrame, group_col: str = "area", date_col: str = "da
         F.col("k").cast("long").alias("areas"), F.col("d").cast("long").alias("days"),
         F.when(ok, f).alias("_f"), df_b.alias("_d1"), df_w.alias("_d2"),
     )
-    out = out.withColumn("p_value", F.when(F.col("status") == "success", f_pvalue(F.col("_f"), F.col("_d1"), F.col("_d2"))))
-    return out.select(
+    return out.withColumn("p_value", F.when(F.col("status") == "success", f_pvalue(F.col("_f"), F.col("_d1"), F.col("_d2"))))
+
+
+def anova_area(features: DataFrame, group_col: str = "area", date_col: str = "date") -> DataFrame:
+    """One-way ANOVA of zero-filled daily counts between groups, from per-group sums."""
+    return _anova(features, group_col, date_col).select(
         "status",
         F.when(F.col("status") == "success", F.col("areas")).alias("areas"),
         F.when(F.col("status") == "success", F.col("days")).alias("days"),
@@ -124,6 +128,38 @@ def anova_area(features: DataFrame, group_col: str = "area", date_col: str = "da
     )
 
 
+def _association(features: DataFrame, col1: str, col2: str) -> DataFrame:
+    """Chi-square test as a report row."""
+    yes = (f"Statistically significant association detected (p = %.4e < 0.05). "
+           f"The distribution of '{col1}' depends significantly on '{col2}'.")
+    no = (f"No statistically significant association detected (p = %.4e >= 0.05). "
+          f"'{col1}' and '{col2}' appear statistically independent.")
+    text = F.when(F.col("is_significant"), F.format_string(yes, "p_value")).otherwise(F.format_string(no, "p_value"))
+    return chi_square(features, col1, col2).select(
+        F.lit(f"category_{col2}").alias("test"), F.col("chi2_stat").alias("statistic"), "p_value", "is_significant",
+        text.alias("interpretation"))
+
+
+def _area_variation(features: DataFrame) -> DataFrame:
+    """Analysis of variance between areas as a report row."""
+    yes = ("Statistically significant variation across areas (F = %.2f, p = %.4e < 0.05). "
+           "Average daily incident counts differ significantly between geographic areas.")
+    no = "No statistically significant variation across areas (F = %.2f, p = %.4f >= 0.05)."
+    text = (F.when(F.col("status") == "error", "Insufficient areas with data for ANOVA.")
+            .when(F.col("p_value") < 0.05, F.format_string(yes, "_f", "p_value"))
+            .otherwise(F.format_string(no, "_f", "p_value")))
+    return _anova(features, "area", "date").select(
+        F.lit("area_daily").alias("test"), F.round("_f", 3).alias("statistic"), "p_value",
+        (F.col("p_value") < 0.05).alias("is_significant"), text.alias("interpretation"))
+
+
+def hypothesis_report(features: DataFrame) -> DataFrame:
+    """Category against time of day and district, and daily volume between areas, each with a plain sentence."""
+    return (_association(features, "crime_category", "time_period")
+            .unionByName(_association(features, "crime_category", "district"))
+            .unionByName(_area_variation(features)))
+
+
 def daily_stats(features: DataFrame, date_col: str = "date") -> DataFrame:
     """Descriptive statistics of incidents per observed day (no zero days).
 

@@ -192,6 +192,22 @@ SELECT incident_id, datetime, crime_category, area, district, time_period, day_o
 FROM features WHERE {_FILTER_WHERE}"""
 
 
+def recent_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest 28 days against the 28 before and the same weeks a year earlier, per area and category."""
+    return A.recent_change(featured(spark, data_dir))
+
+
+RECENT_CHANGE_SQL = FEATURES_SQL + """
+, e AS (SELECT max(date) AS e FROM features),
+c AS (SELECT area, crime_category, count_if(date > e - 28)::BIGINT AS current_count,
+    count_if(date > e - 56 AND date <= e - 28)::BIGINT AS previous_count,
+    count_if(date > e - 392 AND date <= e - 364)::BIGINT AS year_ago_count
+  FROM features, e GROUP BY area, crime_category)
+SELECT *, round(100.0 * (current_count - previous_count) / nullif(previous_count, 0), 2)::DOUBLE AS change_pct,
+  round(100.0 * (current_count - year_ago_count) / nullif(year_ago_count, 0), 2)::DOUBLE AS yoy_pct
+FROM c WHERE current_count + previous_count + year_ago_count > 0"""
+
+
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.record_counts(featured(spark, data_dir), DASHBOARD_FILTER)
 

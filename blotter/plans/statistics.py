@@ -33,6 +33,11 @@ SELECT area, round(s / d, 2)::DOUBLE AS mean_daily, round(sqrt(greatest((q - s *
 FROM g, dd, k WHERE d > 10 AND k >= 2"""
 
 
+def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's three hypothesis tests, each with a sentence that says what it found."""
+    return ST.hypothesis_report(featured(spark, data_dir))
+
+
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of incidents per observed day."""
     return ST.daily_stats(featured(spark, data_dir), "date")

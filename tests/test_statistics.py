@@ -1,3 +1,5 @@
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +103,22 @@ def test_socio_corr_small_and_constant(spark):
                                   "rate_per_1k double, unemployment_rate double, median_income double")
     got = ST.socio_corr(const).first()
     assert got.corr_unemployment is None and got.corr_income == pytest.approx(1.0)
+
+
+def test_hypothesis_report_says_what_the_tests_found(spark):
+    # Made-up incidents: the category decides the period but not the district; one area is busier.
+    rows = [(c, "Night" if c == "Theft" else "Day", d, a, date(2024, 1, 1 + day))
+            for day in range(12) for c in ("Theft", "Fraud") for d in ("1", "2") for a, n in (("A", 1), ("B", 3 + day % 2)) for _ in range(n)]
+    df = spark.createDataFrame(rows, "crime_category string, time_period string, district string, area string, date date")
+    got = {r.test: r for r in ST.hypothesis_report(df).collect()}
+    assert len(got) == 3
+    period, district, areas = (got[k] for k in ("category_time_period", "category_district", "area_daily"))
+    assert period.is_significant and period.interpretation == (
+        f"Statistically significant association detected (p = {period.p_value:.4e} < 0.05). "
+        "The distribution of 'crime_category' depends significantly on 'time_period'.")
+    assert district.p_value == 1 and district.interpretation == (
+        "No statistically significant association detected (p = 1.0000e+00 >= 0.05). "
+        "'crime_category' and 'district' appear statistically independent.")
+    assert areas.is_significant and areas.interpretation.startswith(f"Statistically significant variation across areas (F = {areas.statistic:.2f}, p = ")
+    alone = {r.test: r for r in ST.hypothesis_report(df.filter("area = 'A'")).collect()}["area_daily"]
+    assert tuple(alone) == ("area_daily", None, None, None, "Insufficient areas with data for ANOVA.")
