@@ -17,7 +17,7 @@ from blotter.session import cut_lineage
 
 WIDTH = 5
 PERCENT = 80
-PARITIES = 2  # a power of two
+PARITIES = 4  # a power of two
 EARLIER = 8  # tokens by which list rows tell that their sets have met before
 
 
@@ -61,7 +61,8 @@ def described(sets: DataFrame, percent: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int, percent: int, levels: np.ndarray, least_words: int) -> DataFrame:
     """Similar pairs as ``id``, the set that comes later, ``other`` and ``similarity``; pairs hold signatures."""
-    sets = cut_lineage(firsts.join(pairs.select(F.explode(F.array("id", "other")).alias("s0")).distinct(), "s0"))
+    ends = pairs.select(F.col("id").alias("s0")).distinct().union(pairs.select("other").distinct()).distinct()
+    sets = cut_lineage(firsts.join(ends, "s0"))
     owners = S.rows_with(docs, sets.select("first.doc_id"), "doc_id")
     lines = document_lines(owners, least_words).join(sets.select(F.col("first").alias("id")), "id", "left_semi")
     tokens = line_sets(lines, width, levels).withColumnRenamed("id", "first").join(sets, "first")
