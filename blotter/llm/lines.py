@@ -9,7 +9,7 @@ functions.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import similar_sets as S
@@ -27,19 +27,30 @@ def document_lines(docs: DataFrame, least_words: int) -> DataFrame:
     return lines.where(F.col("text").rlike(r"^\s*(\S+\s+){%d}\S" % (least_words - 1))).select(F.struct("doc_id", "line_no").alias("id"), "text")
 
 
-def line_shingles(lines: DataFrame, width: int) -> DataFrame:
-    """``id`` and ``runs``, the hashes of all runs of ``width`` words; a shorter line is one run."""
+def line_words(lines: DataFrame) -> DataFrame:
+    """``id`` and ``words`` in lower case."""
     plain = F.replace(F.replace(F.lower("text"), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     plain = F.when(F.contains(plain, F.lit("  ")), F.regexp_replace(plain, " +", " ")).otherwise(plain)
-    # Past the end of a line there are only nulls, which a hash skips.
-    runs = F.transform("words", lambda word, i: F.xxhash64(word, *(F.get("words", i + k) for k in range(1, width))))
-    return lines.select("id", F.split(F.trim(plain), " ").alias("words")).select("id", F.slice(runs, 1, F.greatest(F.size("words") - width + 1, F.lit(1))).alias("runs"))
+    return lines.select("id", F.split(F.trim(plain), " ").alias("words"))
+
+
+def _run_hash(word: Column | str, i: Column, width: int) -> Column:
+    """Hash of the ``width`` words from position ``i``, where ``word`` is; past the end there are only nulls, which a hash skips."""
+    return F.xxhash64(word, *(F.get("words", i + k) for k in range(1, width)))
+
+
+def line_shingles(lines: DataFrame, width: int) -> DataFrame:
+    """``id`` and ``runs``, the hashes of all runs of ``width`` words; a shorter line is one run."""
+    runs = F.transform("words", lambda word, i: _run_hash(word, i, width))
+    return line_words(lines).select("id", F.slice(runs, 1, F.greatest(F.size("words") - width + 1, F.lit(1))).alias("runs"))
 
 
 def rarity(lines: DataFrame, width: int) -> np.ndarray:
     """Rarity level of each hash bucket, from all lines; at most a row for each bucket reaches the driver."""
-    # The outer form: for the other Spark adds a filter that computes all runs once more.
-    runs = line_shingles(lines, width).select(F.explode_outer("runs").alias("run"))
+    # One row for each word: generated code hashes the runs, which it can't do inside an array.
+    # The outer form: for the other Spark adds a filter that splits all lines once more.
+    at = line_words(lines).select("words", F.posexplode_outer("words").alias("i", "word"))
+    runs = at.where((F.col("i") == 0) | (F.col("i") <= F.size("words") - width)).select(_run_hash("word", F.col("i"), width).alias("run"))
     return S.rarity_levels(runs.groupBy(F.shiftrightunsigned("run", 48).alias("bucket")).count().toPandas())
 
 
