@@ -106,16 +106,25 @@ def list_pairs(probes: DataFrame, lists: DataFrame, percent: int, only: Column)
     return joined.select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).distinct()
 
 
+def _folded(spread: Column, size: Column) -> Column:
+    """The counts of ``spread`` over only ``size`` buckets; both numbers are powers of two."""
+    def total(_: Column, i: Column) -> Column:
+        return F.aggregate(F.sequence(i + 1, F.size(spread), size), F.lit(0), lambda n, at: n + F.element_at(spread, at))
+
+    return F.when(F.size(spread) == size, spread).otherwise(F.transform(F.slice(spread, 1, size), total))
+
+
 def close_spreads(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose tokens spread over hash buckets alike enough; loses no similar pair.
 
     A token that only one of two sets holds changes one bucket's count by one.  This
     tells large sets apart, for which the parities are too few.  ``sets`` has ``id``,
-    ``n`` and ``spread``.
+    ``n`` and ``spread``; larger sets have more buckets, which are folded to compare them.
     """
     for k in ("id", "other"):
         pairs = pairs.join(sets.select(F.col("id").alias(k), F.struct("n", "spread").alias(f"{k}_set")), k)
-    apart = F.aggregate(F.zip_with("id_set.spread", "other_set.spread", lambda a, b: F.abs(a - b)), F.lit(0), lambda total, d: total + d)
+    size = F.least(F.size("id_set.spread"), F.size("other_set.spread"))
+    apart = F.aggregate(F.zip_with(_folded(F.col("id_set.spread"), size), _folded(F.col("other_set.spread"), size), lambda a, b: F.abs(a - b)), F.lit(0), lambda total, d: total + d)
     return pairs.where(apart * (100 + percent) <= (F.col("id_set.n") + F.col("other_set.n")) * (100 - percent)).select("id", "other")
 
 

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from blotter.llm import similar_sets as S
 from blotter.llm.tokens import distinct_per_text, mix, shingles, slices, words
 
-SPREAD = 128  # hash buckets whose token counts describe a set
+SPREAD = 128  # least number of hash buckets whose token counts describe a set
+TOKENS_A_BUCKET = 8  # at most, so that large sets are told apart as well as small ones
+
+
+def spread_sizes(n: np.ndarray) -> np.ndarray:
+    """Number of hash buckets, a power of two, for sets of ``n`` tokens."""
+    return 2 ** np.ceil(np.log2(np.maximum(n / TOKENS_A_BUCKET, SPREAD))).astype(np.int64)
 
 
 def rarity(texts: DataFrame, width: int) -> np.ndarray:
@@ -49,13 +55,15 @@ def described(texts: DataFrame, width: int, percent: int, levels: np.ndarray, pa
                 signs.append((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))
             odd = (np.bincount(text * (64 * parities) + tokens % (64 * parities), minlength=len(n) * 64 * parities) & 1).astype(np.uint8)
             bits = np.packbits(odd.reshape(-1, 64 * parities), axis=1).view(np.int64)
-            spread = np.bincount(text * SPREAD + (tokens >> 8) % SPREAD, minlength=len(n) * SPREAD).astype(np.int32)
+            buckets = spread_sizes(n)
+            starts = np.concatenate([[0], np.cumsum(buckets)])
+            spread = np.bincount(starts[text] + (tokens >> 8) % buckets[text], minlength=starts[-1]).astype(np.int32)
             length = np.where(n > 0, n + (-n * percent // 100) + 1, 0)  # n - ceil(n * percent / 100) + 1
             inside = np.arange(len(tokens)) - offsets[text] < length[text]
             cuts = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n), *map(pa.array, signs), *(pa.array(np.ascontiguousarray(b)) for b in bits.T),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * SPREAD), pa.array(spread)),
+                 pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(spread)),
                  pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[inside]))],
                 ["id", "n", "s0", "s1", *(f"b{i}" for i in range(parities)), "spread", "prefix"])
 

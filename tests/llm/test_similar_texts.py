@@ -117,3 +117,12 @@ def test_states_tell_languages_apart_and_nothing_to_learn_from_is_no_error(spark
     assert got[1].score + got[2].score > got[3].score + got[4].score + 1 and got[5].n_tokens == 1
     assert score_texts(docs, train.limit(0)).where("n_known = 0").count() == 5
     assert score_texts(docs.limit(0), train).count() == 0
+
+
+def test_long_near_copies_with_different_bucket_counts_are_linked(spark):
+    # Made-up words; the sets have 1,020 and 1,040 shingles, on both sides of a change in the number of buckets.
+    words = [f"w{i}" for i in range(1044)]
+    other = [f"v{i}" for i in range(1044)]
+    docs = spark.createDataFrame([(1, " ".join(words[:1024])), (2, " ".join(words)), (3, " ".join(other))], "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    assert got == {1: (1020, 1), 2: (1040, 1), 3: (1040, 3)}
