@@ -1,19 +1,21 @@
 """Continuous cleaning and counting of arriving incident reports (Structured Streaming).
 
-Reports arrive as Parquet files in a landing folder, in load order.  Exact
-re-deliveries are dropped with streaming deduplication keyed by a SHA-256
-digest of the whole row plus ``loaded_at``; copies share ``loaded_at``, so a
-watermark on it bounds the dedup state without losing rows.  Every other
-cleaning step is row-local and reuses the batch expressions.
-
-Both sinks are idempotent per micro-batch (each batch overwrites only its own
-folder), so a restart from the checkpoint replays an unfinished batch without
-loss or double rows.
+Reports arrive as Parquet files in a landing folder, in any order.  Exact
+re-deliveries are found by a SHA-256 digest of the whole row: every batch stores
+the digests of its new rows beside the checkpoint, by load month, and copies share
+their month, so a batch is compared with the months that it holds and however
+late a copy or a new report comes, none is missed.  Every other cleaning step is
+row-local and reuses the batch expressions.
+
+All writes are idempotent per micro-batch (each batch overwrites only its own
+folders and reads only those of earlier batches), so a restart from the checkpoint
+replays an unfinished batch without loss or double rows.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.operators.cleaning import CLEAN_COLUMNS, annotate, canonical_rows, null_missing_tokens
 from blotter.schema import REPORT_COLUMNS
 
-DEDUP_DELAY = "7 days"
+DIGEST_SCHEMA = "digest string, batch_id bigint, load_month string"
 REPORT_SCHEMA = ", ".join(
     f"{c} {'bigint' if c == 'feed_id' else 'timestamp_ntz' if c == 'loaded_at' else 'string'}" for c in REPORT_COLUMNS)
 
@@ -34,36 +36,46 @@ def read_report_stream(spark: SparkSession, landing: str, files_per_batch: int |
     return reader.parquet(landing)
 
 
-def deduplicated(reports: DataFrame) -> DataFrame:
-    """Drop exact re-deliveries across micro-batches with bounded state."""
-    tokens = null_missing_tokens(reports)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in REPORT_COLUMNS])), 256)
-    keyed = tokens.withColumn("_row", digest).withColumn("_event", F.col("loaded_at").cast("timestamp"))
-    return (keyed.withWatermark("_event", DEDUP_DELAY).dropDuplicates(["_row", "_event"])
-            .drop("_row", "_event"))
-
-
 def _batch_folder(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
+def new_reports(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """The batch's distinct rows that no earlier batch had, persisted; their digests are stored for later batches."""
+    folder = os.path.join(checkpoint, "digests")
+    tokens = null_missing_tokens(batch)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in REPORT_COLUMNS])), 256)
+    month = F.coalesce(F.date_format("loaded_at", "yyyy-MM"), F.lit("none"))
+    fresh = tokens.withColumns({"digest": digest, "load_month": month}).dropDuplicates(["load_month", "digest"])
+    if batch_id:
+        seen = batch.sparkSession.read.schema(DIGEST_SCHEMA).parquet(folder).where(F.col("batch_id") < batch_id)
+        fresh = fresh.join(seen, ["load_month", "digest"], "left_anti")
+    fresh = fresh.persist()
+    fresh.select("digest", "load_month").write.mode("overwrite").partitionBy("load_month").parquet(_batch_folder(folder, batch_id))
+    return fresh
+
+
 def start_clean_ingest(spark: SparkSession, landing: str, output: str, counts: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Clean arriving reports into ``output``; per-batch dropped-row counts go to ``counts``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ann = annotate(batch).persist()
+        fresh = new_reports(batch, batch_id, checkpoint)
+        ann = annotate(fresh.drop("digest", "load_month"))
         canonical_rows(ann).write.mode("overwrite").parquet(_batch_folder(output, batch_id))
         ann.agg(
-            F.count(F.lit(1)).alias("rows_after_dedup"),
+            (F.lit(batch.count()) - F.count(F.lit(1))).alias("duplicates_removed"),
             F.count_if(~F.col("_date_ok")).alias("invalid_dates_removed"),
             F.count_if(F.col("_date_ok") & ~F.col("_coord_ok")).alias("invalid_coords_removed"),
             F.count_if(F.col("_date_ok") & F.col("_coord_ok")).alias("rows_kept"),
-        ).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(counts, batch_id))
-        ann.unpersist()
+        ).write.mode("overwrite").parquet(_batch_folder(counts, batch_id))
+        fresh.unpersist()
 
-    writer = deduplicated(read_report_stream(spark, landing, files_per_batch)).writeStream.foreachBatch(write_batch)
-    writer = writer.option("checkpointLocation", checkpoint)
+    return _start(read_report_stream(spark, landing, files_per_batch), write_batch, checkpoint, available_now)
+
+
+def _start(reports: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = reports.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -75,32 +87,35 @@ def read_clean_table(spark: SparkSession, output: str) -> DataFrame:
 def read_drop_counts(spark: SparkSession, counts: str) -> DataFrame:
     """Running totals of rows dropped per reason over all processed batches."""
     return spark.read.parquet(counts).agg(*[F.sum(c).alias(c) for c in (
-        "rows_after_dedup", "invalid_dates_removed", "invalid_coords_removed", "rows_kept")])
+        "duplicates_removed", "invalid_dates_removed", "invalid_coords_removed", "rows_kept")])
 
 
 def start_daily_category_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                                 files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Maintain incident counts per (occurrence date, category) as reports arrive.
 
-    No watermark on the occurrence date: a report loaded months late still
-    updates its day.  The state is one counter per (day, category), bounded by
-    the calendar, not by the data volume.  Each batch writes the full updated
-    table as a new version folder; readers take the latest version.
+    A report loaded months late still updates its day.  Each batch adds its counts
+    to the last version of the table and writes the next one; the table has a row for
+    each day and category, whatever the data volume.  Readers take the latest version.
     """
-    rows = canonical_rows(annotate(deduplicated(read_report_stream(spark, landing, files_per_batch))))
-    counts = rows.groupBy("date", "crime_category").agg(F.count(F.lit(1)).alias("incident_count"))
-
     def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output, f"version={batch_id}"))
+        fresh = new_reports(batch, batch_id, checkpoint)
+        rows = canonical_rows(annotate(fresh.drop("digest", "load_month")))
+        counts = rows.groupBy("date", "crime_category").agg(F.count(F.lit(1)).alias("incident_count"))
+        if batch_id:
+            counts = counts.unionByName(read_latest_counts(spark, output, batch_id))
+        counts.groupBy("date", "crime_category").agg(F.sum("incident_count").alias("incident_count")).write.mode("overwrite").parquet(
+            os.path.join(output, f"version={batch_id}"))
+        fresh.unpersist()
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write_version)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(read_report_stream(spark, landing, files_per_batch), write_version, checkpoint, available_now)
 
 
-def read_latest_counts(spark: SparkSession, output: str) -> DataFrame:
+def read_latest_counts(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The counts after the last batch, or after the last one ``before`` a given batch."""
     versions = spark.read.parquet(output)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
     latest = versions.agg(F.max("version")).scalar()
     return versions.filter(F.col("version") == latest).select(
         "date", "crime_category", F.col("incident_count").cast("long"))

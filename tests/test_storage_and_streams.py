@@ -101,7 +101,8 @@ def test_version_upsert_is_idempotent(spark, sf0001):
 
 def _made_up_reports(spark):
     # Made-up report rows for the test: an exact re-delivery split across arrivals,
-    # a report loaded months late, a bad date and bad coordinates.
+    # a report loaded months late, a bad date, bad coordinates, and weeks out of load
+    # order one more re-delivery and one new report.
     base = dict(incident_id="T-1", date="2024-01-05", time="10:00", crime_category="theft", area=" oak park",
                 district="1", latitude="41.2", longitude="-87.9", location_type=None, description=None,
                 victim_name=None, reporter_phone=None, feed_id=1, loaded_at=datetime(2024, 1, 6, 8, 0))
@@ -109,7 +110,8 @@ def _made_up_reports(spark):
         [base, dict(base, incident_id="T-2", time="7:15 PM", loaded_at=datetime(2024, 1, 6, 9, 0))],
         [dict(base), dict(base, incident_id="T-3", date="2023-02-30", loaded_at=datetime(2024, 2, 1))],
         [dict(base, incident_id="T-4", date="2023-06-01", latitude="0", longitude="0", loaded_at=datetime(2024, 3, 1)),
-         dict(base, incident_id="T-5", date="2023-06-02", loaded_at=datetime(2024, 3, 2))],
+         dict(base, incident_id="T-5", date="2023-06-02", loaded_at=datetime(2024, 3, 2)),
+         dict(base), dict(base, incident_id="T-6", loaded_at=datetime(2024, 1, 7))],
     ]
     schema = ST.REPORT_SCHEMA
     return [spark.createDataFrame([tuple(r[c] for c in REPORT_COLUMNS) for r in batch], schema) for batch in rows]
@@ -130,9 +132,9 @@ def test_stream_clean_equals_batch_and_survives_restart(spark):
     everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
     want = clean_incidents(everything)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    assert got.count() == 3
-    totals = ST.read_drop_counts(spark, counts).first()
-    assert (totals.invalid_dates_removed, totals.invalid_coords_removed, totals.rows_kept) == (1, 1, 3)
+    assert got.count() == 4
+    assert ST.read_drop_counts(spark, counts).first().asDict() == {
+        "duplicates_removed": 2, "invalid_dates_removed": 1, "invalid_coords_removed": 1, "rows_kept": 4}
 
 
 def test_stream_daily_counts(spark):
@@ -143,4 +145,4 @@ def test_stream_daily_counts(spark):
         b.coalesce(1).write.parquet(os.path.join(landing, f"a{i}"))
     ST.start_daily_category_counts(spark, os.path.join(landing, "a*"), out, ckpt, files_per_batch=1).awaitTermination()
     got = sorted((r.date.isoformat(), r.crime_category, r.incident_count) for r in ST.read_latest_counts(spark, out).collect())
-    assert got == [("2023-06-02", "Theft", 1), ("2024-01-05", "Theft", 2)]
+    assert got == [("2023-06-02", "Theft", 1), ("2024-01-05", "Theft", 3)]
