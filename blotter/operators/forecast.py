@@ -111,29 +111,31 @@ def lag_matrix(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.column_stack(cols) if len(idx) else np.zeros((0, len(LAGS) + len(WINDOWS)))), idx
 
 
-def _ridge_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    area, y, train_periods, test = _series(pdf)
+def ridge_steps(y: np.ndarray, periods: pd.Series, days: pd.Series) -> list[float] | None:
+    """Forecasts of ``days``, which follow the daily counts ``y`` of ``periods``; None if too few of these have all features."""
     lags, idx = lag_matrix(y)
-    x = np.hstack([lags, _calendar(train_periods)[idx]]) if len(idx) else lags
-    test_cal = _calendar(test["period"])
-    preds = []
     if len(idx) < MIN_FIT_ROWS:
+        return None
+    coef, b0 = fit_ridge(np.hstack([lags, _calendar(periods)[idx]]), y[idx], 1.0)
+    hist = list(y)
+    for calendar in _calendar(days):
+        feats = np.array(lag_row(hist, len(hist)) + list(calendar))
+        hist.append(max(0.0, float(feats @ coef + b0)))
+    return hist[len(y):]
+
+
+def _ridge_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    area, y, train_periods, test = _series(pdf)
+    preds = ridge_steps(y, train_periods, test["period"])
+    if preds is None:
         preds = [float(y.mean()) if len(y) else 0.0] * len(test)
-    else:
-        coef, b0 = fit_ridge(x, y[idx], 1.0)
-        hist = list(y)
-        for j in range(len(test)):
-            feats = np.array(lag_row(hist, len(hist)) + list(test_cal[j]))
-            p = max(0.0, float(feats @ coef + b0))
-            hist.append(p)
-            preds.append(p)
     return pd.DataFrame({
         "area": area, "period": test["period"].to_numpy(), "actual": test["incident_count"].to_numpy(float),
         "forecast": np.round(np.array(preds, dtype=float), 2),
     })
 
 
-def spread_series(split: DataFrame, key: str = "area") -> DataFrame:
+def spread_series(panel: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition series by key over all task slots before a per-series model fit.
 
     The panel is small in bytes but each series costs CPU in Python; left to
@@ -143,16 +145,34 @@ def spread_series(split: DataFrame, key: str = "area") -> DataFrame:
     the planner would treat as already present) is kept as is, and the fit's
     own grouping reuses it without another shuffle.
     """
-    spark = split.sparkSession
+    spark = panel.sparkSession
     n = max(2, 4 * spark.sparkContext.defaultParallelism)
     if n == int(spark.conf.get("spark.sql.shuffle.partitions")):
         n += 1
-    return split.select(key, "period", "incident_count", "split").repartition(n, key)
+    return panel.repartition(n, *keys)
 
 
 def ridge(split: DataFrame) -> DataFrame:
     """Recursive ridge forecast per area from lag, trailing-mean and calendar features (alpha 1)."""
-    return spread_series(split).groupBy("area").applyInPandas(_ridge_group, FORECAST_SCHEMA)
+    return spread_series(split.select("area", "period", "incident_count", "split"), "area").groupBy("area").applyInPandas(_ridge_group, FORECAST_SCHEMA)
+
+
+def future_ridge(panel: DataFrame, keys: list[str], horizon: int = 14) -> DataFrame:
+    """Ridge forecast of the ``horizon`` days after each series' last day, learnt from the whole series.
+
+    ``panel`` holds gapless daily counts (``keys``, ``period``, ``incident_count``).  A
+    series with fewer than 15 days that have every feature is forecast by its mean.
+    """
+    def forecast(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("period")
+        y = pdf["incident_count"].to_numpy(float)
+        days = pd.Series(pd.date_range(pdf["period"].iloc[-1], periods=horizon + 1)[1:])
+        steps = ridge_steps(y, pdf["period"], days)
+        values = np.full(horizon, y.mean()) if steps is None else np.round(steps, 2)
+        return pd.DataFrame(dict(zip(keys, key)) | {"period": days.dt.date, "forecast": values})
+
+    rows = spread_series(panel.select(*keys, "period", "incident_count"), *keys)
+    return rows.groupBy(*keys).applyInPandas(forecast, ", ".join(f"{k} string" for k in keys) + ", period date, forecast double")
 
 
 # ---------------------------------------------------------------- random forest
@@ -398,4 +418,4 @@ def _sarima_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def sarima(split: DataFrame) -> DataFrame:
     """Seasonal ARIMA (1,1,1)x(1,0,1,7) per area with a 95 % interval, clipped at 0, with fallbacks."""
-    return spread_series(split).groupBy("area").applyInPandas(_sarima_group, INTERVAL_SCHEMA)
+    return spread_series(split.select("area", "period", "incident_count", "split"), "area").groupBy("area").applyInPandas(_sarima_group, INTERVAL_SCHEMA)

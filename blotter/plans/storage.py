@@ -15,10 +15,11 @@ from blotter.operators import forecast as FC
 from blotter.operators import hotspots as H
 from blotter.operators import profile as P
 from blotter.operators.features import add_features
+from blotter.operators.series import zero_filled_counts
 from blotter.plans import forecasting as PF
 from blotter.plans.common import FEATURES_SQL, cleaned, featured
 from blotter.plans.hotspots import labelled
-from blotter.session import run_folder, warehouse_dir
+from blotter.session import cut_lineage, run_folder, warehouse_dir
 from blotter.sinks import store as S
 from blotter.schema import REPORT_COLUMNS
 from blotter.sinks.materialized import input_fingerprint
@@ -205,6 +206,20 @@ def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.metrics(long, ["area", "model"])
 
 
+def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and log the 14 days after the data ends: all incidents, each area, each category and each pair of them."""
+    area, category = F.col("area").alias("area"), F.col("crime_category").alias("crime_category")
+    all_areas, all_categories = F.lit("All Areas").alias("area"), F.lit("All Categories").alias("crime_category")
+    levels = {"total": (all_areas, all_categories), "area": (area, all_categories),
+              "category": (all_areas, category), "area_category": (area, category)}
+    # Four rows for each incident, which the count adds up before the shuffle.
+    rows = featured(spark, data_dir).select("date", F.inline(F.array(*(F.struct(F.lit(name).alias("level"), *names) for name, names in levels.items()))))
+    keys = ["level", "area", "crime_category"]
+    forecasts = cut_lineage(FC.future_ridge(zero_filled_counts(rows, keys), keys, PF.HORIZON))
+    S.append_forecasts(forecasts.withColumn("model", F.lit("Ridge")), warehouse_dir(spark), S.run_stamp())
+    return forecasts
+
+
 def _version_root(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return os.path.join(warehouse_dir(spark), "versions", tag)

@@ -104,3 +104,26 @@ def test_random_forest_covers_every_test_day(spark, sf0001):
     test = split.filter(F.col("split") == "test")
     assert got.count() == test.count()
     assert got.filter(F.col("forecast").isNull() | (F.col("forecast") < 0)).count() == 0
+
+
+def test_future_days_equal_a_hold_out_of_the_same_days(spark):
+    vals = [(i * 7) % 11 + i % 3 for i in range(80)]
+    split = _split(spark, vals + [0] * 14, 14)  # the hold-out values have no influence on their forecast
+    want = {r.period: r.forecast for r in FC.ridge(split).collect()}
+    got = {r.period: r.forecast for r in FC.future_ridge(split.where("split = 'train'"), ["area"]).collect()}
+    assert got == pytest.approx(want, abs=0.011) and len(got) == 14
+
+
+def test_future_days_of_a_short_series_are_its_mean(spark):
+    got = FC.future_ridge(_split(spark, [1, 2, 2] + [0] * 14, 14).where("split = 'train'"), ["area"]).collect()
+    assert len(got) == 14 and {r.forecast for r in got} == {5 / 3}
+
+
+def test_future_forecasts_of_all_levels(spark, sf0001):
+    from blotter.plans.storage import forecast_future
+
+    got = forecast_future(spark, sf0001)
+    series = got.groupBy("level", "area", "crime_category").count()
+    assert series.where("count != 14").count() == 0
+    assert series.where("level = 'total'").count() == 1 and series.select("level").distinct().count() == 4
+    assert got.where("forecast IS NULL OR forecast < 0").count() == 0
