@@ -264,7 +264,7 @@ def random_forest(split: DataFrame, horizon: int = 14, num_trees: int = 60, max_
 # ---------------------------------------------------------------- seasonal ARIMA
 
 
-def _nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 400, tol: float = 1e-8) -> np.ndarray:
+def _nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 10_000, tol: float = 1e-8) -> np.ndarray:
     n = len(x0)
     pts = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
     vals = [f(p) for p in pts]
@@ -290,6 +290,8 @@ def _nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 400, tol: fl
             else:
                 pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
                 vals = [vals[0]] + [f(p) for p in pts[1:]]
+    else:
+        raise ValueError("fit did not converge")
     return pts[int(np.argmin(vals))]
 
 

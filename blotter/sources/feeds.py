@@ -19,8 +19,8 @@ from blotter.functions.text import na_to_null
 from blotter.operators.privacy import pii_name_flag
 from blotter.schema import CANONICAL_FIELDS, CRITICAL_FIELDS, FIELD_ALIASES
 
-# A comma separates fields only when an even number of quotes follows it.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma, read from the left: plain characters and quoted parts; a quote that is never closed runs to the end.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 
 
 def feed_encodings(feed_columns: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def decode_line(raw: Column, encoding: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of one CSV line: commas outside quotes separate; a quoted field loses its quotes, "" -> "."""
-    parts = F.split(line, _FIELD_SPLIT, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)

@@ -3,6 +3,7 @@ import io
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.sources import feeds as FD
 from blotter.sources.tables import read_feed_columns, read_feed_lines, table_path
@@ -103,3 +104,10 @@ def test_feed_ingest_matches_python(spark, sf001, parsed):
         want.append((f, n, feed, *row))
     assert sorted(tuple(r) for r in res.rows.collect()) == sorted(want)
     assert sorted((r.file_name, r.line_no) for r in res.quarantine.collect()) == sorted(bad)
+
+
+def test_fields_are_split_from_the_left(spark):
+    # Made-up lines with stray, escaped and unclosed quotes.
+    lines = {'a,5" pipe,b': ["a", '5" pipe,b'], ',"x, ""y""",': ["", 'x, "y"', ""], "": [""], "a,,b": ["a", "", "b"], 'a,"b': ["a", '"b']}
+    df = spark.createDataFrame([(k,) for k in lines], "line string")
+    assert {r.line: r.f for r in df.select("line", FD.split_fields(F.col("line")).alias("f")).collect()} == lines
