@@ -1,4 +1,10 @@
-"""Licence texts and notices that documents are compared with, as published."""
+"""Licence texts and notices that documents are compared with, as published.
+
+Long licences are files in ``license_files``, named by their identifiers.
+"""
+
+from collections.abc import Iterator
+from importlib.resources import files
 
 _MIT_TERMS = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -66,6 +72,22 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License."""
 
+_FILES = files("blotter.llm").joinpath("license_files")
+_GPL_3 = _FILES.joinpath("GPL-3.0.txt").read_text(encoding="utf-8")
+_LAST_TERM = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """Every licence file, also without its appendix on how to apply the licence, which many copies leave out."""
+    for file in sorted(_FILES.iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield name, text
+        terms, end, _ = text.partition(_LAST_TERM)
+        if end:
+            yield name, terms
+            yield name, terms + end
+
+
 # (licence identifier, text).  Several texts may stand for one licence.
 LICENSE_TEXTS = (
     ("MIT", _MIT_TERMS),
@@ -83,6 +105,8 @@ LICENSE_TEXTS = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_long_texts(),
+    ("GPL-3.0", _GPL_3.replace("/licenses/why-not-lgpl", "/philosophy/why-not-lgpl")),  # the address first published
 )
 
 # Spellings that count as the same word: (variant, canonical).
@@ -95,5 +119,5 @@ EQUIVALENT_WORDS = (
     ("licenced", "licensed"), ("maximise", "maximize"), ("modelled", "modeled"), ("offence", "offense"),
     ("optimise", "optimize"), ("organisation", "organization"), ("organise", "organize"), ("practise", "practice"),
     ("programme", "program"), ("realise", "realize"), ("recognise", "recognize"), ("signalling", "signaling"),
-    ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"),
+    ("utilisation", "utilization"), ("whilst", "while"), ("wilful", "willful"), ("https", "http"),
 )

@@ -26,28 +26,38 @@ def _hashes(texts: Iterable[str]) -> np.ndarray:
 _variants = _hashes(v for v, _ in EQUIVALENT_WORDS)
 _order = np.argsort(_variants)
 _VARIANTS, _CANONICAL = _variants[_order], _hashes(c for _, c in EQUIVALENT_WORDS)[_order]
-_COPYRIGHT = _hashes(["copyright", "©"])
-_C_SIGN = _hashes(["c"])[0]
+_COPYRIGHT = _hashes(["copyright"])[0]
+_SIGNS = _hashes(["©", "c"])
 _DIGIT_OR_YEAR = np.arange(48, 58)
 
 
 def canonical(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of the canonical texts, the n + 1 offsets of each text, and which words begin a line.
 
-    A copyright line begins with "copyright", the sign, or "(c)" and a year.
+    A copyright line begins with "copyright", the sign, or "(c)" and a year.  Within a
+    paragraph "copyright" must also have a year or a sign after it, or such a line before
+    it: in a long licence other lines begin with that word, depending on their width.
     """
     raw, offsets = text_buffer(texts)
     starts, ends = word_bounds(raw, offsets, PUNCTUATION)
     hashes = hash_words(raw, starts, ends)
     breaks = np.flatnonzero(raw == 10)
-    line = np.searchsorted(breaks, starts) + np.searchsorted(offsets[1:-1], starts, side="right")
-    first = np.ones(len(starts), bool)
-    first[1:] = line[1:] != line[:-1]
-    year = np.zeros(len(starts), bool)
+    line = np.searchsorted(breaks, starts) + 2 * np.searchsorted(offsets[1:-1], starts, side="right")
+    down = np.full(len(starts), 2)  # lines down from the word before; 2 and more: a new paragraph or text
+    down[1:] = np.diff(line)
+    first = down > 0
+    year, sign = np.zeros(len(starts), bool), np.isin(hashes, _SIGNS)
     year[:-1] = np.isin(raw[starts[1:]], _DIGIT_OR_YEAR) & ~first[1:]
-    notice = first & (np.isin(hashes, _COPYRIGHT) | ((hashes == _C_SIGN) & year))
-    number = np.cumsum(first) - 1
-    keep = ~notice[first][number] if len(starts) else first
+    signed = year.copy()
+    signed[:-1] |= sign[1:] & ~first[1:]
+    word = hashes == _COPYRIGHT
+    word[word] = raw[np.maximum(starts[word] - 1, 0)] != 34  # after a quotation mark it is being defined
+    named = word[first]
+    notice = ((hashes == _SIGNS[0]) | ((hashes == _SIGNS[1]) & year) | (word & signed))[first]
+    follows = down[first] > 1
+    follows[1:] |= (named | notice)[:-1]
+    notice |= named & follows
+    keep = ~notice[np.cumsum(first) - 1] if len(starts) else first
     at = np.minimum(np.searchsorted(_VARIANTS, hashes), len(_VARIANTS) - 1)
     hashes = np.where(_VARIANTS[at] == hashes, _CANONICAL[at], hashes)
     return hashes[keep], np.searchsorted(starts[keep], offsets), first[keep]

@@ -6,6 +6,7 @@ All texts, credentials and chats here are made up for the tests.
 import hashlib
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -66,6 +67,19 @@ def test_licence_texts_are_found_whole_and_in_canonical_form(spark):
     assert got == {1: ("MIT", ["MIT"]), 2: (None, ["Apache-2.0", "MIT"]), 3: (None, []), 4: (None, []), 5: (None, []), 6: ("GPL-3.0", ["GPL-3.0"]), 7: ("MIT", ["MIT"])}
 
 
+def test_long_licences_are_recognised_at_any_width(spark):
+    names = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "GFDL-1.3", "Artistic-1.0-Perl", "CC0-1.0")
+    texts = [max((t for n, t in LICENSE_TEXTS if n == name), key=len) for name in names]
+    wide = ["\n\n".join(p if re.search(r"copyright [(\[]", p, re.I) else " ".join(p.split()) for p in re.split(r"\n\s*\n", t)) for t in texts]
+    narrow = ["\n\n".join(p if "\n" in p else textwrap.fill(p, 50) for p in t.split("\n\n")) for t in wide]
+    changed = [t.replace(" the ", " a ", 1) for t in texts]
+    rows = list(enumerate([*texts, *wide, *narrow, *changed, "Preface\n" + texts[0].split("APPENDIX")[0]]))
+    got = {r.doc_id: (r.whole_license, r.licenses) for r in scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    k = len(names)
+    assert [got[i] for i in range(3 * k)] == [(n, [n]) for n in names * 3]
+    assert all(got[i][0] is None for i in range(3 * k, 4 * k)) and got[4 * k] == (None, ["Apache-2.0"])
+
+
 # --- toxicity
 
 def test_toxicity_on_held_out_documents(spark, sf001):
