@@ -23,8 +23,9 @@ from blotter.session import cut_lineage
 STATES = 8
 CLASSES = 1_021  # by the last letters of a word
 SUFFIX_BYTES = 3
-PASSES = 2  # over all training texts
+GAIN = 0.001  # passes over all training texts go on while the log-probability a symbol grows by more
 FIRST_TEXTS = 256  # texts for the first guess of the states
+FIRST_CHARS = 2_000  # of each
 SEGMENT = 256  # words that training takes as one sequence; scoring takes whole texts
 BLOCK_WORDS = 4_000_000  # words scored together, with the counts of their vocabulary
 END, UNKNOWN = CLASSES, CLASSES + 1
@@ -78,8 +79,8 @@ def log_likelihood(model: Markov, emit: np.ndarray, symbols: np.ndarray, offsets
     return result
 
 
-def expected_counts(model: Markov, symbols: np.ndarray, offsets: np.ndarray) -> Markov:
-    """Baum-Welch counts of the sequences: expected starts, moves and emissions."""
+def expected_counts(model: Markov, symbols: np.ndarray, offsets: np.ndarray) -> tuple[Markov, float]:
+    """Baum-Welch counts of the sequences (expected starts, moves and emissions) and their log-probability."""
     k = len(model.start)
     start, step, table = (x.astype(np.float32) for x in (model.start, model.move, model.emit))
     order, alive = _by_time(np.diff(offsets))
@@ -104,7 +105,7 @@ def expected_counts(model: Markov, symbols: np.ndarray, offsets: np.ndarray) ->
         places = np.concatenate([symbols[first[:m] + t] for t, m in reversed(list(enumerate(alive)))])
         weights = np.concatenate(held)
         emit = np.stack([np.bincount(places, weights[:, s], len(emit)) for s in range(k)], 1)
-    return Markov(held[-1].sum(0) if held else np.zeros(k), model.move * move, emit)
+    return Markov(held[-1].sum(0) if held else np.zeros(k), model.move * move, emit), float(sum(np.log(x).sum(dtype=float) for x in scales))
 
 
 def improved(counts: Markov) -> Markov:
@@ -127,36 +128,48 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return symbols, segments(offsets)
 
 
-def train(texts: DataFrame, states: int = STATES, passes: int = PASSES, seed: int = 3) -> Markov:
-    """States learnt from all ``texts``; a first guess from a few of them saves passes."""
+def first_pieces(texts: DataFrame) -> DataFrame:
+    """A piece from anywhere in each of a few texts, both chosen by a hash of ``doc_id``, so the order of rows doesn't matter."""
+    chance = F.xxhash64("doc_id")
+    start = F.pmod(F.xxhash64(chance), F.greatest(F.length("text") - FIRST_CHARS, F.lit(0)) + 1) + 1
+    pieces = texts.select(chance.alias("chance"), F.substring("text", start.cast("int"), FIRST_CHARS).alias("text"))
+    return pieces.orderBy("chance", "text").limit(FIRST_TEXTS).select("text")
+
+
+def train(texts: DataFrame, states: int = STATES, gain: float = GAIN, seed: int = 3) -> Markov:
+    """States learnt from all ``texts`` until they hardly improve; a first guess from a few of them saves passes."""
     rng = np.random.default_rng(seed)
     emit = rng.gamma(1.0, 1.0, (CLASSES + 1, states)) + 0.5
     model = improved(Markov(np.ones(states), np.ones((states, states)) + 20 * states * np.eye(states), emit * 10))
-    few = texts.select(F.substring("text", 1, 2_000).alias("text")).limit(FIRST_TEXTS).toArrow()["text"].combine_chunks()
+    few = first_pieces(texts).toArrow()["text"].combine_chunks()
     if len(few):
         first = _symbols(few.cast(pa.string()))
         for _ in range(25):
-            model = improved(expected_counts(model, *first))
-    for _ in range(passes):
-        model = improved(_gathered(texts, model))
+            model = improved(expected_counts(model, *first)[0])
+    before, better = -np.inf, True
+    while better:
+        counts, now = _gathered(texts, model)
+        better = now - before > gain * counts.emit.sum()
+        model, before = improved(counts), now
     return model
 
 
-def _gathered(texts: DataFrame, model: Markov) -> Markov:
-    """Expected counts of all texts; each partition sends one sum for each parameter."""
+def _gathered(texts: DataFrame, model: Markov) -> tuple[Markov, float]:
+    """Expected counts and log-probability of all texts; each partition sends one sum for each parameter."""
     k, shape = len(model.start), model.emit.shape
+    size = k + k * k + shape[0] * k + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(k + k * k + shape[0] * k)
+        total = np.zeros(size)
         for batch in slices(batches):
-            c = expected_counts(model, *_symbols(batch.column("text")))
-            total += np.concatenate([c.start, c.move.ravel(), c.emit.ravel()])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "amount"])
+            c, fit = expected_counts(model, *_symbols(batch.column("text")))
+            total += np.concatenate([c.start, c.move.ravel(), c.emit.ravel(), [fit]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["at", "amount"])
 
     sums = texts.select("text").mapInArrow(count, "at bigint, amount double").groupBy("at").agg(F.sum("amount").alias("amount")).toPandas()
-    total = np.zeros(k + k * k + shape[0] * k)
+    total = np.zeros(size)
     total[sums["at"]] = sums["amount"]
-    return Markov(total[:k], total[k:k + k * k].reshape(k, k), total[k + k * k:].reshape(shape))
+    return Markov(total[:k], total[k:k + k * k].reshape(k, k), total[k + k * k:-1].reshape(shape)), float(total[-1])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -171,7 +184,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.any_value("class").alias("class"), F.sum("count").alias("count"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, states: int = STATES, passes: int = PASSES) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, states: int = STATES, gain: float = GAIN) -> DataFrame:
     """Score every document by a model learnt from ``training`` (both: doc_id, text).
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those that training
@@ -182,7 +195,7 @@ def score_texts(docs: DataFrame, training: DataFrame, states: int = STATES, pass
     """
     docs, training = (t.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) for t in (docs, training))
     counts = cut_lineage(word_counts(training))
-    model = train(training, states, passes)
+    model = train(training, states, gain)
     ends = training.count()
     by_class = counts.groupBy("class").agg(F.count("*").alias("words"), F.sum("count").alias("tokens"),
                                            F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice")).toPandas()

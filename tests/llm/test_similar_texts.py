@@ -119,6 +119,16 @@ def test_states_tell_languages_apart_and_nothing_to_learn_from_is_no_error(spark
     assert score_texts(docs.limit(0), train).count() == 0
 
 
+def test_language_scores_do_not_depend_on_the_order_of_rows(spark):
+    # Made-up words in two languages, one after the other.
+    rng = random.Random(6)
+    one, two = ([f"{a}{b}{end}" for a in "klmn" for b in "aeiou" for end in ends] for ends in (("ung", "heit", "lich"), ("ción", "dad", "mente")))
+    rows = [(i, " ".join(rng.choices(two if i >= 300 else one, k=40))) for i in range(600)]
+    docs = spark.createDataFrame(rows[::60], DOCS)
+    up, down = ({r.doc_id: r.score for r in score_texts(docs, spark.createDataFrame(order, DOCS)).collect()} for order in (rows, rows[::-1]))
+    assert up == pytest.approx(down, abs=1e-3)
+
+
 def test_long_near_copies_with_different_bucket_counts_are_linked(spark):
     # Made-up words; the sets have 1,020 and 1,040 shingles, on both sides of a change in the number of buckets.
     words = [f"w{i}" for i in range(1044)]
