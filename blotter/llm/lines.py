@@ -21,10 +21,10 @@ PARITIES = 4  # a power of two
 EARLIER = 8  # tokens by which list rows tell that their sets have met before
 
 
-def document_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``id`` (doc_id, line_no from 0) and ``text`` of all lines with at least ``least_words`` words."""
+def document_lines(docs: DataFrame) -> DataFrame:
+    """``id`` (doc_id, line_no from 0) and ``text`` of all lines that aren't blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    return lines.where(F.col("text").rlike(r"^\s*(\S+\s+){%d}\S" % (least_words - 1))).select(F.struct("doc_id", "line_no").alias("id"), "text")
+    return lines.where(F.col("text").rlike(r"\S")).select(F.struct("doc_id", "line_no").alias("id"), "text")
 
 
 def line_words(lines: DataFrame) -> DataFrame:
@@ -70,12 +70,12 @@ def described(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("id", n.alias("n"), F.xxhash64("tokens").alias("s0"), *parities, F.slice("tokens", 1, S.prefix_length(n, percent)).alias("prefix"))
 
 
-def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int, percent: int, levels: np.ndarray, least_words: int) -> DataFrame:
+def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Similar pairs as ``id``, the set that comes later, ``other`` and ``similarity``; pairs hold signatures."""
     ends = pairs.select(F.col("id").alias("s0")).distinct().union(pairs.select("other").distinct()).distinct()
     sets = cut_lineage(firsts.join(ends, "s0"))
     owners = S.rows_with(docs, sets.select("first.doc_id"), "doc_id")
-    lines = document_lines(owners, least_words).join(sets.select(F.col("first").alias("id")), "id", "left_semi")
+    lines = document_lines(owners).join(sets.select(F.col("first").alias("id")), "id", "left_semi")
     tokens = line_sets(lines, width, levels).withColumnRenamed("id", "first").join(sets, "first")
     found = S.similar(pairs, cut_lineage(tokens.select(F.col("s0").alias("id"), "tokens")), percent)
     first = {k: sets.select(F.col("s0").alias(k), F.col("first").alias(f"{k}_first")) for k in ("id", "other")}
@@ -84,17 +84,17 @@ def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int,
         F.when(later, F.col("id")).otherwise(F.col("other")).alias("id"), F.least("id_first", "other_first").alias("match"), "similarity")
 
 
-def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, least_words: int = WIDTH) -> DataFrame:
+def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Every line that has an earlier similar line, with the one that it matches.
 
     Returns ``doc_id``, ``line_no``, ``match_doc_id``, ``match_line_no`` and
     ``similarity``.  Lines are in the order of ``doc_id`` and number.  Two lines are
     similar if 100 * intersection >= ``percent`` * union of their ``width``-word
-    shingles.  Lines of fewer than ``least_words`` words, blank ones too, repeat by
-    chance and are never reported.  Null texts have no lines.  ``doc_id`` is unique.
+    shingles; a shorter line is one shingle, so it matches only its copies.  Blank lines
+    are never reported.  Null texts have no lines.  ``doc_id`` is unique.
     """
     docs = docs.select("doc_id", "text")
-    texts = document_lines(docs, least_words)
+    texts = document_lines(docs)
     levels = rarity(texts, width)
     lines = cut_lineage(described(line_sets(texts, width, levels), percent))
     firsts = cut_lineage(lines.groupBy("s0").agg(F.min("id").alias("first")))
@@ -104,11 +104,11 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     # Most near copies are settled by a few comparisons each; only sets without an
     # earlier match yet are then compared with all others that the filters leave.
     likely = cut_lineage(S.neighbour_pairs(lists, percent))
-    settled = cut_lineage(_verified(likely, firsts, docs, width, percent, levels, least_words).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found")))
+    settled = cut_lineage(_verified(likely, firsts, docs, width, percent, levels).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found")))
     placed = lists.join(firsts.withColumnRenamed("s0", "id"), "id")
     probes = placed.join(settled, "id", "left_anti")
     rest = cut_lineage(S.list_pairs(probes, placed, percent, F.col("y.first") < F.col("x.first")))
-    more = _verified(rest, firsts, docs, width, percent, levels, least_words).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found"))
+    more = _verified(rest, firsts, docs, width, percent, levels).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found"))
     near = settled.union(more).join(firsts.withColumnRenamed("s0", "id"), "id").select(F.col("first").alias("id"), "found.*")
     copies = lines.select("id", "s0").join(firsts, "s0").where("id != first").select("id", F.col("first").alias("match"), F.lit(1.0).alias("similarity"))
     return copies.union(near).select(
@@ -116,15 +116,18 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame, least_words: int = WIDTH) -> DataFrame:
-    """The documents without their repeated lines, same columns.
+    """The documents without their repeated lines, short ones such as footers too, same columns.
 
     A document that loses its last line of at least ``least_words`` words is dropped;
-    one that had none stays as it is.
+    one that had none stays as it is, for its short lines may repeat by chance.
     """
+    def has_text(lines: Column) -> Column:
+        return F.exists(lines, lambda line: line.rlike(r"^\s*(\S+\s+){%d}\S" % (least_words - 1)))
+
     gone = repeated.groupBy(F.col("doc_id").alias("gone_doc_id")).agg(F.collect_set("line_no").alias("gone_lines"))
     row = docs.select(F.struct(*docs.columns).alias("row"))
     joined = row.join(gone, F.col("row.doc_id") == F.col("gone_doc_id"), "left")
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone_lines", i))
-    left = joined.withColumn("kept", F.when(F.col("gone_lines").isNotNull(), kept))
-    left = left.where(F.col("kept").isNull() | F.exists("kept", lambda line: line.rlike(r"^\s*(\S+\s+){%d}\S" % (least_words - 1))))
+    left = joined.withColumn("kept", F.when(F.col("gone_lines").isNotNull() & has_text(F.split("row.text", "\n")), kept))
+    left = left.where(F.col("kept").isNull() | has_text(F.col("kept")))
     return left.select(*(F.coalesce(F.array_join("kept", "\n"), "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

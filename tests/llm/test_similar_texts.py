@@ -75,7 +75,7 @@ def test_repeated_lines_equal_brute_force(spark, seed):
     lines = made_up_texts(seed)
     docs = [(i, None if i == 7 else "\n".join(x or "" for x in lines[i * 5:i * 5 + 5])) for i in range(21)]
     flat = [((i, k), words(line)) for i, text in docs if text is not None for k, line in enumerate(text.split("\n"))]
-    sets = [(key, shingles(w, 5) if len(w) >= 5 else frozenset()) for key, w in flat]
+    sets = [(key, shingles(w, 5)) for key, w in flat]
     want = {key for n, (key, s) in enumerate(sets) if any(similar(s, t, 80) for _, t in sets[:n])}
     found = repeated_lines(spark.createDataFrame(docs, DOCS)).collect()
     assert {(r.doc_id, r.line_no) for r in found} == want and len(found) == len(want)
@@ -91,6 +91,14 @@ def test_lines_are_taken_out_and_empty_documents_dropped(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: f"{long}\nshort", 2: "own words in a second document\n", 4: None, 5: "short"}
 
 
+def test_short_lines_repeat_too(spark):
+    rows = [(1, "own words in the first document\nAll rights reserved."), (2, "quite other words in the second\n\nall  rights reserved.\n"), (3, "Rights reserved."), (4, "All rights reserved.")]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = repeated_lines(docs)
+    assert {(r.doc_id, r.line_no, r.match_doc_id, r.match_line_no) for r in found.collect()} == {(2, 2, 1, 1), (4, 0, 1, 1)}
+    assert {r.doc_id: r.text for r in without_lines(docs, found).collect()} == {**dict(rows), 2: "quite other words in the second\n\n"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_language_scores(spark, folder):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], folder)
