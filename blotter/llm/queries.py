@@ -13,6 +13,7 @@ from blotter.llm.mixing import mix_sources
 from blotter.llm.near_duplicates import near_duplicate_groups
 from blotter.llm.neighbours import nearest
 from blotter.llm.secrets import KINDS, STRONG, find_secrets
+from blotter.llm.set_sketches import near_copies
 from blotter.llm.toxicity import score_toxicity, train_toxicity
 from blotter.sources.tables import read_table
 
@@ -71,6 +72,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
 
 
+def sketched_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, found by set sketches."""
+    return near_copies(read_table(spark, data_dir, "documents"), width=4, percent=80)
+
+
 def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that repeat an earlier line of any document, exactly or nearly."""
     return repeated_lines(read_table(spark, data_dir, "documents"))
