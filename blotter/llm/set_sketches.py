@@ -33,6 +33,7 @@ STEP = 1.001  # ratio of neighbouring steps
 RATE = 20.0  # moves the scale, so that sets of one shingle seldom reach its lower end
 TOP = (1 << 16) - 1
 DEVIATIONS = 5  # standard deviations by which an estimate may fall short
+PARITIES = [f"b{i}" for i in range(4)]  # 64 hash buckets each: whether they hold an odd number of shingles
 SLICE = 1 << 20  # bytes of text sketched at a time, so that the arrays stay in the processor's cache
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -67,7 +68,7 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
 
 
 def sketched(texts: DataFrame, width: int) -> DataFrame:
-    """``id``, set size ``n``, signature ``s0`` and ``s1``, ``registers`` and ``bands`` of each row of ``texts`` (id, text)."""
+    """``id``, set size ``n``, signature ``s0`` and ``s1``, parities, ``registers`` and ``bands`` of each row of ``texts`` (id, text)."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=SLICE):
             runs, text = shingles(*words(batch.column("text")), width)
@@ -85,12 +86,15 @@ def sketched(texts: DataFrame, width: int) -> DataFrame:
             for i in np.flatnonzero(n == 1):  # the words themselves, for here one short hash would decide alone
                 first = b" ".join(batch.column("text")[i].as_buffer().to_pybytes().lower().split()[:width])
                 signs[:, i] = np.frombuffer(hashlib.blake2b(first, digest_size=16).digest(), np.int64)
+            buckets = 64 * len(PARITIES)
+            odd = (np.bincount(text * buckets + tokens % buckets, minlength=batch.num_rows * buckets) & 1).astype(np.uint8)
+            parities = np.packbits(odd.reshape(-1, buckets), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n), *map(pa.array, signs), pa.array([row.tobytes() for row in held], pa.binary()),
+                [batch.column("id"), pa.array(n), *map(pa.array, signs), *(pa.array(np.ascontiguousarray(b)) for b in parities.T), pa.array([row.tobytes() for row in held], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel()))],
-                ["id", "n", "s0", "s1", "registers", "bands"])
+                ["id", "n", "s0", "s1", *PARITIES, "registers", "bands"])
 
-    return texts.select("id", "text").mapInArrow(sketch, "id long, n long, s0 long, s1 long, registers binary, bands array<long>")
+    return texts.select("id", "text").mapInArrow(sketch, "id long, n long, s0 long, s1 long, b0 long, b1 long, b2 long, b3 long, registers binary, bands array<long>")
 
 
 def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,7 +135,7 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = cut_lineage(sketched(texts, width))
-    sets = cut_lineage(rows.where("n > 0").groupBy("s0", "s1", "n").agg(F.min("id").alias("id"), F.any_value("registers").alias("registers"), F.any_value("bands").alias("bands")))
+    sets = cut_lineage(rows.where("n > 0").groupBy("s0", "s1", "n").agg(F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in (*PARITIES, "registers", "bands"))))
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = cut_lineage(pairs)
@@ -149,9 +153,11 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
 
     grouped = members.drop("lead").join(first, "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = grouped.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("band")
-    open_rows = cut_lineage(grouped.join(mixed, "band"))
+    open_rows = cut_lineage(grouped.join(mixed, "band").join(sets.select("id", "n", *PARITIES), "id"))
     x, y = open_rows.alias("x"), open_rows.alias("y")
-    pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.label") < F.col("y.label"))).select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).distinct()
+    # Each shingle that only one of two sets has flips one parity.
+    close = S.flipped("x", "y", PARITIES) * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+    pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.label") < F.col("y.label")) & close).select(F.col("x.id").alias("id"), F.col("y.id").alias("other")).distinct()
     between = linked(likely_pairs(pairs, sets, percent))
     for k in ("id", "other"):
         between = between.join(first.select(F.col("id").alias(k), F.col("label").alias(f"{k}_label")), k, "left")

@@ -69,7 +69,8 @@ def token_lists(sets: DataFrame, earlier: int = 0) -> DataFrame:
     return rows.join(sets, "id").withColumn("earlier", before).drop("prefix")
 
 
-def _flipped(a: str, b: str, bits: list[str]) -> Column:
+def flipped(a: str, b: str, bits: list[str]) -> Column:
+    """Number of bits in which the parities of the rows ``a`` and ``b`` differ."""
     return reduce(add, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in bits))
 
 
@@ -79,7 +80,7 @@ def may_match(a: str, b: str, bits: list[str], percent: int) -> Column:
     both = x("n") + y("n")
     size = F.least(x("n"), y("n")) * 100 >= F.greatest(x("n"), y("n")) * percent
     position = F.least(x("n") - x("at"), y("n") - y("at")) * (100 + percent) >= both * percent
-    return size & position & (_flipped(a, b, bits) * (100 + percent) <= both * (100 - percent))
+    return size & position & (flipped(a, b, bits) * (100 + percent) <= both * (100 - percent))
 
 
 def neighbour_pairs(lists: DataFrame, percent: int, per_set: int = 2) -> DataFrame:
@@ -92,7 +93,7 @@ def neighbour_pairs(lists: DataFrame, percent: int, per_set: int = 2) -> DataFra
     by_token = Window.partitionBy("token").orderBy("id")
     near = lists.select(row.alias("x"), F.array(F.first(row).over(by_token), F.lag(row).over(by_token)).alias("ys")).select("x", F.explode("ys").alias("y"))
     near = near.where("y.id < x.id").where(may_match("x", "y", bits, percent))
-    close = F.struct(_flipped("x", "y", bits).alias("apart"), F.col("y.id").alias("id"))
+    close = F.struct(flipped("x", "y", bits).alias("apart"), F.col("y.id").alias("id"))
     return near.groupBy(F.col("x.id").alias("id")).agg(F.slice(F.array_sort(F.collect_set(close)), 1, per_set).alias("others")).select(
         "id", F.explode("others.id").alias("other"))
 
