@@ -48,10 +48,15 @@ def registers(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(waited) / np.log(STEP)), 0, TOP).astype(np.uint16)
 
 
-def bands(sketches: np.ndarray) -> np.ndarray:
-    """One hash for each band of each sketch."""
-    values = sketches.reshape(len(sketches), BANDS, ROWS).astype(np.uint64) + np.uint64(1)
-    return mix((values * _PLACES).sum(2) + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+def bands(sets: DataFrame) -> DataFrame:
+    """``id`` and ``band``, a hash of its registers, for each band of each set."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, BANDS, ROWS).astype(np.uint64)
+            keys = mix(((values + np.uint64(1)) * _PLACES).sum(2) + mix(np.arange(BANDS, dtype=np.uint64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("id").to_numpy(), BANDS)), pa.array(keys.ravel().view(np.int64))], ["id", "band"])
+
+    return sets.select("id", "registers").mapInArrow(cut, "id long, band long")
 
 
 def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -68,7 +73,7 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b:
 
 
 def sketched(texts: DataFrame, width: int) -> DataFrame:
-    """``id``, set size ``n``, signature ``s0`` and ``s1``, parities, ``registers`` and ``bands`` of each row of ``texts`` (id, text)."""
+    """``id``, set size ``n``, signature ``s0`` and ``s1``, parities and ``registers`` of each row of ``texts`` (id, text)."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=SLICE):
             runs, text = shingles(*words(batch.column("text")), width)
@@ -77,12 +82,11 @@ def sketched(texts: DataFrame, width: int) -> DataFrame:
             filled = np.flatnonzero(n)
             starts = np.concatenate([[0], np.cumsum(n[filled])[:-1]]).astype(np.int64)
             signs = np.zeros((2, batch.num_rows), np.int64)
-            held, keys = np.zeros((batch.num_rows, REGISTERS), np.uint16), np.zeros((batch.num_rows, BANDS), np.int64)
+            held = np.zeros((batch.num_rows, REGISTERS), np.uint16)
             if len(filled):
                 for k in range(2):
                     signs[k, filled] = np.add.reduceat(mix(tokens.astype(np.uint64) ^ np.uint64(0x5DEECE66D * k)), starts).view(np.int64)
                 held[filled] = registers(tokens, starts)
-                keys[filled] = bands(held[filled])
             for i in np.flatnonzero(n == 1):  # the words themselves, for here one short hash would decide alone
                 first = b" ".join(batch.column("text")[i].as_buffer().to_pybytes().lower().split()[:width])
                 signs[:, i] = np.frombuffer(hashlib.blake2b(first, digest_size=16).digest(), np.int64)
@@ -90,11 +94,10 @@ def sketched(texts: DataFrame, width: int) -> DataFrame:
             odd = (np.bincount(text * buckets + tokens % buckets, minlength=batch.num_rows * buckets) & 1).astype(np.uint8)
             parities = np.packbits(odd.reshape(-1, buckets), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n), *map(pa.array, signs), *(pa.array(np.ascontiguousarray(b)) for b in parities.T), pa.array([row.tobytes() for row in held], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel()))],
-                ["id", "n", "s0", "s1", *PARITIES, "registers", "bands"])
+                [batch.column("id"), pa.array(n), *map(pa.array, signs), *(pa.array(np.ascontiguousarray(b)) for b in parities.T), pa.array([row.tobytes() for row in held], pa.binary())],
+                ["id", "n", "s0", "s1", *PARITIES, "registers"])
 
-    return texts.select("id", "text").mapInArrow(sketch, "id long, n long, s0 long, s1 long, b0 long, b1 long, b2 long, b3 long, registers binary, bands array<long>")
+    return texts.select("id", "text").mapInArrow(sketch, "id long, n long, s0 long, s1 long, b0 long, b1 long, b2 long, b3 long, registers binary")
 
 
 def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -108,6 +111,8 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 good = likely_similarity(a, b, batch.column("id_n").to_numpy(), batch.column("other_n").to_numpy()) >= least
                 yield batch.select(["id", "other"]).filter(pa.array(good))
 
+    pairs = cut_lineage(pairs)
+    sets = S.rows_with(sets.select("id", "n", "registers"), pairs.select(F.explode(F.array("id", "other")).alias("id")), "id")
     for k in ("id", "other"):
         pairs = pairs.join(sets.select(F.col("id").alias(k), F.col("n").alias(f"{k}_n"), F.col("registers").alias(f"{k}_registers")), k)
     sizes = F.least("id_n", "other_n") * 100 >= F.greatest("id_n", "other_n") * percent
@@ -129,13 +134,13 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     is ``kept``.  Null, empty and blank texts have no shingles and are linked with nothing.
     Every input row gives one row; ``doc_id`` is a whole number and not null.
 
-    Equal sets count as one.  Each set is first compared with the two that lead most of
-    its bands; after that only pairs of different groups are, so that a large group of
+    Equal sets count as one.  Each set is first compared with the one that leads most of
+    its bands, and with the first; after that only pairs of different groups are, so that a large group of
     copies does not yield all its pairs.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     rows = cut_lineage(sketched(texts, width))
-    sets = cut_lineage(rows.where("n > 0").groupBy("s0", "s1", "n").agg(F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in (*PARITIES, "registers", "bands"))))
+    sets = cut_lineage(rows.where("n > 0").groupBy("s0", "s1", "n").agg(F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in (*PARITIES, "registers"))))
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = cut_lineage(pairs)
@@ -143,13 +148,11 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
         return cut_lineage(S.similar(pairs, whole_sets(S.rows_with(texts, ends, "id"), width, np.zeros(S.RARITY_BUCKETS, np.int64)), percent))
 
     # Smaller sets than this can't be similar and yet different.
-    banded = sets.where(F.col("n") * (100 - percent) >= percent).select("id", F.explode("bands").alias("band"))
+    banded = bands(sets.where(F.col("n") * (100 - percent) >= percent))
     leads = banded.groupBy("band").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     members = cut_lineage(banded.join(leads.drop("sets"), "band"))
-    near = members.where("id != lead").groupBy("id", F.col("lead").alias("other")).count()
-    leading = F.sort_array(F.collect_list(F.struct("count", "other")), asc=False)  # at most one for each band
-    nearest = near.groupBy("id").agg(F.slice(leading, 1, 2).alias("others"))
-    first = cut_lineage(_labels(linked(nearest.select("id", F.explode("others.other").alias("other")))))
+    nearest = members.where("id != lead").groupBy("id").agg(F.array(F.mode("lead"), F.min("lead")).alias("leads"))
+    first = cut_lineage(_labels(linked(nearest.select("id", F.explode(F.array_distinct("leads")).alias("other")))))
 
     grouped = members.drop("lead").join(first, "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = grouped.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("band")
