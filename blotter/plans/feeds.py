@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators import feed_loading as L
 from blotter.schema import PII_KEYWORDS
 from blotter.session import warehouse_dir
 from blotter.sinks import store as S
@@ -49,3 +50,22 @@ def feed_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     S.replace_table(run.mapping, root, "feed_mapping")
     S.replace_table(run.pii, root, "feed_personal_data")
     return S.replace_table(run.rows, root, "feed_rows")
+
+
+def feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered files as clean incidents and account for every data line of each feed.
+
+    One table, ``feed_load``, keeps what became of every line, in a folder for each outcome:
+    ``outcome=stored`` holds the incidents, ``outcome=wrong_field_count`` file and number
+    of the lines that could not be read.  Headers that name personal data are listed in
+    ``feed_personal_data``; their values are not stored.
+    """
+    root, lines, columns = warehouse_dir(spark), read_feed_lines(spark, data_dir), read_feed_columns(spark, data_dir)
+    S.replace_table(FD.pii_headers(columns), root, "feed_personal_data")
+    outcomes = S.replace_table(L.line_outcomes(lines, columns), root, "feed_load", partition_by=L.OUTCOME)
+    return L.load_account(outcomes, lines)
+
+
+def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing values and suggested data type of every column of the delivered feeds, before any mapping."""
+    return L.profile_feed_columns(read_feed_lines(spark, data_dir), read_feed_columns(spark, data_dir))

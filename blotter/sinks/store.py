@@ -116,10 +116,10 @@ def append_forecasts(records: DataFrame, root: str, stamp: datetime) -> DataFram
     return spark.read.parquet(path).filter(F.col("run_id") == run_id).select(*FORECAST_COLUMNS)
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+def replace_table(df: DataFrame, root: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Store ``df`` as the new version of table ``name`` under ``root`` and return the stored rows."""
     path = new_version(_path(root, name))
-    df.write.parquet(path)
+    df.write.partitionBy(*filter(None, [partition_by])).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
