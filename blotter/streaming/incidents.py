@@ -44,14 +44,16 @@ def new_reports(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
     """The batch's distinct rows that no earlier batch had, persisted; their digests are stored for later batches."""
     folder = os.path.join(checkpoint, "digests")
     tokens = null_missing_tokens(batch)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in REPORT_COLUMNS])), 256)
+    # As text a load time keeps its microseconds, which JSON would cut off.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in REPORT_COLUMNS])), 256)
     month = F.coalesce(F.date_format("loaded_at", "yyyy-MM"), F.lit("none"))
     fresh = tokens.withColumns({"digest": digest, "load_month": month}).dropDuplicates(["load_month", "digest"])
     if batch_id:
         seen = batch.sparkSession.read.schema(DIGEST_SCHEMA).parquet(folder).where(F.col("batch_id") < batch_id)
         fresh = fresh.join(seen, ["load_month", "digest"], "left_anti")
     fresh = fresh.persist()
-    fresh.select("digest", "load_month").write.mode("overwrite").partitionBy("load_month").parquet(_batch_folder(folder, batch_id))
+    # One task writes a month's digests unless they are many, so that a batch adds few files.
+    fresh.select("digest", "load_month").hint("rebalance", "load_month").write.mode("overwrite").partitionBy("load_month").parquet(_batch_folder(folder, batch_id))
     return fresh
 
 

@@ -137,6 +137,19 @@ def test_stream_clean_equals_batch_and_survives_restart(spark):
         "duplicates_removed": 2, "invalid_dates_removed": 1, "invalid_coords_removed": 1, "rows_kept": 4}
 
 
+def test_reports_a_microsecond_apart_are_both_kept(spark):
+    base = _root()
+    report = _made_up_reports(spark)[0].limit(1)
+    rows = [report.withColumn("loaded_at", F.lit(datetime(2024, 1, 6, 8, 0, 0, us)).cast("timestamp_ntz")) for us in (1, 2, 2, 3)]
+    for i, df in enumerate((rows[0].union(rows[1]), rows[2].union(rows[3]))):
+        df.coalesce(1).write.parquet(os.path.join(base, "landing", f"a{i}"))
+    landing = os.path.join(base, "landing", "a*")
+    ST.start_clean_ingest(spark, landing, *(os.path.join(base, x) for x in ("out", "counts", "ckpt")), files_per_batch=1).awaitTermination()
+    assert ST.read_clean_table(spark, os.path.join(base, "out")).count() == 3
+    ST.start_daily_category_counts(spark, landing, os.path.join(base, "days"), os.path.join(base, "ckpt2"), files_per_batch=1).awaitTermination()
+    assert [r.incident_count for r in ST.read_latest_counts(spark, os.path.join(base, "days")).collect()] == [3]
+
+
 def test_stream_daily_counts(spark):
     base = _root()
     landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
