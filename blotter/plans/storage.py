@@ -21,9 +21,10 @@ from blotter.plans.common import FEATURES_SQL, cleaned, featured
 from blotter.plans.hotspots import labelled
 from blotter.session import cut_lineage, run_folder, warehouse_dir
 from blotter.sinks import store as S
+from blotter.sinks.deliveries import add_deliveries
 from blotter.schema import REPORT_COLUMNS
 from blotter.sinks.materialized import input_fingerprint
-from blotter.sinks.versions import current_version
+from blotter.sinks.versions import current_version, new_version
 from blotter.sources.tables import INCIDENT_REPORTS, read_reports, table_path
 
 _RAW = ", ".join(REPORT_COLUMNS)
@@ -153,6 +154,21 @@ def incident_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([tuple(audit.values())], cols)
 
 
+def delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the delivered-incidents table anew from all deliveries and show how each month of occurrence filled up."""
+    return add_deliveries(featured(spark, data_dir), new_version(os.path.join(warehouse_dir(spark), "delivered_incidents")))
+
+
+DELIVERY_REFRESH_SQL = FEATURES_SQL + """
+, added AS (
+  SELECT date_trunc('month', loaded_at)::DATE AS delivery_month, date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS rows_added
+  FROM features GROUP BY ALL
+), filled AS (
+  SELECT *, (sum(rows_added) OVER (PARTITION BY month ORDER BY delivery_month))::BIGINT AS rows_after FROM added
+)
+SELECT delivery_month, month, rows_after - rows_added AS rows_before, rows_added, rows_after FROM filled"""
+
+
 def _text(col) -> F.Column:
     return col.cast("string")
 
