@@ -17,7 +17,8 @@ from blotter.session import cut_lineage
 
 WIDTH = 5
 PERCENT = 80
-PARITIES = 4  # a power of two
+PARITIES = 2  # a power of two
+WORD_BUCKETS = 1 << 14
 EARLIER = 8  # tokens by which list rows tell that their sets have met before
 
 
@@ -34,40 +35,45 @@ def line_words(lines: DataFrame) -> DataFrame:
     return lines.select("id", F.split(F.trim(plain), " ").alias("words"))
 
 
-def _run_hash(word: Column | str, i: Column, width: int) -> Column:
-    """Hash of the ``width`` words from position ``i``, where ``word`` is; past the end there are only nulls, which a hash skips."""
-    return F.xxhash64(word, *(F.get("words", i + k) for k in range(1, width)))
+def rarity(lines: DataFrame) -> np.ndarray:
+    """Rarity level of each hash bucket of words, from all lines; at most a row for each bucket reaches the driver."""
+    # The outer form: for the other Spark adds a filter that splits all lines once more.
+    words = line_words(lines).select(F.explode_outer("words").alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().toPandas()
+    return S.rarity_levels(counts, WORD_BUCKETS)
 
 
-def line_shingles(lines: DataFrame, width: int) -> DataFrame:
-    """``id`` and ``runs``, the hashes of all runs of ``width`` words; a shorter line is one run."""
-    runs = F.transform("words", lambda word, i: _run_hash(word, i, width))
-    return line_words(lines).select("id", F.slice(runs, 1, F.greatest(F.size("words") - width + 1, F.lit(1))).alias("runs"))
+def _bucket(word: Column) -> Column:
+    return F.shiftrightunsigned(word, 64 - WORD_BUCKETS.bit_length() + 1).cast("int")
 
 
-def rarity(lines: DataFrame, width: int) -> np.ndarray:
-    """Rarity level of each hash bucket, from all lines; at most a row for each bucket reaches the driver."""
-    # One row for each word: generated code hashes the runs, which it can't do inside an array.
-    # The outer form: for the other Spark adds a filter that splits all lines once more.
-    at = line_words(lines).select("words", F.posexplode_outer("words").alias("i", "word"))
-    runs = at.where((F.col("i") == 0) | (F.col("i") <= F.size("words") - width)).select(_run_hash("word", F.col("i"), width).alias("run"))
-    return S.rarity_levels(runs.groupBy(F.shiftrightunsigned("run", 48).alias("bucket")).count().toPandas())
+def line_sets(lines: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
+    """``id``, signature ``s0`` and ``s1`` of its words, and ``tokens`` of every line: its distinct shingles, rarest first.
 
+    A shingle is a run of ``width`` words, and a shorter line is one.  It counts as
+    rare if its first word is: that takes far fewer counts than the shingles themselves, and
+    any order that all lines share finds the same pairs.
+    """
+    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+    hashes = line_words(lines).select("id", F.xxhash64("words").alias("s0"), F.xxhash64(F.lit(1), "words").alias("s1"), F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
 
-def line_sets(lines: DataFrame, width: int, levels: np.ndarray) -> DataFrame:
-    """``id`` and ``tokens`` of every line: its distinct shingles, rarest first."""
-    table = F.split(F.lit(",".join(map(str, levels << S.HASH_BITS))), ",").cast("array<bigint>")
-    ordered = F.transform("runs", lambda r: F.get(table, F.shiftrightunsigned(r, 48).cast("int")).bitwiseOR(F.shiftrightunsigned(r, 64 - S.HASH_BITS)))
-    return line_shingles(lines, width).select("id", F.array_distinct("runs").alias("runs")).select("id", F.sort_array(ordered).alias("tokens"))
+    def token(word: Column, i: Column) -> Column:
+        run = F.xxhash64(word, *(F.get("words", i + k) for k in range(1, width)))  # a hash skips the nulls past the end
+        rare = F.shiftleft(F.get(table, _bucket(word)), S.HASH_BITS)
+        return F.coalesce(rare.bitwiseOR(F.shiftrightunsigned(run, 64 - S.HASH_BITS)), F.lit(0))  # never null, which lets Spark sort plain numbers
+
+    runs = F.slice(F.transform("words", token), 1, F.greatest(F.size("words") - width + 1, F.lit(1)))
+    return hashes.select("id", "s0", "s1", F.sort_array(F.array_distinct(runs)).alias("tokens"))
 
 
 def described(sets: DataFrame, percent: int) -> DataFrame:
-    """Size, signature ``s0``, parities and prefix of every set."""
+    """Size, signature, parities and prefix of every set; sets too small to be similar and yet different have no prefix."""
     n = F.size("tokens")
     # The last six bits of a token choose a bit, those before them its word.
     parities = [F.expr(f"aggregate(tokens, 0L, (bits, t) -> bits ^ IF((t & {64 * (PARITIES - 1)}) = {64 * i}, shiftleft(1L, CAST(t & 63 AS INT)), 0L))").alias(f"b{i}")
                 for i in range(PARITIES)]
-    return sets.select("id", n.alias("n"), F.xxhash64("tokens").alias("s0"), *parities, F.slice("tokens", 1, S.prefix_length(n, percent)).alias("prefix"))
+    prefix = F.slice("tokens", 1, F.when(n * (100 - percent) >= percent, S.prefix_length(n, percent)).otherwise(0))
+    return sets.select("id", n.alias("n"), "s0", "s1", *parities, prefix.alias("prefix"))
 
 
 def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
@@ -76,7 +82,7 @@ def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, width: int,
     sets = cut_lineage(firsts.join(ends, "s0"))
     owners = S.rows_with(docs, sets.select("first.doc_id"), "doc_id")
     lines = document_lines(owners).join(sets.select(F.col("first").alias("id")), "id", "left_semi")
-    tokens = line_sets(lines, width, levels).withColumnRenamed("id", "first").join(sets, "first")
+    tokens = line_sets(lines, width, levels).select(F.col("id").alias("first"), "tokens").join(sets, "first")
     found = S.similar(pairs, cut_lineage(tokens.select(F.col("s0").alias("id"), "tokens")), percent)
     first = {k: sets.select(F.col("s0").alias(k), F.col("first").alias(f"{k}_first")) for k in ("id", "other")}
     later = F.col("id_first") > F.col("other_first")
@@ -95,11 +101,12 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     """
     docs = docs.select("doc_id", "text")
     texts = document_lines(docs)
-    levels = rarity(texts, width)
+    levels = rarity(texts)
     lines = cut_lineage(described(line_sets(texts, width, levels), percent))
-    firsts = cut_lineage(lines.groupBy("s0").agg(F.min("id").alias("first")))
-    sets = S.rows_with(lines, firsts.select(F.col("first").alias("id")), "id")
-    lists = cut_lineage(S.token_lists(sets.select(F.col("s0").alias("id"), "n", *(f"b{i}" for i in range(PARITIES)), "prefix"), EARLIER))
+    kept = ["n", *(f"b{i}" for i in range(PARITIES)), "prefix"]
+    sets = cut_lineage(lines.groupBy("s0", "s1").agg(F.min("id").alias("first"), *(F.any_value(c).alias(c) for c in kept)))
+    firsts = sets.select("s0", "first")
+    lists = cut_lineage(S.token_lists(sets.select(F.col("s0").alias("id"), *kept), EARLIER))
 
     # Most near copies are settled by a few comparisons each; only sets without an
     # earlier match yet are then compared with all others that the filters leave.
@@ -110,7 +117,7 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     rest = cut_lineage(S.list_pairs(probes, placed, percent, F.col("y.first") < F.col("x.first")))
     more = _verified(rest, firsts, docs, width, percent, levels).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found"))
     near = settled.union(more).join(firsts.withColumnRenamed("s0", "id"), "id").select(F.col("first").alias("id"), "found.*")
-    copies = lines.select("id", "s0").join(firsts, "s0").where("id != first").select("id", F.col("first").alias("match"), F.lit(1.0).alias("similarity"))
+    copies = lines.select("id", "s0", "s1").join(sets.select("s0", "s1", "first"), ["s0", "s1"]).where("id != first").select("id", F.col("first").alias("match"), F.lit(1.0).alias("similarity"))
     return copies.union(near).select(
         "id.doc_id", "id.line_no", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line_no").alias("match_line_no"), "similarity")
 

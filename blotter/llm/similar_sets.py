@@ -33,13 +33,13 @@ HASH_BITS = 48
 BROADCAST_IDS = 1_000_000
 
 
-def rarity_levels(counts: pd.DataFrame) -> np.ndarray:
+def rarity_levels(counts: pd.DataFrame, buckets: int = RARITY_BUCKETS) -> np.ndarray:
     """Level from 0 (rare) to 15 for each hash bucket, from ``bucket`` and ``count``.
 
     A level goes in front of a token's hash, so that sets sorted by token begin with
     rare ones.  Any shared order finds the same pairs; this one keeps lists short.
     """
-    n = np.zeros(RARITY_BUCKETS)
+    n = np.zeros(buckets)
     n[counts["bucket"].to_numpy(int)] = counts["count"].to_numpy(float)
     return np.clip(np.ceil(2 * np.log2(np.maximum(n, 1) / max(n.mean(), 1))), 0, RARITY_LEVELS - 1).astype(np.int64)
 
@@ -61,8 +61,9 @@ def token_lists(sets: DataFrame, earlier: int = 0) -> DataFrame:
     rows = sets.select(F.posexplode("prefix").alias("at", "token"), "id")
     by_token = Window.partitionBy("token").orderBy("id")
     shared = F.lag("at").over(by_token).isNotNull() | F.lead("at").over(by_token).isNotNull()
-    # Most tokens are in one set alone; only the others get the set's description.
-    rows = rows.withColumn("shared", shared).where("shared").drop("shared")
+    # Most tokens are in one set alone; only sets that list others are described.
+    rows = cut_lineage(rows.withColumn("shared", shared).where("shared").drop("shared"))
+    sets = rows_with(sets, rows, "id")
     if not earlier:
         return rows.join(sets.select("id", "n", *_parities(sets.columns)), "id")
     before = F.slice("prefix", F.greatest(F.col("at") - earlier + 1, F.lit(1)), F.least("at", F.lit(earlier)))
