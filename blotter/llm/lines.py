@@ -35,6 +35,11 @@ def line_words(lines: DataFrame) -> DataFrame:
     return lines.select("id", F.split(F.trim(plain), " ").alias("words"))
 
 
+def signed(words: DataFrame) -> DataFrame:
+    """``id`` and the signature ``s0`` and ``s1`` of each line's words."""
+    return words.select("id", F.xxhash64("words").alias("s0"), F.xxhash64(F.lit(1), "words").alias("s1"))
+
+
 def rarity(lines: DataFrame) -> np.ndarray:
     """Rarity level of each hash bucket of words, from all lines; at most a row for each bucket reaches the driver."""
     # The outer form: for the other Spark adds a filter that splits all lines once more.
@@ -102,22 +107,23 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     docs = docs.select("doc_id", "text")
     texts = document_lines(docs)
     levels = rarity(texts)
-    lines = cut_lineage(described(line_sets(texts, width, levels), percent))
+    lines = described(line_sets(texts, width, levels), percent)
     kept = ["n", *(f"b{i}" for i in range(PARITIES)), "prefix"]
-    sets = cut_lineage(lines.groupBy("s0", "s1").agg(F.min("id").alias("first"), *(F.any_value(c).alias(c) for c in kept)))
-    firsts = sets.select("s0", "first")
-    lists = cut_lineage(S.token_lists(sets.select(F.col("s0").alias("id"), *kept), EARLIER))
+    sets = cut_lineage(lines.groupBy("s0", "s1").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"), *(F.any_value(c).alias(c) for c in kept)))
+    lists = cut_lineage(S.token_lists(sets.select(F.col("s0").alias("id"), "first", *kept), EARLIER))
+    firsts = cut_lineage(lists.select(F.col("id").alias("s0"), "first").distinct())
 
     # Most near copies are settled by a few comparisons each; only sets without an
     # earlier match yet are then compared with all others that the filters leave.
     likely = cut_lineage(S.neighbour_pairs(lists, percent))
     settled = cut_lineage(_verified(likely, firsts, docs, width, percent, levels).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found")))
-    placed = lists.join(firsts.withColumnRenamed("s0", "id"), "id")
-    probes = placed.join(settled, "id", "left_anti")
-    rest = cut_lineage(S.list_pairs(probes, placed, percent, F.col("y.first") < F.col("x.first")))
+    probes = lists.join(settled, "id", "left_anti")
+    rest = cut_lineage(S.list_pairs(probes, lists, percent, F.col("y.first") < F.col("x.first")))
     more = _verified(rest, firsts, docs, width, percent, levels).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found"))
     near = settled.union(more).join(firsts.withColumnRenamed("s0", "id"), "id").select(F.col("first").alias("id"), "found.*")
-    copies = lines.select("id", "s0", "s1").join(sets.select("s0", "s1", "first"), ["s0", "s1"]).where("id != first").select("id", F.col("first").alias("match"), F.lit(1.0).alias("similarity"))
+    # Signatures are cheap to compute again; kept for all lines, they would take a third of the texts' size.
+    several = cut_lineage(sets.where("lines > 1").select("s0", "s1", "first"))
+    copies = S.rows_with(signed(line_words(texts)), several, "s0").join(several, ["s0", "s1"]).where("id != first").select("id", F.col("first").alias("match"), F.lit(1.0).alias("similarity"))
     return copies.union(near).select(
         "id.doc_id", "id.line_no", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line_no").alias("match_line_no"), "similarity")
 
