@@ -11,16 +11,15 @@ predicted recursively for all series at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.session import cut_lineage
+from blotter.operators.forest import Forest
 
 LAGS = (1, 2, 7, 14)
 WINDOWS = (7, 14)
@@ -111,28 +110,42 @@ def lag_matrix(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.column_stack(cols) if len(idx) else np.zeros((0, len(LAGS) + len(WINDOWS)))), idx
 
 
-def ridge_steps(y: np.ndarray, periods: pd.Series, days: pd.Series) -> list[float] | None:
-    """Forecasts of ``days``, which follow the daily counts ``y`` of ``periods``; None if too few of these have all features."""
+Fit = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], float]]
+
+
+def ridge_model(x: np.ndarray, y: np.ndarray) -> Callable[[np.ndarray], float]:
+    coef, b0 = fit_ridge(x, y, 1.0)
+    return lambda row: float(row @ coef + b0)
+
+
+def recursive_steps(fit: Fit, y: np.ndarray, periods: pd.Series, days: pd.Series) -> list[float] | None:
+    """Forecasts of ``days``, which follow the daily counts ``y`` of ``periods``; None if too few of these have all features.
+
+    ``fit`` learns from features and counts and returns a prediction function; each forecast is history for the next.
+    """
     lags, idx = lag_matrix(y)
     if len(idx) < MIN_FIT_ROWS:
         return None
-    coef, b0 = fit_ridge(np.hstack([lags, _calendar(periods)[idx]]), y[idx], 1.0)
+    predict = fit(np.hstack([lags, _calendar(periods)[idx]]), y[idx])
     hist = list(y)
     for calendar in _calendar(days):
-        feats = np.array(lag_row(hist, len(hist)) + list(calendar))
-        hist.append(max(0.0, float(feats @ coef + b0)))
+        hist.append(max(0.0, predict(np.array(lag_row(hist, len(hist)) + list(calendar)))))
     return hist[len(y):]
 
 
-def _ridge_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    area, y, train_periods, test = _series(pdf)
-    preds = ridge_steps(y, train_periods, test["period"])
-    if preds is None:
-        preds = [float(y.mean()) if len(y) else 0.0] * len(test)
-    return pd.DataFrame({
-        "area": area, "period": test["period"].to_numpy(), "actual": test["incident_count"].to_numpy(float),
-        "forecast": np.round(np.array(preds, dtype=float), 2),
-    })
+def _hold_out(split: DataFrame, fit: Fit) -> DataFrame:
+    """Forecast every area's test days by a model of its own; a series too short to learn from gets its mean."""
+    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
+        area, y, train_periods, test = _series(pdf)
+        preds = recursive_steps(fit, y, train_periods, test["period"])
+        if preds is None:
+            preds = [float(y.mean()) if len(y) else 0.0] * len(test)
+        return pd.DataFrame({
+            "area": area, "period": test["period"].to_numpy(), "actual": test["incident_count"].to_numpy(float),
+            "forecast": np.round(np.array(preds, dtype=float), 2),
+        })
+
+    return spread_series(split.select("area", "period", "incident_count", "split"), "area").groupBy("area").applyInPandas(forecast, FORECAST_SCHEMA)
 
 
 def spread_series(panel: DataFrame, *keys: str) -> DataFrame:
@@ -154,7 +167,12 @@ def spread_series(panel: DataFrame, *keys: str) -> DataFrame:
 
 def ridge(split: DataFrame) -> DataFrame:
     """Recursive ridge forecast per area from lag, trailing-mean and calendar features (alpha 1)."""
-    return spread_series(split.select("area", "period", "incident_count", "split"), "area").groupBy("area").applyInPandas(_ridge_group, FORECAST_SCHEMA)
+    return _hold_out(split, ridge_model)
+
+
+def random_forest(split: DataFrame, num_trees: int = 60, max_depth: int = 6, seed: int = 42) -> DataFrame:
+    """Recursive random-forest forecast per area, from the same features; each area has a forest of its own."""
+    return _hold_out(split, lambda x, y: Forest(x, y, num_trees, max_depth, seed).predict)
 
 
 def future_ridge(panel: DataFrame, keys: list[str], horizon: int = 14) -> DataFrame:
@@ -167,7 +185,7 @@ def future_ridge(panel: DataFrame, keys: list[str], horizon: int = 14) -> DataFr
         pdf = pdf.sort_values("period")
         y = pdf["incident_count"].to_numpy(float)
         days = pd.Series(pd.date_range(pdf["period"].iloc[-1], periods=horizon + 1)[1:])
-        steps = ridge_steps(y, pdf["period"], days)
+        steps = recursive_steps(ridge_model, y, pdf["period"], days)
         values = np.full(horizon, y.mean()) if steps is None else np.round(steps, 2)
         return pd.DataFrame(dict(zip(keys, key)) | {"period": days.dt.date, "forecast": values})
 
@@ -175,92 +193,6 @@ def future_ridge(panel: DataFrame, keys: list[str], horizon: int = 14) -> DataFr
     return rows.groupBy(*keys).applyInPandas(forecast, ", ".join(f"{k} string" for k in keys) + ", period date, forecast double")
 
 
-# ---------------------------------------------------------------- random forest
-
-
-def _lag_features_panel(split: DataFrame) -> DataFrame:
-    w = Window.partitionBy("area").orderBy("period")
-    cols = {f"lag_{k}": F.lag("incident_count", k).over(w).cast("double") for k in LAGS}
-    for n in WINDOWS:
-        frame = w.rowsBetween(-n, -1)
-        cols[f"rolling_mean_{n}"] = F.when(F.count("incident_count").over(frame) == n, F.avg("incident_count").over(frame))
-    p = F.col("period")
-    cols.update({"month": F.month(p).cast("double"), "day_of_week": F.weekday(p).cast("double"),
-                 "day_of_year": F.dayofyear(p).cast("double"), "quarter": F.quarter(p).cast("double")})
-    return split.withColumns(cols)
-
-
-def _hist_features(hist: Column, period: Column) -> dict[str, Column]:
-    feats = {f"lag_{k}": F.element_at(hist, -k) for k in LAGS}
-    for w in WINDOWS:
-        part = F.slice(hist, -w, w)
-        feats[f"rolling_mean_{w}"] = F.aggregate(part, F.lit(0.0), lambda acc, v: acc + v) / w
-    feats.update({"month": F.month(period).cast("double"), "day_of_week": F.weekday(period).cast("double"),
-                  "day_of_year": F.dayofyear(period).cast("double"), "quarter": F.quarter(period).cast("double")})
-    return feats
-
-
-CUT_EVERY = 7
-
-
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def random_forest(split: DataFrame, horizon: int = 14, num_trees: int = 60, max_depth: int = 6,
-                  seed: int = 42) -> DataFrame:
-    """Random-forest forecast of every area's test days, predicted step by step for all areas at once.
-
-    One spark.ml model is trained on the complete lag rows of all areas'
-    training days.  Each of the ``horizon`` steps builds one feature row per
-    area from the area's last 14 values (training tail, then predictions),
-    predicts, clips at 0 and appends; the step state is checkpointed.  Areas
-    with fewer than 15 complete rows get their training mean instead.
-    """
-    # The fit and every prediction step are separate jobs over the same panel:
-    # materialise it once instead of recomputing it from the raw reports each time.
-    split = cut_lineage(split)
-    train = _lag_features_panel(split).filter(F.col("split") == "train")
-    complete = train.dropna(subset=FEATURES)
-    n_complete = complete.groupBy("area").agg(F.count(F.lit(1)).alias("_rows"))
-    if complete.isEmpty():  # every series is too short to learn from
-        means = train.groupBy("area").agg(F.avg("incident_count").alias("_mean"))
-        return _test_rows(split, "area").join(means, "area", "left").select("area", "period", "actual", F.round("_mean", 2).alias("forecast"))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
-                               seed=seed, featureSubsetStrategy="all")
-    model = rf.fit(assembler.transform(complete.withColumn("label", F.col("incident_count").cast("double"))))
-
-    test = _test_rows(split, "area")
-    tail = (train.withColumn("_back", F.row_number().over(Window.partitionBy("area").orderBy(F.desc("period"))))
-            .filter(F.col("_back") <= max(LAGS)).groupBy("area")
-            .agg(F.sort_array(F.collect_list(F.struct("period", F.col("incident_count").cast("double").alias("v"))))
-                 .alias("_t"), F.max("period").alias("_last")))
-    state = cut_lineage(tail.select("area", F.transform("_t", lambda s: s.getField("v")).alias("hist"),
-                                    F.date_add("_last", 1).alias("period")))
-    # The state is one row per series; it is kept in memory between steps and
-    # checkpointed every CUT_EVERY steps so the lineage stays short.
-    steps, held = [], []
-    for i in range(horizon):
-        x = assembler.transform(state.withColumns(_hist_features(F.col("hist"), F.col("period"))))
-        pred = model.transform(x).select("area", "period", "hist", F.greatest(F.lit(0.0), "prediction").alias("p"))
-        pred = cut_lineage(pred) if (i + 1) % CUT_EVERY == 0 else pred.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(pred)
-        steps.append(pred.select("area", "period", "p"))
-        state = pred.select("area", F.slice(F.concat("hist", F.array("p")), 2, max(LAGS)).alias("hist"),
-                            F.date_add("period", 1).alias("period"))
-    preds = cut_lineage(_union_all(steps))
-    for h in held:
-        h.unpersist()
-    means = train.groupBy("area").agg(F.avg("incident_count").alias("_mean"))
-    out = (test.join(preds, ["area", "period"], "left").join(n_complete, "area", "left").join(means, "area", "left"))
-    fc = F.when(F.coalesce(F.col("_rows"), F.lit(0)) < MIN_FIT_ROWS, F.col("_mean")).otherwise(F.col("p"))
-    return out.select("area", "period", "actual", F.round(fc, 2).alias("forecast"))
-
-
 # ---------------------------------------------------------------- seasonal ARIMA
 
 

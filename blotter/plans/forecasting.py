@@ -71,7 +71,7 @@ def forecast_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_rf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive random-forest forecast (60 trees, depth 6, seed 42) of each area's hold-out days."""
-    return FC.random_forest(split_panel(spark, data_dir), HORIZON)
+    return FC.random_forest(split_panel(spark, data_dir))
 
 
 def forecast_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,7 @@ def all_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
         FC.naive(split).withColumns({"lower_bound": none, "upper_bound": none, "model": F.lit("Naive")}),
         FC.seasonal_naive(split).withColumns({"lower_bound": none, "upper_bound": none, "model": F.lit("Seasonal Naive")}),
         FC.sarima(split).drop("method").withColumn("model", F.lit("SARIMA")),
-        FC.random_forest(split, HORIZON).withColumns({"lower_bound": none, "upper_bound": none,
-                                                      "model": F.lit("Random Forest")}),
+        FC.random_forest(split).withColumns({"lower_bound": none, "upper_bound": none, "model": F.lit("Random Forest")}),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -217,7 +217,7 @@ def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per area and model with MAE, RMSE and MAPE; areas whose
     series is too short for a hold-out are left out of the split.
     """
-    long = PF.all_forecasts(spark, data_dir)
+    long = cut_lineage(PF.all_forecasts(spark, data_dir))  # logged and scored, but fitted once
     S.append_forecasts(long, warehouse_dir(spark), S.run_stamp()).count()
     return FC.metrics(long, ["area", "model"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blotter.operators import forecast as FC
+from blotter.operators.forest import Forest
 from blotter.operators.series import chrono_split
 
 
@@ -96,14 +97,31 @@ def test_sarima_falls_back_on_short_series(spark):
     assert {r.method for r in out} <= {"arima_fallback", "mean_fallback"}
 
 
-def test_random_forest_covers_every_test_day(spark, sf0001):
+def test_each_area_has_a_forest_of_its_own(spark, sf0001):
     from blotter.plans.series import area_daily
 
     split = chrono_split(area_daily(spark, sf0001), ["area"], 14)
-    got = FC.random_forest(split, 14, num_trees=10, max_depth=4)
-    test = split.filter(F.col("split") == "test")
-    assert got.count() == test.count()
-    assert got.filter(F.col("forecast").isNull() | (F.col("forecast") < 0)).count() == 0
+    together = {(r.area, r.period): r.forecast for r in FC.random_forest(split).collect()}
+    assert together.keys() == {(r.area, r.period) for r in split.where("split = 'test'").collect()}
+    assert min(together.values()) >= 0
+    area = split.groupBy("area").count().orderBy(F.desc("count")).first().area
+    alone = {(r.area, r.period): r.forecast for r in FC.random_forest(split.where(F.col("area") == area)).collect()}
+    assert len(alone) == 14 and alone.items() <= together.items()
+
+
+def test_forest_learns_steps_and_interactions():
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 8, (1500, 4)).astype(float)
+    y = np.where(x[:, 0] > 3, 10.0, 0.0) + np.where((x[:, 1] > 5) & (x[:, 2] < 2), 5.0, 0.0)
+    forest = Forest(x[:1000], y[:1000] + rng.normal(0, 0.5, 1000))
+    assert np.mean([abs(forest.predict(row) - want) for row, want in zip(x[1000:], y[1000:])]) < 0.3
+    assert Forest(np.ones((20, 2)), np.arange(20.0)).predict(np.ones(2)) == pytest.approx(9.5, abs=1)
+
+
+def test_weekly_pattern_is_forecast_by_the_forest(spark):
+    vals = [(10, 3, 3, 3, 3, 20, 30)[i % 7] for i in range(140)]
+    got = FC.random_forest(_split(spark, vals, 14)).orderBy("period").collect()
+    assert max(abs(r.forecast - r.actual) for r in got) < 1
 
 
 def test_future_days_equal_a_hold_out_of_the_same_days(spark):
