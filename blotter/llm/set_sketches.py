@@ -10,7 +10,6 @@ has no such band.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import similar_sets as S
-from blotter.llm.text_sets import whole_sets
+from blotter.llm.text_sets import sign_single_shingles, whole_sets
 from blotter.llm.tokens import distinct_per_text, mix, set_tokens, shingles, slices, words
 from blotter.operators.dbscan import connected_components
 from blotter.session import cut_lineage
@@ -87,9 +86,7 @@ def sketched(texts: DataFrame, width: int) -> DataFrame:
                 for k in range(2):
                     signs[k, filled] = np.add.reduceat(mix(tokens.astype(np.uint64) ^ np.uint64(0x5DEECE66D * k)), starts).view(np.int64)
                 held[filled] = registers(tokens, starts)
-            for i in np.flatnonzero(n == 1):  # the words themselves, for here one short hash would decide alone
-                first = b" ".join(batch.column("text")[i].as_buffer().to_pybytes().lower().split()[:width])
-                signs[:, i] = np.frombuffer(hashlib.blake2b(first, digest_size=16).digest(), np.int64)
+            sign_single_shingles(signs, batch.column("text"), n, width)
             buckets = 64 * len(PARITIES)
             odd = (np.bincount(text * buckets + tokens % buckets, minlength=batch.num_rows * buckets) & 1).astype(np.uint8)
             parities = np.packbits(odd.reshape(-1, buckets), axis=1).view(np.int64)

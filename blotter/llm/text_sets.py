@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,13 @@ def _sets(batch: pa.RecordBatch, width: int, levels: np.ndarray) -> tuple[np.nda
     return tokens, np.searchsorted(text, np.arange(batch.num_rows + 1))
 
 
+def sign_single_shingles(signs: np.ndarray, texts: pa.Array, n: np.ndarray, width: int) -> None:
+    """Put a 128-bit digest of the words into ``signs`` (2 by texts) for sets of one shingle, where one short hash would decide alone."""
+    for i in np.flatnonzero(n == 1):
+        first = b" ".join(texts[i].as_buffer().to_pybytes().lower().split()[:width])
+        signs[:, i] = np.frombuffer(hashlib.blake2b(first, digest_size=16).digest(), np.int64)
+
+
 def described(texts: DataFrame, width: int, percent: int, levels: np.ndarray, parities: int) -> DataFrame:
     """The set of each row of ``texts`` (id, text): size, two signatures, parities, spread over hash buckets, prefix."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,12 +61,15 @@ def described(texts: DataFrame, width: int, percent: int, levels: np.ndarray, pa
             for salt in (0, 0x5DEECE66D):
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens.astype(np.uint64) ^ np.uint64(salt)))])
                 signs.append((sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64))
+            signs = np.array(signs)
+            sign_single_shingles(signs, batch.column("text"), n, width)
             odd = (np.bincount(text * (64 * parities) + tokens % (64 * parities), minlength=len(n) * 64 * parities) & 1).astype(np.uint8)
             bits = np.packbits(odd.reshape(-1, 64 * parities), axis=1).view(np.int64)
             buckets = spread_sizes(n)
             starts = np.concatenate([[0], np.cumsum(buckets)])
             spread = np.bincount(starts[text] + (tokens >> 8) % buckets[text], minlength=starts[-1]).astype(np.int32)
-            length = np.where(n > 0, n + (-n * percent // 100) + 1, 0)  # n - ceil(n * percent / 100) + 1
+            # n - ceil(n * percent / 100) + 1; smaller sets can't be similar and yet different, so their signature is enough.
+            length = np.where(n * (100 - percent) >= percent, n + (-n * percent // 100) + 1, 0)
             inside = np.arange(len(tokens)) - offsets[text] < length[text]
             cuts = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

@@ -48,7 +48,7 @@ def made_up_texts(seed, copies=40):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_groups_equal_brute_force(spark, seed):
-    texts = made_up_texts(seed)
+    texts = [*made_up_texts(seed), "celecwrfua", "ixszowgbis"]  # the last two differ, but short hashes of them don't
     sets = [shingles(words(t), 3) for t in texts]
     parent = list(range(len(texts)))
 
