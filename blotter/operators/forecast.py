@@ -24,8 +24,6 @@ from blotter.operators.forest import Forest
 LAGS = (1, 2, 7, 14)
 WINDOWS = (7, 14)
 MIN_FIT_ROWS = 15
-FEATURES = [f"lag_{k}" for k in LAGS] + [f"rolling_mean_{w}" for w in WINDOWS] + [
-    "month", "day_of_week", "day_of_year", "quarter"]
 FORECAST_SCHEMA = "area string, period date, actual double, forecast double"
 INTERVAL_SCHEMA = ("area string, period date, actual double, forecast double, lower_bound double, "
                    "upper_bound double, method string")

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from blotter.operators import cleaning as C
 from blotter.operators import profile as P
+from blotter.operators import reliability as R
 from blotter.operators.privacy import suppress_pii
 from blotter.plans.common import FEATURES_SQL, cleaned, featured
 from blotter.schema import REPORT_COLUMNS
@@ -230,3 +231,26 @@ def pii_suppress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PII_SUPPRESS_SQL = "SELECT * EXCLUDE (victim_name) FROM incident_reports"
+
+
+def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, geocoding faults, reporting delay and changed categories of every feed."""
+    return R.feed_reliability(C.deduplicate(C.null_missing_tokens(read_reports(spark, data_dir))))
+
+
+FEED_RELIABILITY_SQL = FEATURES_SQL + """
+, totals AS (
+  SELECT feed_id, count(*)::BIGINT AS reports,
+    sum(null_cats + (incident_id IS NULL)::INT + (date IS NULL)::INT + (time IS NULL)::INT + (latitude IS NULL)::INT + (longitude IS NULL)::INT) * 10.0 / count(*) AS missing_pct,
+    count_if(NOT coord_ok) * 100.0 / count(*) AS unlocated_pct,
+    quantile_cont(date_diff('day', day, loaded_at::DATE), 0.5) AS median_delay_days, quantile_cont(date_diff('day', day, loaded_at::DATE), 0.9) AS p90_delay_days
+  FROM ann GROUP BY feed_id
+), spots AS (
+  SELECT feed_id, max(n) * 100.0 / sum(n) AS top_location_pct FROM (SELECT feed_id, count(*) AS n FROM ann WHERE coord_ok GROUP BY feed_id, lat, lon) GROUP BY feed_id
+), ids AS (
+  SELECT feed_id, count_if(n > 1) * 100.0 / count(*) AS recategorised_pct
+  FROM (SELECT feed_id, count(DISTINCT CASE WHEN crime_category <> 'Unknown' THEN crime_category END) AS n FROM ann WHERE incident_id IS NOT NULL GROUP BY feed_id, incident_id) GROUP BY feed_id
+)
+SELECT feed_id, reports, missing_pct::DOUBLE AS missing_pct, unlocated_pct::DOUBLE AS unlocated_pct, top_location_pct::DOUBLE AS top_location_pct,
+  median_delay_days::DOUBLE AS median_delay_days, p90_delay_days::DOUBLE AS p90_delay_days, recategorised_pct::DOUBLE AS recategorised_pct
+FROM totals LEFT JOIN spots USING (feed_id) LEFT JOIN ids USING (feed_id)"""
