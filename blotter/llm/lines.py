@@ -17,7 +17,7 @@ from blotter.session import cut_lineage
 
 WIDTH = 5
 PERCENT = 80
-PARITIES = 2  # a power of two
+PARITIES = 4  # a power of two
 WORD_BUCKETS = 1 << 14
 EARLIER = 8  # tokens by which list rows tell that their sets have met before
 
@@ -109,20 +109,21 @@ def repeated_lines(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     levels = rarity(texts)
     lines = described(line_sets(texts, width, levels), percent)
     kept = ["n", *(f"b{i}" for i in range(PARITIES)), "prefix"]
-    sets = cut_lineage(lines.groupBy("s0", "s1").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"), *(F.any_value(c).alias(c) for c in kept)))
-    lists = cut_lineage(S.token_lists(sets.select(F.col("s0").alias("id"), "first", *kept), EARLIER))
-    firsts = cut_lineage(lists.select(F.col("id").alias("s0"), "first").distinct())
+    sets = cut_lineage(lines.groupBy("s0", "s1").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"), *(F.any_value(c).alias(c) for c in kept)).select("s0", "s1", "first.*", "lines", *kept))
+    first = F.struct("doc_id", "line_no").alias("first")
+    lists = cut_lineage(S.token_lists(sets.select(F.col("s0").alias("id"), "doc_id", "line_no", *kept), EARLIER))
+    firsts = cut_lineage(lists.select(F.col("id").alias("s0"), first).distinct())
 
     # Most near copies are settled by a few comparisons each; only sets without an
     # earlier match yet are then compared with all others that the filters leave.
     likely = cut_lineage(S.neighbour_pairs(lists, percent))
     settled = cut_lineage(_verified(likely, firsts, docs, width, percent, levels).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found")))
-    probes = lists.join(settled, "id", "left_anti")
-    rest = cut_lineage(S.list_pairs(probes, lists, percent, F.col("y.first") < F.col("x.first")))
+    probes = S.rows_with(lists, settled, "id", "left_anti")
+    rest = cut_lineage(S.list_pairs(probes, lists, percent, F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no")))
     more = _verified(rest, firsts, docs, width, percent, levels).groupBy("id").agg(F.min(F.struct("match", "similarity")).alias("found"))
     near = settled.union(more).join(firsts.withColumnRenamed("s0", "id"), "id").select(F.col("first").alias("id"), "found.*")
     # Signatures are cheap to compute again; kept for all lines, they would take a third of the texts' size.
-    several = cut_lineage(sets.where("lines > 1").select("s0", "s1", "first"))
+    several = cut_lineage(sets.where("lines > 1").select("s0", "s1", first))
     copies = S.rows_with(signed(line_words(texts)), several, "s0").join(several, ["s0", "s1"]).where("id != first").select("id", F.col("first").alias("match"), F.lit(1.0).alias("similarity"))
     return copies.union(near).select(
         "id.doc_id", "id.line_no", F.col("match.doc_id").alias("match_doc_id"), F.col("match.line_no").alias("match_line_no"), "similarity")

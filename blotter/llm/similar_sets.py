@@ -139,7 +139,7 @@ def similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
         F.col("both") * 100 >= F.col("either") * percent).select("id", "other", (F.col("both") / F.col("either")).alias("similarity"))
 
 
-def rows_with(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` is in ``ids``, without moving them while the ids are few."""
+def rows_with(rows: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``key`` is in ``ids`` (``left_anti``: is not), without moving them while the ids are few."""
     ids = cut_lineage(ids.select(key).distinct())
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_semi")
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)
