@@ -146,6 +146,7 @@ def _area_variation(features: DataFrame) -> DataFrame:
            "Average daily incident counts differ significantly between geographic areas.")
     no = "No statistically significant variation across areas (F = %.2f, p = %.4f >= 0.05)."
     text = (F.when(F.col("status") == "error", "Insufficient areas with data for ANOVA.")
+            .when(F.col("_f").isNull() | F.isnan("_f"), "The test is undefined: daily incident counts do not vary within any area.")
             .when(F.col("p_value") < 0.05, F.format_string(yes, "_f", "p_value"))
             .otherwise(F.format_string(no, "_f", "p_value")))
     return _anova(features, "area", "date").select(

@@ -15,6 +15,7 @@ from blotter.operators import forecast as FC
 from blotter.operators import hotspots as H
 from blotter.operators import profile as P
 from blotter.operators.features import add_features
+from blotter.operators.privacy import is_pii_name
 from blotter.operators.series import zero_filled_counts
 from blotter.plans import forecasting as PF
 from blotter.plans.common import FEATURES_SQL, cleaned, featured
@@ -142,10 +143,13 @@ def incident_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports -> cleaned, featured, stored incidents plus appended quality metrics; returns the audit.
 
     The cleaning counters are observed on the same job that writes the table.
-    Personal-data columns are never stored (the table keeps eight columns).
+    Personal-data columns are never stored (the table keeps eight columns); their names
+    are listed in ``incident_personal_data``.
     """
-    root = warehouse_dir(spark)
-    run = C.clean_reports(read_reports(spark, data_dir))
+    root, reports = warehouse_dir(spark), read_reports(spark, data_dir)
+    flagged = [(c,) for c in reports.columns if is_pii_name(c)]
+    S.replace_table(spark.createDataFrame(flagged, "column_name string"), root, "incident_personal_data")
+    run = C.clean_reports(reports)
     observed, obs = C.observe_audit(run.annotated)
     S.write_incidents(add_features(C.canonical_rows(observed)), root)
     audit = C.audit_row_from_metrics(obs.get)

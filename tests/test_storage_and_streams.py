@@ -31,6 +31,16 @@ def test_incident_table_replaced_and_eight_columns(spark, sf0001):
     assert len(months) > 12
 
 
+def test_refresh_flags_personal_data_and_returns_the_audit(spark, sf0001):
+    from blotter.plans import cleaning, storage
+    from blotter.session import warehouse_dir
+    from blotter.sinks.versions import current_version
+
+    assert storage.incident_refresh(spark, sf0001).first() == cleaning.clean_audit(spark, sf0001).first()
+    flagged = spark.read.parquet(current_version(spark, os.path.join(warehouse_dir(spark), "incident_personal_data")))
+    assert [r.column_name for r in flagged.collect()] == ["victim_name"]
+
+
 def test_quality_log_appends(spark):
     root = _root()
     m = spark.createDataFrame([("completeness", 99.2), ("validity", 98.5)], "metric string, value double")
