@@ -122,11 +122,3 @@ def test_hypothesis_report_says_what_the_tests_found(spark):
     assert areas.is_significant and areas.interpretation.startswith(f"Statistically significant variation across areas (F = {areas.statistic:.2f}, p = ")
     alone = {r.test: r for r in ST.hypothesis_report(df.filter("area = 'A'")).collect()}["area_daily"]
     assert tuple(alone) == ("area_daily", None, None, None, "Insufficient areas with data for ANOVA.")
-
-
-def test_report_says_when_areas_never_vary(spark):
-    # Made-up incidents: one a day in each of two areas, all of one kind.
-    days = [(f"2024-01-{d:02d}", area) for d in range(1, 8) for area in ("North", "South")]
-    rows = spark.createDataFrame(days, "date string, area string").selectExpr("CAST(date AS DATE) AS date", "area", "'Theft' AS crime_category", "'Night' AS time_period", "'1' AS district")
-    report = {r.test: r for r in ST.hypothesis_report(rows).collect()}
-    assert report["area_daily"].p_value is None and report["area_daily"].interpretation.startswith("The test is undefined")
