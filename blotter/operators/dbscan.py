@@ -12,10 +12,12 @@ Design (no ball tree, no pair explosion inside dense areas):
 4. Neighbour counts: each location meets the occupied cells around it; a cell
    whose bounding box lies wholly inside (outside) the eps-ball adds its whole
    weight (nothing), only boundary cells are checked point by point with the
-   haversine formula.
+   haversine formula.  Labels need no counts in crowded cells: a cell that holds
+   ``min_samples`` rows has core locations only.
 5. Core locations are linked cell to cell (all core points of one cell are
-   mutually reachable); connected components of core cells are found by
-   min-label propagation with pointer jumping, checkpointed each round.
+   mutually reachable).  Two crowded cells are split into nested parts until the
+   parts' boxes decide whether any two points are close enough.  Connected
+   components of core cells are found by alternating star rounds.
 6. Clusters are numbered by the smallest row position of their core rows;
    a border row takes the smallest cluster number among the core points in
    reach; everything else is noise (-1).
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +40,8 @@ from blotter.session import cut_lineage
 _BITS = 21
 _OFFSET = 1 << (_BITS - 1)
 _SAFE = 1e-9
+_PART_BITS = 16  # for each axis of a part's number inside its cell
+_PART_POINTS = 32  # parts with at most so many locations are compared point by point
 
 
 @dataclass(frozen=True)
@@ -129,15 +134,8 @@ def _point_cell_pairs(locs: DataFrame, boxes: DataFrame, params: DbscanParams, p
     return j.filter(F.col("kind").isNotNull())
 
 
-def _cell_pairs(boxes: DataFrame, params: DbscanParams) -> DataFrame:
-    """Neighbouring occupied cell pairs (a_cell, b_cell) classified by their bounding boxes.
-
-    'full': every point pair across the two boxes is within eps; 'partial':
-    some may be; pairs that cannot hold a neighbour pair are dropped.
-    """
-    a_boxes = boxes.select(F.col("cell").alias("a_cell"), *[F.col(f"b_{a}{i}").alias(f"a_{a}{i}")
-                                                          for a in "xyz" for i in "01"])
-    pairs = _neighbour_cells(boxes.select("cell", "cx", "cy", "cz"), boxes).join(a_boxes, "a_cell")
+def _box_kind(params: DbscanParams) -> Column:
+    """'full' if all points of the boxes a and b are within eps, 'partial' if some may be, else null."""
     dmin2 = F.lit(0.0)
     dmax2 = F.lit(0.0)
     for a in "xyz":
@@ -147,18 +145,22 @@ def _cell_pairs(boxes: DataFrame, params: DbscanParams) -> DataFrame:
         dmin2, dmax2 = dmin2 + gap * gap, dmax2 + far * far
     c = params.chord
     lo, hi = (c * (1 - _SAFE)) ** 2, (c * (1 + _SAFE)) ** 2
-    pairs = pairs.withColumn("kind", F.when(dmax2 <= lo, "full").when(dmin2 > hi, None).otherwise("partial"))
-    return pairs.filter(F.col("kind").isNotNull())
+    return F.when(dmax2 <= lo, "full").when(dmin2 > hi, None).otherwise("partial")
 
 
-def _points_vs_boxes(pts: DataFrame, pairs: DataFrame, params: DbscanParams) -> DataFrame:
-    """Points of each pair's a_cell classified against the b_cell box ('full' or 'partial')."""
-    probe = pts.join(pairs, "a_cell")
-    p_min, p_max = _box_distances("b_")
-    c = params.chord
-    lo, hi = (c * (1 - _SAFE)) ** 2, (c * (1 + _SAFE)) ** 2
-    probe = probe.withColumn("pkind", F.when(p_max <= lo, "full").when(p_min > hi, None).otherwise("partial"))
-    return probe.filter(F.col("pkind").isNotNull())
+def _part(params: DbscanParams, level: int) -> Column:
+    """Number of a point's part when its cell is cut ``4 ** level`` times along each axis."""
+    cuts = 4 ** level
+    axes = [F.floor(F.col(a) / (params.cell_side / cuts)).cast("long") - F.col(f"c{a}").cast("long") * cuts for a in "xyz"]
+    return F.shiftleft(axes[0], 2 * _PART_BITS) + F.shiftleft(axes[1], _PART_BITS) + axes[2]
+
+
+def _parts(core: DataFrame, params: DbscanParams, level: int, prefix: str) -> DataFrame:
+    """Box and number of locations of each part, with the part of the level above that holds it."""
+    keyed = core.withColumns({"part": _part(params, level), "above": _part(params, max(level - 1, 0))})
+    boxes = keyed.groupBy("cell", "above", "part").agg(
+        F.count(F.lit(1)).alias("n"), *[F.min(a).alias(f"{a}0") for a in "xyz"], *[F.max(a).alias(f"{a}1") for a in "xyz"])
+    return boxes.select(*[F.col(c).alias(f"{prefix}{c}") for c in boxes.columns])
 
 
 def _within(params: DbscanParams) -> Column:
@@ -175,20 +177,20 @@ def _within(params: DbscanParams) -> Column:
     return F.when(d2 <= lo, F.lit(True)).when(d2 > hi, F.lit(False)).otherwise(exact)
 
 
-def neighbour_counts(locs: DataFrame, params: DbscanParams) -> DataFrame:
-    """Per location: rows within eps (own rows included) and the core flag.
+def neighbour_counts(locs: DataFrame, params: DbscanParams, among: DataFrame | None = None) -> DataFrame:
+    """Per location: rows of ``among`` (default: ``locs``) within eps, own rows included, and the core flag.
 
     Each location meets the occupied cells around it: a cell box wholly within
     eps adds its whole weight, a box wholly outside adds nothing, and only the
     boundary cells are checked point against point.
     """
-    boxes = _boxes(locs, "b_")
-    pairs = _point_cell_pairs(locs, boxes, params, "b_")
+    among = locs if among is None else among
+    pairs = _point_cell_pairs(locs, _boxes(among, "b_"), params, "b_")
     full = pairs.filter(F.col("kind") == "full").groupBy("latitude", "longitude").agg(F.sum("b_w").alias("n_full"))
     partial = pairs.filter(F.col("kind") == "partial").select("latitude", "longitude", "x", "y", "z", "b_cell")
-    others = locs.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"),
-                         F.col("longitude").alias("b_lon"), F.col("w").alias("b_pw"),
-                         F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("z").alias("b_z"))
+    others = among.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"),
+                          F.col("longitude").alias("b_lon"), F.col("w").alias("b_pw"),
+                          F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("z").alias("b_z"))
     checked = (partial.join(others, "b_cell").filter(_within(params))
                .groupBy("latitude", "longitude").agg(F.sum("b_pw").alias("n_part")))
     counts = (locs.join(full, ["latitude", "longitude"], "left").join(checked, ["latitude", "longitude"], "left")
@@ -196,6 +198,20 @@ def neighbour_counts(locs: DataFrame, params: DbscanParams) -> DataFrame:
     return counts.withColumn("is_core", F.col("neighbor_count") >= params.min_samples).drop("n_full", "n_part")
 
 
+def core_flags(locs: DataFrame, params: DbscanParams) -> DataFrame:
+    """The locations with ``is_core``, counting neighbours only for those in thinly filled cells.
+
+    Any two points of a cell are neighbours, so ``min_samples`` rows in one cell make
+    all its locations core ones.  The other cells hold few locations each, so the
+    comparisons grow in line with the locations around them.
+    """
+    rows = locs.groupBy("cell").agg(F.sum("w").alias("cell_rows"))
+    crowded = rows.filter(F.col("cell_rows") >= params.min_samples).select("cell")
+    thin = cut_lineage(locs.join(crowded, "cell", "left_anti"))
+    counted = neighbour_counts(thin, params, locs).drop("neighbor_count")
+    return locs.join(crowded, "cell", "left_semi").withColumn("is_core", F.lit(True)).unionByName(counted)
+
+
 def _reach(locs: DataFrame, core: DataFrame, params: DbscanParams) -> DataFrame:
     """(location, core cell) pairs where some core point of the cell lies within eps."""
     boxes = _boxes(core, "b_")
@@ -209,26 +225,41 @@ def _reach(locs: DataFrame, core: DataFrame, params: DbscanParams) -> DataFrame:
     return full.unionByName(hit).dropDuplicates()
 
 
-def _core_edges(core: DataFrame, params: DbscanParams) -> DataFrame:
-    """Pairs of core cells (src < dst) holding at least one pair of core points within eps.
+def linked_and_open_parts(core: DataFrame, params: DbscanParams) -> tuple[DataFrame, DataFrame, int]:
+    """Cell pairs that boxes link (a_cell < b_cell), the pairs of parts still to compare, and the parts' level.
 
-    Decided from the two cells' core bounding boxes where possible; only
-    undecided cell pairs look at points, and then only at the core points of
-    the smaller-id cell against the other cell.
+    The parts of an undecided pair are split in four along each axis, level by level,
+    while one of them is crowded; a pair of cells is done as soon as two of its parts
+    lie wholly within eps.
     """
-    pairs = _cell_pairs(_boxes(core, "b_"), params).filter(F.col("a_cell") < F.col("b_cell"))
-    sure = pairs.filter(F.col("kind") == "full").select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
-    open_pairs = pairs.filter(F.col("kind") == "partial").select(
-        "a_cell", "b_cell", *[f"b_{a}{i}" for a in "xyz" for i in "01"])
-    pts = core.select("latitude", "longitude", "x", "y", "z", F.col("cell").alias("a_cell"))
-    probe = _points_vs_boxes(pts, open_pairs, params)
-    by_box = probe.filter(F.col("pkind") == "full").select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))
-    others = core.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
-                         F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("z").alias("b_z"))
-    probe = probe.select("latitude", "longitude", "x", "y", "z", "a_cell", "b_cell", "pkind")
-    by_point = (probe.filter(F.col("pkind") == "partial").join(others, "b_cell").filter(_within(params))
-                .select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")))
-    return sure.unionByName(by_box).unionByName(by_point).dropDuplicates()
+    cells = core.select("cell", "cx", "cy", "cz").dropDuplicates(["cell"])
+    near = _neighbour_cells(cells, cells).filter(F.col("a_cell") < F.col("b_cell"))
+    pairs = near.withColumns({"a_above": F.lit(0).cast("long"), "b_above": F.lit(0).cast("long")})
+    linked, level = [], 0
+    while True:
+        a_parts, b_parts = (_parts(core, params, level, k) for k in ("a_", "b_"))
+        kinds = cut_lineage(pairs.join(a_parts, ["a_cell", "a_above"]).join(b_parts, ["b_cell", "b_above"])
+                            .withColumn("kind", _box_kind(params)).filter(F.col("kind").isNotNull())
+                            .select("a_cell", "b_cell", "a_part", "b_part", "a_n", "b_n", "kind"))
+        linked.append(kinds.filter(F.col("kind") == "full").select("a_cell", "b_cell").distinct())
+        undecided = kinds.join(linked[-1], ["a_cell", "b_cell"], "left_anti")
+        crowd = undecided.agg(F.max(F.greatest("a_n", "b_n"))).first()[0] or 0
+        if crowd <= _PART_POINTS or 4 ** (level + 1) >= 1 << _PART_BITS:
+            return reduce(DataFrame.unionByName, linked), undecided, level
+        pairs = undecided.select("a_cell", "b_cell", F.col("a_part").alias("a_above"), F.col("b_part").alias("b_above"))
+        level += 1
+
+
+def _core_edges(core: DataFrame, params: DbscanParams) -> DataFrame:
+    """Pairs of core cells (src < dst) holding at least one pair of core points within eps."""
+    linked, undecided, level = linked_and_open_parts(core, params)
+    points = core.select("cell", _part(params, level).alias("part"), "latitude", "longitude", "x", "y", "z")
+    probes = points.withColumnsRenamed({"cell": "a_cell", "part": "a_part"})
+    others = points.select(F.col("cell").alias("b_cell"), F.col("part").alias("b_part"), F.col("latitude").alias("b_lat"),
+                           F.col("longitude").alias("b_lon"), *[F.col(a).alias(f"b_{a}") for a in "xyz"])
+    by_point = (undecided.join(probes, ["a_cell", "a_part"]).join(others, ["b_cell", "b_part"]).filter(_within(params))
+                .select("a_cell", "b_cell"))
+    return linked.unionByName(by_point).select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")).dropDuplicates()
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -267,20 +298,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 class DbscanResult:
-    """Lazy results of one clustering run; neighbour counts are computed once and shared."""
+    """Lazy results of one clustering run; labels do without the exact neighbour counts."""
 
     def __init__(self, points: DataFrame, params: DbscanParams, order: list[str]):
         # Read twice (locations, then labels back onto rows): materialise the narrow projection once.
         points = cut_lineage(points)
         self.points = points
         self.params = params
-        self.counts = cut_lineage(neighbour_counts(cut_lineage(locations(points, params, order)), params))
+        self.locations = cut_lineage(locations(points, params, order))
         self._labels: DataFrame | None = None
 
     @property
     def core(self) -> DataFrame:
         """Per location: latitude, longitude, point_weight, neighbor_count, is_core."""
-        return self.counts.select("latitude", "longitude", F.col("w").cast("long").alias("point_weight"),
+        return neighbour_counts(self.locations, self.params).select("latitude", "longitude", F.col("w").cast("long").alias("point_weight"),
                                   "neighbor_count", "is_core")
 
     @property
@@ -291,9 +322,10 @@ class DbscanResult:
         return self._labels
 
     def _label_rows(self) -> DataFrame:
-        counts, params = self.counts, self.params
-        core = counts.filter("is_core")
-        reach = cut_lineage(_reach(counts.filter(~F.col("is_core")), core, params))
+        params = self.params
+        flagged = cut_lineage(core_flags(self.locations, params))
+        core, rest = flagged.filter("is_core"), flagged.filter(~F.col("is_core"))
+        reach = cut_lineage(_reach(rest, core, params))
         core_cells = core.groupBy(F.col("cell").alias("v")).agg(F.min("first_key").alias("first_key"))
         comp = connected_components(core_cells.select("v"), _core_edges(core, params))
         firsts = core_cells.join(comp, "v").groupBy("label").agg(F.min("first_key").alias("k"))
@@ -302,7 +334,7 @@ class DbscanResult:
         cell_cluster = cut_lineage(comp.join(numbered.select("label", "cluster_id"), "label")
                                    .select(F.col("v").alias("b_cell"), "cluster_id"))
         loc_core = core.select("latitude", "longitude", F.col("cell").alias("b_cell")).join(cell_cluster, "b_cell")
-        border = (counts.filter(~F.col("is_core")).select("latitude", "longitude")
+        border = (rest.select("latitude", "longitude")
                   .join(reach, ["latitude", "longitude"]).join(cell_cluster, "b_cell")
                   .groupBy("latitude", "longitude").agg(F.min("cluster_id").alias("cluster_id")))
         loc_label = loc_core.select("latitude", "longitude", "cluster_id").unionByName(border)

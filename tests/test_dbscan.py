@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from blotter.operators.dbscan import DbscanParams, dbscan
+from blotter.operators.dbscan import DbscanParams, core_flags, dbscan, linked_and_open_parts, locations
 from blotter.plans import hotspots as HP
 from brute import R_KM, dbscan_sequential
 
@@ -67,3 +67,27 @@ def test_dbscan_too_few_points_is_all_noise(spark):
     assert {r.cluster_id for r in res.labels.collect()} == {-1}
     core = res.core.collect()
     assert len(core) == 1 and core[0].neighbor_count == 5 and not core[0].is_core
+
+
+def _dense_blocks(n):
+    """Made-up city blocks: two crowded ones whose nearest points are about 0.5 km apart, and a thin one."""
+    rnd = random.Random(11)
+    blocks = [(0.0, 0.0, n), (0.0, 0.748, n), (0.6, 0.0, 12)]
+    return [_offset(37.77, -122.41, north + rnd.uniform(0, 0.25), east + rnd.uniform(0, 0.25)) for north, east, k in blocks for _ in range(k)]
+
+
+def test_crowded_cells_are_split_and_keep_their_labels(spark):
+    rows = [(i, *p) for i, p in enumerate(_dense_blocks(400))]
+    got = {r.k: r.cluster_id for r in dbscan(spark.createDataFrame(rows, "k int, latitude double, longitude double"), DbscanParams(0.5, 15), ["k"]).labels.collect()}
+    assert [got[r[0]] for r in rows] == dbscan_sequential(rows, 0.5, 15)
+
+
+def test_point_comparisons_grow_in_line_with_the_points(spark):
+    def comparisons(n):
+        params = DbscanParams(0.5, 15)
+        rows = spark.createDataFrame([(i, *p) for i, p in enumerate(_dense_blocks(n))], "k int, latitude double, longitude double")
+        core = core_flags(locations(rows, params, ["k"]), params).filter("is_core")
+        return linked_and_open_parts(core, params)[1].selectExpr("coalesce(sum(a_n * b_n), 0)").first()[0]
+
+    few, many = comparisons(1_000), comparisons(8_000)
+    assert many <= 8 * max(few, 1_000)
