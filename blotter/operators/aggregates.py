@@ -193,10 +193,15 @@ class IncidentFilter:
     days_of_week: list[str] = field(default_factory=list)
 
     def conditions(self, df: DataFrame) -> list[Column]:
-        """One condition for each criterion that is set and whose column ``df`` has."""
+        """One condition for each criterion that is set and whose column ``df`` has.
+
+        In a table with a folder for each ``year_month``, the dates also select folders.
+        """
         preds = []
         if self.date_from and self.date_to and "date" in df.columns:
             preds.append(F.col("date").between(F.lit(self.date_from).cast("date"), F.lit(self.date_to).cast("date")))
+            if "year_month" in df.columns:
+                preds.append(F.col("year_month").between(self.date_from[:7], self.date_to[:7]))
         for col, values in (("crime_category", self.categories), ("area", self.areas), ("district", self.districts),
                             ("time_period", self.time_periods), ("day_of_week", self.days_of_week)):
             if values and col in df.columns:

@@ -21,18 +21,23 @@ def cleaned(spark: SparkSession, data_dir: str) -> Cleaned:
     return clean_reports(read_reports(spark, data_dir))
 
 
-def featured(spark: SparkSession, data_dir: str) -> DataFrame:
+def featured_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned incidents with calendar and time-of-day features.
 
     Built once per version of the raw reports and stored (partitioned by
     year-month); later queries read the stored table, pruning columns and
-    months, instead of re-cleaning the raw reports.
+    months, instead of re-cleaning the raw reports.  ``year_month`` (yyyy-MM) comes
+    after the other columns.
     """
-    columns = [*CLEAN_COLUMNS, *FEATURE_COLUMNS]
     table = materialized(spark, "incident_features", [table_path(data_dir, INCIDENT_REPORTS)],
                          lambda: add_features(cleaned(spark, data_dir).rows), partition_by="year_month",
-                         date_col="date")
-    return table.select(*columns)
+                         date_col="date", keep_folders=True)
+    return table.select(*CLEAN_COLUMNS, *FEATURE_COLUMNS, "year_month")
+
+
+def featured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned incidents with their features, without the month folder."""
+    return featured_by_month(spark, data_dir).drop("year_month")
 
 
 def _sql_str(s: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from blotter.operators import aggregates as A
 from blotter.operators import spatial as S
 from blotter.operators.series import zero_filled_counts
-from blotter.plans.common import FEATURES_SQL, cleaned, featured
+from blotter.plans.common import FEATURES_SQL, cleaned, featured, featured_by_month
 
 # Parameters of the standard dashboard filter (a date window, two categories, two areas,
 # night and evening, Friday and Saturday; no district condition).
@@ -178,7 +178,7 @@ FROM r WHERE rk = 1"""
 
 def filter_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featured incidents matching the dashboard filter (all conditions ANDed)."""
-    rows = DASHBOARD_FILTER.apply(featured(spark, data_dir))
+    rows = DASHBOARD_FILTER.apply(featured_by_month(spark, data_dir))
     return rows.select("incident_id", "datetime", "crime_category", "area", "district", "time_period",
                        "day_of_week", "latitude", "longitude", "loaded_at")
 

@@ -34,10 +34,11 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
-                 partition_by: str | None = None, date_col: str | None = None) -> DataFrame:
+                 partition_by: str | None = None, date_col: str | None = None, keep_folders: bool = False) -> DataFrame:
     """Read table ``name`` derived from ``inputs``, writing it first if this input version has none.
 
-    Sessions that build the same table at once each write a folder of their own.
+    With ``keep_folders`` the result has the column of its month folders, so that a
+    condition on it skips files.  Sessions that build the same table at once each write a folder of their own.
     """
     digest = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:12]
     state = hashlib.sha256("\n".join(input_fingerprint(spark, p) for p in inputs).encode()).hexdigest()[:16]
@@ -53,4 +54,4 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build: Calla
         else:
             rows.write.parquet(data)
     out = spark.read.parquet(data)
-    return out.drop(partition_by) if partition_by and date_col else out
+    return out.drop(partition_by) if partition_by and date_col and not keep_folders else out

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.operators.aggregates import IncidentFilter
 from blotter.operators.dbscan import DbscanParams, dbscan
 from blotter.operators.stats import chi_square
-from blotter.plans import storage
+from blotter.plans import exploration, storage
 from blotter.plans.hotspots import ROW_ORDER
 from blotter.sinks import store
 from blotter.sinks.report import render_markdown
@@ -66,6 +66,12 @@ def test_filters_reach_the_scan(spark):
     assert "In(crime_category" in chosen._jdf.queryExecution().toString() or "EqualTo(crime_category" in chosen._jdf.queryExecution().toString()
 
 
+def test_a_date_range_reads_only_its_months(spark, sf0001):
+    plan = exploration.filter_multi(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    folders = plan[plan.index("PartitionFilters:"):].split("]")[0]
+    assert "2021-03" in folders and "2022-08" in folders
+
+
 def test_a_long_report_is_rendered_whole(spark):
     rows = spark.range(300).selectExpr("'category' AS section", "CAST(id AS INT) AS rank", "concat('item ', id) AS item", "'count' AS metric", "'1' AS value")
     kpis = rows.withColumn("section", F.lit("kpi")).withColumn("metric", F.concat(F.lit("m"), "rank"))
