@@ -4,7 +4,9 @@ Three kinds are credentials by their form alone: an assignment to a telling name
 a cloud access identifier, and a long hexadecimal string.  Other parts are weak:
 an account name, a random-looking string or a service address says little by
 itself.  They are joined by position, and a weak part counts only if a
-complementary part lies within the same scope.
+complementary part lies within the same scope.  A random-looking string needs the
+identifier or account that it would unlock: beside an address alone, most such
+strings are long names.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ ENDPOINT = re.compile(r"""(?ai:\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|a
 # In the order in which spans that begin together are listed.
 KINDS = ("assign", "access", "hex", "account", "random", "endpoint")
 STRONG = KINDS[:3]
-COMPLEMENTS = {"account": ("assign", "hex", "random"), "random": ("access", "account", "endpoint"),
-               "endpoint": ("assign", "access", "hex", "random")}
+COMPLEMENTS = {"account": ("assign", "hex", "random"), "random": ("access", "account"),
+               "endpoint": ("assign", "access", "hex")}
 SCOPE = 200  # code points between two parts of one credential
 
 
@@ -80,7 +82,10 @@ def linked_spans(text: str, strong: list[tuple[int, int, str]], scope: int = SCO
         at = bisect_right(spans, (e + scope, 0))
         return at > 0 and spans[at - 1][1] >= s - scope
 
-    return [(s, e, kind) for s, e, kind in weak if any(near(s, e, other) for other in COMPLEMENTS[kind])]
+    confirmed = {(s, e, kind) for s, e, kind in weak if any(near(s, e, other) for other in COMPLEMENTS[kind])}
+    # An address also belongs to a random string that an identifier or account has confirmed.
+    by_kind["random"] = sorted((s, e) for s, e, kind in confirmed if kind == "random")
+    return [x for x in weak if x in confirmed or (x[2] == "endpoint" and near(x[0], x[1], "random"))]
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
