@@ -21,9 +21,9 @@ from blotter.session import cut_lineage
 FIT_ROWS = 20_000  # labelled rows that the model is fitted on, chosen by a hash of their id
 TERM_BITS = 24
 STEM_BYTES = 5
-TERMS = 2_048  # terms that tell the labels apart best
+TERMS = 8_192  # terms that tell the labels apart best
 FACTORS = 4
-EPOCHS = 250
+EPOCHS = 400
 
 
 @dataclass
@@ -93,7 +93,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(cuts), pa.array(terms.astype(np.int32)))], ["toxic", "terms"])
 
     # The bound on the labelled rows makes the broadcast small; the texts stay where they are.
-    rows = docs.join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
     rows = cut_lineage(rows.mapInArrow(hashed, "toxic int, terms array<int>"))
     totals = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     n, toxic = totals["n"], totals["toxic"]

@@ -51,9 +51,11 @@ def test_base_secrets_equal_a_plain_scan(spark, folder):
 def test_weak_parts_need_a_complement_in_their_scope(spark):
     random = "Zq8Lw2Xv9Kp4Rt7Ym1Nb"
     rows = [(1, f"user=anna and {random}"), (2, f"only {random} here"), (3, f"user=anna {'x ' * 150}{random}"),
-            (4, "see https://db.example.org"), (5, 'PassWord : "abcdef" at https://db.example.org'), (6, None), (7, "")]
+            (4, "see https://db.example.org"), (5, 'PassWord : "abcdef" at https://db.example.org'), (6, None), (7, ""),
+            (8, "See https://example.org/a and build Release2024NotesForTheTeam01 today"), (9, f"user=anna {random} https://db.example.org")]
     got = {r.doc_id: [(s.kind, s.weak) for s in r.spans] for r in find_secrets(spark.createDataFrame(rows, DOCS)).collect()}
-    assert got == {1: [("account", True), ("random", True)], 2: [], 3: [], 4: [], 5: [("assign", False), ("endpoint", True)], 6: [], 7: []}
+    assert got == {1: [("account", True), ("random", True)], 2: [], 3: [], 4: [], 5: [("assign", False), ("endpoint", True)], 6: [], 7: [],
+                   8: [], 9: [("account", True), ("random", True), ("endpoint", True)]}
 
 
 # --- licences
@@ -94,7 +96,7 @@ def test_pairs_of_harmless_terms_can_be_toxic(spark):
     filler = ["one two three", "four five six", "seven eight nine"]
     rows = [(i, f"{filler[i % 3]} {a} {b}", int(bool(a and b))) for i, (a, b) in enumerate([("zorg", "blick"), ("zorg", ""), ("", "blick"), ("", "")] * 60)]
     data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = train_toxicity(data.drop("toxic"), data.drop("text"))
+    model = train_toxicity(data, data)  # both tables have columns of the same names
     test = spark.createDataFrame([(1, "zorg blick"), (2, "zorg"), (3, "blick"), (4, None)], DOCS)
     assert [r.score > 0.5 for r in score_toxicity(test, model).orderBy("doc_id").collect()] == [True, False, False, False]
 
