@@ -7,6 +7,7 @@ from blotter.operators import profile as P
 from blotter.operators.features import add_features
 from blotter.operators.series import lag_features
 from blotter.plans.cleaning import ORDER_COLUMNS, number_rows
+from blotter.sources.tables import read_reports
 
 
 def _reports(spark, rows, cols):
@@ -110,3 +111,10 @@ def test_refresh_stores_table_logs_quality_and_returns_audit(spark, sf0001):
     assert stored.count() == audit["final_rows"] and "victim_name" not in stored.columns
     log = spark.read.parquet(os.path.join(root, S.DATA_QUALITY))
     assert log.select("metric").distinct().count() == 6
+
+
+def test_filters_do_not_parse_raw_rows_before_deduplication(spark, sf0001):
+    plan = C.validate_coords(read_reports(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    distinct, below = plan.split("Aggregate [", 1)
+    raw = below.split("\n", 1)[1]  # the rest of the first line is what the distinct rows are turned into
+    assert "RLIKE" in distinct and "parquet" in raw and "RLIKE" not in raw
