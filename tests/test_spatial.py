@@ -31,3 +31,13 @@ def test_median_even_count(spark):
     df = spark.createDataFrame([(1.0, 10.0), (2.0, 20.0), (3.0, 30.0), (10.0, 40.0)], "latitude double, longitude double")
     r = S.spatial_summary(df).first()
     assert (r.center_lat, r.center_lon) == (2.5, 25.0)
+
+
+def test_median_is_exact_with_small_sketches(spark):
+    rows = spark.range(0, 200_001, 1, 20).select((F.pmod(F.xxhash64("id"), F.lit(10**9)) / 1e7).alias("latitude"))
+    values = sorted(r.latitude for r in rows.collect())
+    median = S.exact_median(rows, [], "latitude")
+    assert median.first().latitude == values[100_000]
+    # The sketches of all tasks meet in one: 10,000 values each, not all that a task has read.
+    plan = median._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile_approx(_v" in plan and ", 10000, " in plan and ", 100000, " not in plan
