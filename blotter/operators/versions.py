@@ -22,9 +22,11 @@ def latest_versions(reports: DataFrame, key: str = "incident_id", loaded: str =
     """
     cols = reports.columns
     distinct_rows = reports.dropDuplicates()
+    # The smallest key is the wanted row: it holds every column once, so no second copy of the row is shuffled.
     rank_key = [(-F.unix_micros(F.col(loaded).cast("timestamp"))).alias("_neg_loaded")]
-    for c in [c for c in VERSION_TIEBREAK if c in cols]:
-        rank_key += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*rank_key))
-    merged = distinct_rows.groupBy(key).agg(best.alias("_row"), F.count(F.lit(1)).alias("versions"))
-    return merged.select(*[F.col("_row").getField(c).alias(c) for c in cols], "versions")
+    ranked = [c for c in VERSION_TIEBREAK if c in cols and c != key]
+    for c in ranked:
+        rank_key += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c)]
+    rank_key += [F.col(c) for c in cols if c != key and c not in ranked]
+    merged = distinct_rows.groupBy(key).agg(F.min(F.struct(*rank_key)).alias("_row"), F.count(F.lit(1)).alias("versions"))
+    return merged.select(*[F.col(key) if c == key else F.col("_row").getField(c).alias(c) for c in cols], "versions")

@@ -111,3 +111,12 @@ def test_silhouette_matches_numpy(spark):
         b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
         s.append((b - a) / max(a, b))
     assert got.sample_size == len(pts) and got.silhouette == pytest.approx(round(float(np.mean(s)), 4), abs=1e-4)
+
+
+def test_version_merge_shuffles_each_column_once(spark):
+    rows = spark.createDataFrame([("a", "2024-01-01", "x"), ("a", "2024-01-02", "y"), ("a", "2024-01-02", "y")],
+                                 "incident_id string, loaded_at string, area string")
+    merged = latest_versions(rows.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")))
+    row = merged.first()
+    assert (row.incident_id, row.area, row.versions) == ("a", "y", 2)
+    assert "min_by" not in merged._jdf.queryExecution().optimizedPlan().toString()
