@@ -9,10 +9,9 @@ Design (no ball tree, no pair explosion inside dense areas):
    the antimeridian and at the poles.
 3. Points are bucketed in cubic cells of side c / sqrt(3): two points in one
    cell are always neighbours and any neighbour lies within 2 cells per axis.
-4. Neighbour counts: each location meets the occupied cells around it; a cell
-   whose bounding box lies wholly inside (outside) the eps-ball adds its whole
-   weight (nothing), only boundary cells are checked point by point with the
-   haversine formula.  Labels need no counts in crowded cells: a cell that holds
+4. Neighbour counts: tiles of cells meet the points around them.  Blocks of nearby
+   locations take points within eps of the whole block at once and check only those
+   near the rim one by one; the haversine formula decides ties.  Labels need no counts in crowded cells: a cell that holds
    ``min_samples`` rows has core locations only.
 5. Core locations are linked cell to cell (all core points of one cell are
    mutually reachable).  Two crowded cells are split into nested parts until the
@@ -29,17 +28,22 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blotter.functions.geo import chord_for_km, unit_vector
+from blotter.operators.near_counts import weight_within
 from blotter.schema import EARTH_RADIUS_KM
 from blotter.session import cut_lineage
 
 _BITS = 21
 _OFFSET = 1 << (_BITS - 1)
 _SAFE = 1e-9
+_TILE_BITS = 2  # a tile for neighbour counts is 2 ** 2 cells wide
+_GROUP_POINTS = 1_000_000  # about so many locations and points around them meet in one group
 _PART_BITS = 16  # for each axis of a part's number inside its cell
 _PART_POINTS = 32  # parts with at most so many locations are compared point by point
 
@@ -177,25 +181,58 @@ def _within(params: DbscanParams) -> Column:
     return F.when(d2 <= lo, F.lit(True)).when(d2 > hi, F.lit(False)).otherwise(exact)
 
 
+def _count_group(params: DbscanParams):
+    """Counts for one group of locations (``own``) among one group of the points around them."""
+    def count(own: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        own_at, near_at = (np.radians(df[["latitude", "longitude"]].to_numpy().T) for df in (own, near))
+
+        def within(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+            (lat1, lon1), (lat2, lon2) = own_at[:, i], near_at[:, j]
+            a = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+            return 2 * np.arcsin(np.minimum(1.0, np.sqrt(a))) <= params.eps_km / EARTH_RADIUS_KM
+
+        axes = list("xyz")
+        found = weight_within(own[axes].to_numpy().T.copy(), near[axes].to_numpy().T.copy(), near["w"].to_numpy("float64"),
+                              params.chord, _SAFE, within)
+        return own[["latitude", "longitude"]].assign(n=found.astype("int64"))
+    return count
+
+
 def neighbour_counts(locs: DataFrame, params: DbscanParams, among: DataFrame | None = None) -> DataFrame:
     """Per location: rows of ``among`` (default: ``locs``) within eps, own rows included, and the core flag.
 
-    Each location meets the occupied cells around it: a cell box wholly within
-    eps adds its whole weight, a box wholly outside adds nothing, and only the
-    boundary cells are checked point against point.
+    Tiles of a few cells each meet the points within eps of their bounding box.  A
+    crowded tile is dealt into several groups, each with a part of its locations and a
+    part of these points; the counts of a location's groups add up.
     """
     among = locs if among is None else among
-    pairs = _point_cell_pairs(locs, _boxes(among, "b_"), params, "b_")
-    full = pairs.filter(F.col("kind") == "full").groupBy("latitude", "longitude").agg(F.sum("b_w").alias("n_full"))
-    partial = pairs.filter(F.col("kind") == "partial").select("latitude", "longitude", "x", "y", "z", "b_cell")
-    others = among.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"),
-                          F.col("longitude").alias("b_lon"), F.col("w").alias("b_pw"),
-                          F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("z").alias("b_z"))
-    checked = (partial.join(others, "b_cell").filter(_within(params))
-               .groupBy("latitude", "longitude").agg(F.sum("b_pw").alias("n_part")))
-    counts = (locs.join(full, ["latitude", "longitude"], "left").join(checked, ["latitude", "longitude"], "left")
-              .withColumn("neighbor_count", (F.coalesce("n_full", F.lit(0)) + F.coalesce("n_part", F.lit(0))).cast("long")))
-    return counts.withColumn("is_core", F.col("neighbor_count") >= params.min_samples).drop("n_full", "n_part")
+    tile, group = ["tx", "ty", "tz"], ["tx", "ty", "tz", "own_part", "near_part"]
+    own = locs.select(*[F.shiftright(f"c{a}", _TILE_BITS).alias(f"t{a}") for a in "xyz"], "latitude", "longitude", *"xyz")
+    boxes = own.groupBy(*tile).agg(F.count(F.lit(1)).alias("own_n"), *[F.min(a).alias(f"b_{a}0") for a in "xyz"],
+                                   *[F.max(a).alias(f"b_{a}1") for a in "xyz"])
+    cells = among.groupBy("cell", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("near_n"))
+    for a in "xyz":  # neighbours lie at most two cells away: in one tile or two along each axis
+        ends = F.array(*[F.shiftright(F.col(f"c{a}") + d, _TILE_BITS) for d in (-2, 2)])
+        cells = cells.withColumn(f"t{a}", F.explode(F.array_distinct(ends)))
+    reached = cut_lineage(cells.join(boxes, tile).drop("cx", "cy", "cz"))
+    parts = reached.groupBy(*tile).agg(*[F.ceil(n / _GROUP_POINTS).cast("int").alias(c) for n, c in (
+        (F.first("own_n"), "own_parts"), (F.sum("near_n"), "near_parts"))])
+
+    def dealt(rows: DataFrame, part: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64("latitude", "longitude"), F.col(f"{part}s")).cast("int")
+        return (rows.withColumns({part: place, other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))})
+                .drop("own_parts", "near_parts").repartition(groups, *group).groupBy(*group))
+
+    groups = max(locs.sparkSession.sparkContext.defaultParallelism * 8, int(locs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    near = (among.select("cell", "latitude", "longitude", *"xyz", "w").join(reached.join(parts, tile), "cell")
+            .filter(_box_distances("b_")[0] <= (params.chord * (1 + _SAFE)) ** 2)
+            .select(*tile, "own_parts", "near_parts", "latitude", "longitude", *"xyz", "w"))
+    near = near.toDF(*near.columns)  # columns of its own, apart from those of the locations
+    counts = (dealt(own.join(parts, tile), "own_part", "near_part").cogroup(dealt(near, "near_part", "own_part"))
+              .applyInPandas(_count_group(params), "latitude double, longitude double, n long")
+              .groupBy("latitude", "longitude").agg(F.sum("n").alias("neighbor_count")))
+    return (locs.join(counts, ["latitude", "longitude"], "left").withColumn("neighbor_count", F.coalesce("neighbor_count", F.lit(0).cast("long")))
+            .withColumn("is_core", F.col("neighbor_count") >= params.min_samples))
 
 
 def core_flags(locs: DataFrame, params: DbscanParams) -> DataFrame:
@@ -311,8 +348,8 @@ class DbscanResult:
     @property
     def core(self) -> DataFrame:
         """Per location: latitude, longitude, point_weight, neighbor_count, is_core."""
-        return neighbour_counts(self.locations, self.params).select("latitude", "longitude", F.col("w").cast("long").alias("point_weight"),
-                                  "neighbor_count", "is_core")
+        return neighbour_counts(self.locations.drop("first_key"), self.params).select(
+            "latitude", "longitude", F.col("w").cast("long").alias("point_weight"), "neighbor_count", "is_core")
 
     @property
     def labels(self) -> DataFrame:

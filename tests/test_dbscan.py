@@ -1,8 +1,12 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from blotter.functions.geo import chord_for_km
+from blotter.operators import dbscan as D
+from blotter.operators import near_counts
 from blotter.operators.dbscan import DbscanParams, core_flags, dbscan, linked_and_open_parts, locations
 from blotter.plans import hotspots as HP
 from brute import R_KM, dbscan_sequential
@@ -91,3 +95,39 @@ def test_point_comparisons_grow_in_line_with_the_points(spark):
 
     few, many = comparisons(1_000), comparisons(8_000)
     assert many <= 8 * max(few, 1_000)
+
+
+@pytest.mark.parametrize("group", [1_000_000, 60])
+def test_neighbour_counts_match_every_pair(spark, monkeypatch, group):
+    monkeypatch.setattr(D, "_GROUP_POINTS", group)  # 60: crowded tiles are dealt into several groups
+    pts = [(float(la), float(lo)) for la, lo in _synthetic_points()]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pts)], "k int, latitude double, longitude double")
+    lat, lon = np.radians(np.array(pts)).T
+    a = (np.sin((lat[:, None] - lat) / 2) ** 2 + np.cos(lat[:, None]) * np.cos(lat) * np.sin((lon[:, None] - lon) / 2) ** 2)
+    near = (2 * np.arcsin(np.sqrt(a)) <= 0.5 / R_KM).sum(axis=1)
+    got = dbscan(df, DbscanParams(0.5, 15), ["k"]).core.collect()
+    assert {(r.latitude, r.longitude): (r.neighbor_count, r.is_core) for r in got} == {
+        p: (n, n >= 15) for p, n in zip(pts, near.tolist(), strict=True)}
+    assert len(got) == len(set(pts)) and sum(r.point_weight for r in got) == len(pts)
+
+
+def test_neighbour_counts_compare_far_fewer_than_all_pairs(monkeypatch):
+    compared = []
+    rim_weight = near_counts._rim_weight
+
+    def counted(own, block, near, *rest):
+        compared.append(own.size * near.size)
+        return rim_weight(own, block, near, *rest)
+
+    monkeypatch.setattr(near_counts, "_rim_weight", counted)
+
+    def comparisons(n):
+        rnd = np.random.default_rng(5)  # made-up points, all within a square of about 1.1 km
+        lat, lon = rnd.uniform(0, 2e-4, (2, n)) * 0.9
+        at = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        compared.clear()
+        near_counts.weight_within(at, at, np.ones(n), chord_for_km(0.5), 1e-9, lambda i, j: np.ones(i.size, bool))
+        return sum(compared)
+
+    assert comparisons(32_000) < 12 * comparisons(8_000)  # every pair: 16 times as many
+    assert comparisons(32_000) < 32_000 ** 2 / 8
