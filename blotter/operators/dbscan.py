@@ -14,12 +14,14 @@ Design (no ball tree, no pair explosion inside dense areas):
    near the rim one by one; the haversine formula decides ties.  Labels need no counts in crowded cells: a cell that holds
    ``min_samples`` rows has core locations only.
 5. Core locations are linked cell to cell (all core points of one cell are
-   mutually reachable).  Two crowded cells are split into nested parts until the
-   parts' boxes decide whether any two points are close enough.  Connected
+   mutually reachable).  One location of each cell links most neighbouring cells;
+   only cells of groups that are still apart are compared further.  Two crowded ones are split into
+   nested parts until the parts' boxes decide whether any two points are close enough.  Connected
    components of core cells are found by alternating star rounds.
 6. Clusters are numbered by the smallest row position of their core rows;
    a border row takes the smallest cluster number among the core points in
-   reach; everything else is noise (-1).
+   reach; everything else is noise (-1).  Rows in cells of core locations alone take
+   their cell's number, so that they need not be shuffled to meet their location.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ _TILE_BITS = 2  # a tile for neighbour counts is 2 ** 2 cells wide
 _GROUP_POINTS = 1_000_000  # about so many locations and points around them meet in one group
 _PART_BITS = 16  # for each axis of a part's number inside its cell
 _PART_POINTS = 32  # parts with at most so many locations are compared point by point
+_BROADCAST_ROWS = 250_000  # tables of cells with at most so many rows are sent to the points
 
 
 @dataclass(frozen=True)
@@ -75,20 +78,25 @@ def _cell_id(cx: Column, cy: Column, cz: Column) -> Column:
     return F.shiftleft(part(cx), 2 * _BITS) + F.shiftleft(part(cy), _BITS) + part(cz)
 
 
+def _cells(x: Column, y: Column, z: Column, params: DbscanParams) -> list[Column]:
+    return [F.floor(a / params.cell_side).cast("int") for a in (x, y, z)]
+
+
+def _beside(rows: DataFrame, stored: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a materialised table, such as one of cells, without moving them while it is small."""
+    return rows.join(F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored, keys, how)
+
+
 def locations(points: DataFrame, params: DbscanParams, order: list[str]) -> DataFrame:
     """Distinct (latitude, longitude) with weight, first row key, unit vector and cell."""
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("first_key")
     locs = points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("w"), first)
     x, y, z = unit_vector(F.col("latitude"), F.col("longitude"))
-    s = params.cell_side
-    if 1.0 / s >= _OFFSET:
+    if 1.0 / params.cell_side >= _OFFSET:
         raise ValueError("eps too small for the cell grid; use eps_km >= 0.02")
     locs = locs.withColumns({"x": x, "y": y, "z": z})
-    return locs.withColumns({
-        "cx": F.floor(F.col("x") / s).cast("int"),
-        "cy": F.floor(F.col("y") / s).cast("int"),
-        "cz": F.floor(F.col("z") / s).cast("int"),
-    }).withColumn("cell", _cell_id(F.col("cx"), F.col("cy"), F.col("cz")))
+    cells = _cells(F.col("x"), F.col("y"), F.col("z"), params)
+    return locs.withColumns(dict(zip(["cx", "cy", "cz"], cells, strict=True))).withColumn("cell", _cell_id(F.col("cx"), F.col("cy"), F.col("cz")))
 
 
 def _boxes(locs: DataFrame, prefix: str) -> DataFrame:
@@ -109,7 +117,7 @@ def _neighbour_cells(cells: DataFrame, targets: DataFrame) -> DataFrame:
              .withColumn("dx", F.explode(offs)).withColumn("dy", F.explode(offs)).withColumn("dz", F.explode(offs))
              .select("a_cell", _cell_id(F.col("cx") + F.col("dx"), F.col("cy") + F.col("dy"),
                                         F.col("cz") + F.col("dz")).alias("cell")))
-    return probe.join(targets.drop("cx", "cy", "cz"), "cell").withColumnRenamed("cell", "b_cell")
+    return _beside(probe, cut_lineage(targets.drop("cx", "cy", "cz")), "cell").withColumnRenamed("cell", "b_cell")
 
 
 def _box_distances(prefix: str) -> tuple[Column, Column]:
@@ -224,7 +232,7 @@ def neighbour_counts(locs: DataFrame, params: DbscanParams, among: DataFrame | N
                 .drop("own_parts", "near_parts").repartition(groups, *group).groupBy(*group))
 
     groups = max(locs.sparkSession.sparkContext.defaultParallelism * 8, int(locs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    near = (among.select("cell", "latitude", "longitude", *"xyz", "w").join(reached.join(parts, tile), "cell")
+    near = (_beside(among.select("cell", "latitude", "longitude", *"xyz", "w"), cut_lineage(reached.join(parts, tile)), "cell")
             .filter(_box_distances("b_")[0] <= (params.chord * (1 + _SAFE)) ** 2)
             .select(*tile, "own_parts", "near_parts", "latitude", "longitude", *"xyz", "w"))
     near = near.toDF(*near.columns)  # columns of its own, apart from those of the locations
@@ -243,34 +251,58 @@ def core_flags(locs: DataFrame, params: DbscanParams) -> DataFrame:
     comparisons grow in line with the locations around them.
     """
     rows = locs.groupBy("cell").agg(F.sum("w").alias("cell_rows"))
-    crowded = rows.filter(F.col("cell_rows") >= params.min_samples).select("cell")
-    thin = cut_lineage(locs.join(crowded, "cell", "left_anti"))
+    crowded = cut_lineage(rows.filter(F.col("cell_rows") >= params.min_samples).select("cell"))
+    thin = cut_lineage(_beside(locs, crowded, "cell", "left_anti"))
     counted = neighbour_counts(thin, params, locs).drop("neighbor_count")
-    return locs.join(crowded, "cell", "left_semi").withColumn("is_core", F.lit(True)).unionByName(counted)
+    return _beside(locs, crowded, "cell", "left_semi").withColumn("is_core", F.lit(True)).unionByName(counted)
 
 
 def _reach(locs: DataFrame, core: DataFrame, params: DbscanParams) -> DataFrame:
     """(location, core cell) pairs where some core point of the cell lies within eps."""
     boxes = _boxes(core, "b_")
-    pairs = _point_cell_pairs(locs, boxes, params, "b_")
+    pairs = cut_lineage(_point_cell_pairs(locs, boxes, params, "b_"))
     full = pairs.filter(F.col("kind") == "full").select("latitude", "longitude", "b_cell")
     partial = pairs.filter(F.col("kind") == "partial").select("latitude", "longitude", "x", "y", "z", "b_cell")
     core_pts = core.select(F.col("cell").alias("b_cell"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"),
                            F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("z").alias("b_z"))
+    core_pts = _beside(core_pts, cut_lineage(partial.select("b_cell").distinct()), "b_cell", "left_semi")
     hit = (partial.join(core_pts, "b_cell").filter(_within(params))
            .select("latitude", "longitude", "b_cell").dropDuplicates())
     return full.unionByName(hit).dropDuplicates()
 
 
-def linked_and_open_parts(core: DataFrame, params: DbscanParams) -> tuple[DataFrame, DataFrame, int]:
+def groups_apart(core: DataFrame, params: DbscanParams) -> tuple[DataFrame, DataFrame]:
+    """Links between core cells (a_cell < b_cell), and the neighbouring cells that these leave in different groups.
+
+    One core location of each cell stands for it, the one nearest to the cell's middle.  In a
+    crowded area this links all cells, however many locations they hold.
+    """
+    off = sum((F.col(a) - (F.col(f"c{a}") + 0.5) * params.cell_side) ** 2 for a in "xyz")
+    place = ["latitude", "longitude", *"xyz"]  # of one location: ties fall the same way in each column
+    cells = cut_lineage(core.groupBy("cell", "cx", "cy", "cz").agg(*[F.min_by(c, off).alias(c) for c in place]))
+    others = cells.select("cell", "cx", "cy", "cz", *[F.col(c).alias(f"b_{c[:3]}") for c in place])
+    near = _neighbour_cells(cells, others).filter(F.col("a_cell") < F.col("b_cell"))
+    near = cut_lineage(near.join(cells.select(F.col("cell").alias("a_cell"), *place), "a_cell")
+                       .select("a_cell", "b_cell", _within(params).alias("close")))
+    links = near.filter("close").select("a_cell", "b_cell")
+    groups = cut_lineage(connected_components(cells.select(F.col("cell").alias("v")),
+                                              links.select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst"))))
+    for side in "ab":
+        near = near.join(groups.select(F.col("v").alias(f"{side}_cell"), F.col("label").alias(f"{side}_group")), f"{side}_cell")
+    return links, cut_lineage(near.filter(F.col("a_group") != F.col("b_group")).select("a_cell", "b_cell"))
+
+
+def linked_and_open_parts(core: DataFrame, params: DbscanParams, near: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
     """Cell pairs that boxes link (a_cell < b_cell), the pairs of parts still to compare, and the parts' level.
 
+    ``near`` holds the pairs of cells to look at (default: all neighbouring ones).
     The parts of an undecided pair are split in four along each axis, level by level,
     while one of them is crowded; a pair of cells is done as soon as two of its parts
     lie wholly within eps.
     """
-    cells = core.select("cell", "cx", "cy", "cz").dropDuplicates(["cell"])
-    near = _neighbour_cells(cells, cells).filter(F.col("a_cell") < F.col("b_cell"))
+    if near is None:
+        cells = core.select("cell", "cx", "cy", "cz").dropDuplicates(["cell"])
+        near = _neighbour_cells(cells, cells).filter(F.col("a_cell") < F.col("b_cell"))
     pairs = near.withColumns({"a_above": F.lit(0).cast("long"), "b_above": F.lit(0).cast("long")})
     linked, level = [], 0
     while True:
@@ -288,15 +320,18 @@ def linked_and_open_parts(core: DataFrame, params: DbscanParams) -> tuple[DataFr
 
 
 def _core_edges(core: DataFrame, params: DbscanParams) -> DataFrame:
-    """Pairs of core cells (src < dst) holding at least one pair of core points within eps."""
-    linked, undecided, level = linked_and_open_parts(core, params)
+    """Pairs of core cells (src < dst) holding at least one pair of core points within eps, enough to connect each cluster."""
+    links, apart = groups_apart(core, params)
+    open_cells = cut_lineage(apart.select(F.explode(F.array("a_cell", "b_cell")).alias("cell")).distinct())
+    core = cut_lineage(_beside(core, open_cells, "cell", "left_semi"))
+    linked, undecided, level = linked_and_open_parts(core, params, apart)
     points = core.select("cell", _part(params, level).alias("part"), "latitude", "longitude", "x", "y", "z")
     probes = points.withColumnsRenamed({"cell": "a_cell", "part": "a_part"})
     others = points.select(F.col("cell").alias("b_cell"), F.col("part").alias("b_part"), F.col("latitude").alias("b_lat"),
                            F.col("longitude").alias("b_lon"), *[F.col(a).alias(f"b_{a}") for a in "xyz"])
     by_point = (undecided.join(probes, ["a_cell", "a_part"]).join(others, ["b_cell", "b_part"]).filter(_within(params))
                 .select("a_cell", "b_cell"))
-    return linked.unionByName(by_point).select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")).dropDuplicates()
+    return links.unionByName(linked).unionByName(by_point).select(F.col("a_cell").alias("src"), F.col("b_cell").alias("dst")).dropDuplicates()
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -370,13 +405,16 @@ class DbscanResult:
         numbered = firsts.withColumn("cluster_id", (F.row_number().over(Window.orderBy("k")) - 1).cast("int"))
         cell_cluster = cut_lineage(comp.join(numbered.select("label", "cluster_id"), "label")
                                    .select(F.col("v").alias("b_cell"), "cluster_id"))
-        loc_core = core.select("latitude", "longitude", F.col("cell").alias("b_cell")).join(cell_cluster, "b_cell")
-        border = (rest.select("latitude", "longitude")
-                  .join(reach, ["latitude", "longitude"]).join(cell_cluster, "b_cell")
+        mixed = cut_lineage(rest.select(F.col("cell").alias("b_cell")).distinct())
+        by_cell = cut_lineage(cell_cluster.join(mixed, "b_cell", "left_anti").withColumnsRenamed({"b_cell": "_cell", "cluster_id": "_of_cell"}))
+        loc_core = _beside(core.select("latitude", "longitude", F.col("cell").alias("b_cell")),
+                           cut_lineage(cell_cluster.join(mixed, "b_cell")), "b_cell")
+        border = (reach.join(cell_cluster, "b_cell")
                   .groupBy("latitude", "longitude").agg(F.min("cluster_id").alias("cluster_id")))
-        loc_label = loc_core.select("latitude", "longitude", "cluster_id").unionByName(border)
-        return (self.points.join(loc_label, ["latitude", "longitude"], "left")
-                .withColumn("cluster_id", F.coalesce("cluster_id", F.lit(-1)).cast("int")))
+        by_location = cut_lineage(loc_core.select("latitude", "longitude", "cluster_id").unionByName(border))
+        rows = self.points.withColumn("_cell", _cell_id(*_cells(*unit_vector(F.col("latitude"), F.col("longitude")), params)))
+        rows = _beside(_beside(rows, by_cell, "_cell", "left"), by_location, ["latitude", "longitude"], "left")
+        return rows.withColumn("cluster_id", F.coalesce("_of_cell", "cluster_id", F.lit(-1)).cast("int")).drop("_cell", "_of_cell")
 
 
 def dbscan(points: DataFrame, params: DbscanParams, order: list[str]) -> DbscanResult:

@@ -131,3 +131,17 @@ def test_neighbour_counts_compare_far_fewer_than_all_pairs(monkeypatch):
 
     assert comparisons(32_000) < 12 * comparisons(8_000)  # every pair: 16 times as many
     assert comparisons(32_000) < 32_000 ** 2 / 8
+
+
+def test_crowded_cells_of_one_cluster_are_not_compared_point_by_point(spark):
+    params, rnd = DbscanParams(0.5, 15), random.Random(5)
+    # A made-up city of 2 km a side, crowded everywhere, and a crowded village 0.45 km from it.
+    pts = [_offset(37.77, -122.41, rnd.uniform(0, 2), rnd.uniform(0, 2)) for _ in range(6_000)]
+    pts += [_offset(37.77, -122.41, rnd.uniform(0, 0.1), 2.45 + rnd.uniform(0, 0.1)) for _ in range(200)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pts)], "k int, latitude double, longitude double")
+    core = core_flags(locations(rows, params, ["k"]), params).filter("is_core")
+    links, apart = D.groups_apart(core, params)
+    cells = core.select("cell").distinct().count()
+    assert links.count() >= cells / 2
+    assert apart.count() <= cells / 2  # all neighbouring pairs: several times the cells
+    assert {r.cluster_id for r in dbscan(rows, params, ["k"]).labels.collect()} == {0}
