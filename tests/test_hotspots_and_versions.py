@@ -66,6 +66,17 @@ def test_hotspot_metrics_and_layers(labelled_rows, spark):
     assert {r.label for r in layers if r.layer == "centroid"} == {"Hotspot 1", "Hotspot 2"}
 
 
+def test_kmeans_labels_rows_without_moving_them(spark):
+    from blotter.operators.kmeans import best_kmeans
+    # Made-up rows around two places; every location occurs twice.
+    rows = [(i, 37.0 + i % 2 + (i % 20) / 1000, -122.0) for i in range(40)]
+    run = best_kmeans(spark.createDataFrame(rows, "k int, latitude double, longitude double"), 2, 2, 42)
+    assert "Exchange" not in run.labelled._jdf.queryExecution().executedPlan().toString()
+    got = {r.k: r.kmeans_cluster for r in run.labelled.collect()}
+    assert len(got) == len(rows) and {got[k] for k in range(0, 40, 2)} | {got[k] for k in range(1, 40, 2)} == {0, 1}
+    assert len({got[k] for k in range(0, 40, 2)}) == 1
+
+
 def test_kmeans_independent_of_input_partitioning(spark, sf0001):
     from blotter.operators.kmeans import best_kmeans
     from blotter.plans.hotspots import located
