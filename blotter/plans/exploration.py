@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from blotter.operators import aggregates as A
 from blotter.operators import spatial as S
 from blotter.operators.series import zero_filled_counts
-from blotter.plans.common import FEATURES_SQL, cleaned, featured, featured_by_month
+from blotter.plans.common import FEATURES_SQL, analysed, cleaned, featured, featured_by_month
 
 # Parameters of the standard dashboard filter (a date window, two categories, two areas,
 # night and evening, Friday and Saturday; no district condition).
@@ -58,7 +58,7 @@ FROM f, m, d"""
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 12 categories by count with their share of all incidents."""
-    return A.category_counts(featured(spark, data_dir), 12)
+    return A.category_counts(analysed(spark, data_dir), 12)
 
 
 CATEGORY_COUNTS_SQL = FEATURES_SQL + """
@@ -69,7 +69,7 @@ WHERE rank <= 12"""
 
 
 def trend_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.trend_year(featured(spark, data_dir))
+    return A.trend_year(analysed(spark, data_dir))
 
 
 TREND_YEAR_SQL = FEATURES_SQL + """
@@ -81,7 +81,7 @@ FROM g"""
 
 
 def trend_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.trend_month(featured(spark, data_dir))
+    return A.trend_month(analysed(spark, data_dir))
 
 
 TREND_MONTH_SQL = FEATURES_SQL + """
@@ -89,7 +89,7 @@ SELECT strftime(date, '%Y-%m') AS year_month, count(*)::BIGINT AS incident_count
 
 
 def trend_dow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.trend_dow(featured(spark, data_dir))
+    return A.trend_dow(analysed(spark, data_dir))
 
 
 TREND_DOW_SQL = FEATURES_SQL + """
@@ -104,7 +104,7 @@ FROM sp LEFT JOIN g USING (day_of_week_num)"""
 
 
 def trend_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.trend_hour(featured(spark, data_dir))
+    return A.trend_hour(analysed(spark, data_dir))
 
 
 TREND_HOUR_SQL = FEATURES_SQL + """
@@ -114,7 +114,7 @@ FROM range(24) t(i) LEFT JOIN g ON g.hour = i"""
 
 
 def seasonal_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.seasonal_month(featured(spark, data_dir))
+    return A.seasonal_month(analysed(spark, data_dir))
 
 
 SEASONAL_MONTH_SQL = FEATURES_SQL + """
@@ -126,7 +126,7 @@ FROM range(1, 13) t(i) LEFT JOIN g ON g.month = i"""
 
 def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of one category, zero-filled between its first and last month."""
-    rows = featured(spark, data_dir).filter(F.col("crime_category") == TREND_CATEGORY)
+    rows = analysed(spark, data_dir).filter(F.col("crime_category") == TREND_CATEGORY)
     return zero_filled_counts(rows, [], "ME", period_col="period_end")
 
 
@@ -138,7 +138,7 @@ SELECT last_day(sp.s) AS period_end, coalesce(n, 0)::BIGINT AS incident_count FR
 
 
 def crosstab_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.crosstab_period(featured(spark, data_dir))
+    return A.crosstab_period(analysed(spark, data_dir))
 
 
 CROSSTAB_PERIOD_SQL = FEATURES_SQL + """
@@ -152,7 +152,7 @@ FROM c CROSS JOIN p LEFT JOIN g ON g.crime_category = c.crime_category AND g.tim
 
 
 def dow_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.dow_hour_matrix(featured(spark, data_dir))
+    return A.dow_hour_matrix(analysed(spark, data_dir))
 
 
 DOW_HOUR_MATRIX_SQL = FEATURES_SQL + """
@@ -164,7 +164,7 @@ FROM range(7) a(d) CROSS JOIN range(24) b(h) LEFT JOIN g ON g.day_of_week_num =
 
 
 def area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.area_summary(featured(spark, data_dir))
+    return A.area_summary(analysed(spark, data_dir))
 
 
 AREA_SUMMARY_SQL = FEATURES_SQL + """
@@ -194,7 +194,7 @@ FROM features WHERE {_FILTER_WHERE}"""
 
 def recent_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 28 days against the 28 before and the same weeks a year earlier, per area and category."""
-    return A.recent_change(featured(spark, data_dir))
+    return A.recent_change(analysed(spark, data_dir))
 
 
 RECENT_CHANGE_SQL = FEATURES_SQL + """
@@ -209,7 +209,7 @@ FROM c WHERE current_count + previous_count + year_ago_count > 0"""
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.record_counts(featured(spark, data_dir), DASHBOARD_FILTER)
+    return A.record_counts(analysed(spark, data_dir), DASHBOARD_FILTER)
 
 
 RECORD_COUNTS_SQL = FEATURES_SQL + f"""
@@ -219,7 +219,7 @@ FROM features"""
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.filter_domains(featured(spark, data_dir))
+    return A.filter_domains(analysed(spark, data_dir))
 
 
 FILTER_DOMAINS_SQL = FEATURES_SQL + """
@@ -253,7 +253,7 @@ WHERE position BETWEEN 21 AND 30"""
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.map_points(featured(spark, data_dir))
+    return S.map_points(analysed(spark, data_dir))
 
 
 MAP_POINTS_SQL = FEATURES_SQL + """
@@ -268,7 +268,7 @@ WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND crime_category IS NOT N
 
 
 def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.heat_grid(featured(spark, data_dir), 0.005)
+    return S.heat_grid(analysed(spark, data_dir), 0.005)
 
 
 HEAT_GRID_SQL = FEATURES_SQL + """
@@ -281,17 +281,17 @@ SAMPLE_COLUMNS = ["incident_id", "datetime", "crime_category", "area", "latitude
 
 def bounded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable (seed 42) sample of at most 1,500 located incidents for map display."""
-    rows = featured(spark, data_dir).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    rows = analysed(spark, data_dir).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return S.bounded_sample(rows, MAP_SAMPLE_SIZE, SAMPLE_SEED, SAMPLE_COLUMNS)
 
 
 def spatial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.spatial_summary(featured(spark, data_dir))
+    return S.spatial_summary(analysed(spark, data_dir))
 
 
 def spatial_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``spatial_summary`` with medians from a bounded quantile sketch."""
-    return S.spatial_summary(featured(spark, data_dir), approx=True)
+    return S.spatial_summary(analysed(spark, data_dir), approx=True)
 
 
 SPATIAL_SUMMARY_SQL = FEATURES_SQL + """
@@ -303,7 +303,7 @@ FROM features WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
 
 def spatiotemporal_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spatial summary per time-of-day period."""
-    return S.spatial_summary(featured(spark, data_dir), by=["time_period"])
+    return S.spatial_summary(analysed(spark, data_dir), by=["time_period"])
 
 
 SPATIOTEMPORAL_SLICES_SQL = FEATURES_SQL + """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import series as T
-from blotter.plans.common import FEATURES_SQL, featured
+from blotter.plans.common import FEATURES_SQL, analysed
 
 SUBSET_AREA = "Granite Crossing"
 SUBSET_CATEGORY = "Burglary"
@@ -39,7 +39,7 @@ FROM sp LEFT JOIN c USING ({using})"""
 
 def series_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts over all areas and categories, every day from the first to the last."""
-    return series_for(featured(spark, data_dir))
+    return series_for(analysed(spark, data_dir))
 
 
 SERIES_DAILY_SQL = _spine_sql([], "date", "1 DAY", "sp.s")
@@ -47,7 +47,7 @@ SERIES_DAILY_SQL = _spine_sql([], "date", "1 DAY", "sp.s")
 
 def series_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts labelled by the Sunday ending each Monday-Sunday week."""
-    return series_for(featured(spark, data_dir), freq="W")
+    return series_for(analysed(spark, data_dir), freq="W")
 
 
 SERIES_WEEKLY_SQL = _spine_sql([], "date_trunc('week', date)::DATE", "7 DAY", "(sp.s + INTERVAL 6 DAY)::DATE")
@@ -55,7 +55,7 @@ SERIES_WEEKLY_SQL = _spine_sql([], "date_trunc('week', date)::DATE", "7 DAY", "(
 
 def series_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts per area, labelled by month end."""
-    return T.zero_filled_counts(featured(spark, data_dir), ["area"], "ME")
+    return T.zero_filled_counts(analysed(spark, data_dir), ["area"], "ME")
 
 
 SERIES_MONTHLY_SQL = _spine_sql(["area"], "date_trunc('month', date)::DATE", "1 MONTH", "last_day(sp.s)")
@@ -63,7 +63,7 @@ SERIES_MONTHLY_SQL = _spine_sql(["area"], "date_trunc('month', date)::DATE", "1
 
 def series_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly counts per category, labelled by quarter end."""
-    return T.zero_filled_counts(featured(spark, data_dir), ["crime_category"], "QE")
+    return T.zero_filled_counts(analysed(spark, data_dir), ["crime_category"], "QE")
 
 
 SERIES_QUARTERLY_SQL = _spine_sql(["crime_category"], "date_trunc('quarter', date)::DATE", "3 MONTH",
@@ -72,7 +72,7 @@ SERIES_QUARTERLY_SQL = _spine_sql(["crime_category"], "date_trunc('quarter', dat
 
 def series_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly counts per district, labelled by December 31."""
-    return T.zero_filled_counts(featured(spark, data_dir), ["district"], "YE")
+    return T.zero_filled_counts(analysed(spark, data_dir), ["district"], "YE")
 
 
 SERIES_YEARLY_SQL = _spine_sql(["district"], "date_trunc('year', date)::DATE", "1 YEAR",
@@ -81,7 +81,7 @@ SERIES_YEARLY_SQL = _spine_sql(["district"], "date_trunc('year', date)::DATE", "
 
 def series_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of one area and category over that subset's own date range."""
-    return series_for(featured(spark, data_dir), SUBSET_AREA, SUBSET_CATEGORY)
+    return series_for(analysed(spark, data_dir), SUBSET_AREA, SUBSET_CATEGORY)
 
 
 SERIES_SUBSET_SQL = _spine_sql([], "date", "1 DAY", "sp.s",
@@ -90,7 +90,7 @@ SERIES_SUBSET_SQL = _spine_sql([], "date", "1 DAY", "sp.s",
 
 def series_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily series for every (area, category) pair, each over its own date range."""
-    return T.zero_filled_counts(featured(spark, data_dir), ["area", "crime_category"], "D")
+    return T.zero_filled_counts(analysed(spark, data_dir), ["area", "crime_category"], "D")
 
 
 SERIES_PANEL_SQL = _spine_sql(["area", "crime_category"], "date", "1 DAY", "sp.s")
@@ -98,7 +98,7 @@ SERIES_PANEL_SQL = _spine_sql(["area", "crime_category"], "date", "1 DAY", "sp.s
 
 def area_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-area zero-filled daily series (the modelling panel)."""
-    return T.zero_filled_counts(featured(spark, data_dir), ["area"], "D")
+    return T.zero_filled_counts(analysed(spark, data_dir), ["area"], "D")
 
 
 _AREA_DAILY_SQL = _spine_sql(["area"], "date", "1 DAY", "sp.s")

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import stats as ST
-from blotter.plans.common import FEATURES_SQL, featured
+from blotter.plans.common import FEATURES_SQL, analysed
 from blotter.sources.tables import read_area_profiles
 
 
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independence of incident category and time-of-day period (Pearson chi-square)."""
-    return ST.chi_square(featured(spark, data_dir), "crime_category", "time_period")
+    return ST.chi_square(analysed(spark, data_dir), "crime_category", "time_period")
 
 
 def anova_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way ANOVA of zero-filled daily counts between areas."""
-    return ST.anova_area(featured(spark, data_dir), "area", "date")
+    return ST.anova_area(analysed(spark, data_dir), "area", "date")
 
 
 def anova_area_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and standard deviation of each area's zero-filled daily counts."""
-    return ST.anova_area_means(featured(spark, data_dir), "area", "date")
+    return ST.anova_area_means(analysed(spark, data_dir), "area", "date")
 
 
 ANOVA_AREA_MEANS_SQL = FEATURES_SQL + """
@@ -35,12 +35,12 @@ FROM g, dd, k WHERE d > 10 AND k >= 2"""
 
 def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's three hypothesis tests, each with a sentence that says what it found."""
-    return ST.hypothesis_report(featured(spark, data_dir))
+    return ST.hypothesis_report(analysed(spark, data_dir))
 
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of incidents per observed day."""
-    return ST.daily_stats(featured(spark, data_dir), "date")
+    return ST.daily_stats(analysed(spark, data_dir), "date")
 
 
 DAILY_STATS_SQL = FEATURES_SQL + """
@@ -55,7 +55,7 @@ FROM x"""
 
 def socioeconomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-area incidents and rate per 1,000 residents beside census indicators."""
-    return ST.socioeconomic(featured(spark, data_dir), read_area_profiles(spark, data_dir))
+    return ST.socioeconomic(analysed(spark, data_dir), read_area_profiles(spark, data_dir))
 
 
 SOCIOECONOMIC_SQL = FEATURES_SQL + """

@@ -7,6 +7,7 @@ from blotter.operators import profile as P
 from blotter.operators.features import add_features
 from blotter.operators.series import lag_features
 from blotter.plans.cleaning import ORDER_COLUMNS, number_rows
+from blotter.plans.common import DETAIL_COLUMNS, analysed, featured
 from blotter.sources.tables import read_reports
 
 
@@ -118,3 +119,21 @@ def test_filters_do_not_parse_raw_rows_before_deduplication(spark, sf0001):
     distinct, below = plan.split("Aggregate [", 1)
     raw = below.split("\n", 1)[1]  # the rest of the first line is what the distinct rows are turned into
     assert "RLIKE" in distinct and "parquet" in raw and "RLIKE" not in raw
+
+
+def test_rows_without_a_copy_stay_where_they_are(spark):
+    ids = spark.range(0, 80, 1, 8).select("id", F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("text"))
+    rows = ids.unionByName(ids.filter("id % 10 = 0")).unionByName(ids.filter("id = 20"))
+    found = C.count_copies_in_place(rows)
+    counts = {r.id: r[C.COPIES] for r in found.collect()}
+    assert found.count() == 80 and counts == {i: 3 if i == 20 else 2 if i % 10 == 0 else 1 for i in range(80)}
+    placed = found.filter(F.col(C.COPIES) == 1).select("id", F.spark_partition_id().alias("at")).collect()
+    assert all(r["at"] == r.id // 10 for r in placed)
+    everything_moved = C.count_copies_in_place(rows, most=3)
+    assert everything_moved.exceptAll(found).count() == found.exceptAll(everything_moved).count() == 0
+
+
+def test_analysed_table_has_all_rows_without_details(spark, sf0001):
+    brief, full = analysed(spark, sf0001), featured(spark, sf0001).drop(*DETAIL_COLUMNS)
+    assert brief.columns == full.columns
+    assert brief.exceptAll(full).count() == full.exceptAll(brief).count() == 0
