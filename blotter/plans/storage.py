@@ -33,7 +33,7 @@ _RAW = ", ".join(REPORT_COLUMNS)
 
 def _refresh_table(spark: SparkSession, data_dir: str) -> str:
     root = warehouse_dir(spark)
-    S.write_incidents(cleaned(spark, data_dir).rows, root)
+    S.write_incidents(cleaned(spark, data_dir, in_place=True).rows, root)
     return root
 
 
@@ -73,7 +73,7 @@ def _stored_sql(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
     reports = input_fingerprint(spark, table_path(data_dir, INCIDENT_REPORTS))
     root = os.path.join(warehouse_dir(spark), "stored", reports)
     if current_version(spark, os.path.join(root, S.INCIDENTS)) is None:
-        S.write_incidents(cleaned(spark, data_dir).rows, root)
+        S.write_incidents(cleaned(spark, data_dir, in_place=True).rows, root)
     S.register_views(spark, root)
     return spark.sql(sql)
 
