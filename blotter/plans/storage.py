@@ -18,7 +18,7 @@ from blotter.operators.features import add_features
 from blotter.operators.privacy import is_pii_name
 from blotter.operators.series import zero_filled_counts
 from blotter.plans import forecasting as PF
-from blotter.plans.common import FEATURES_SQL, cleaned, featured
+from blotter.plans.common import FEATURES_SQL, analysed, cleaned, featured
 from blotter.plans.hotspots import labelled
 from blotter.session import cut_lineage, run_folder, warehouse_dir
 from blotter.sinks import store as S
@@ -183,7 +183,7 @@ def _dec(col) -> F.Column:
 
 def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows (section, rank, item, metric, value): KPIs, quality pillars, top categories, top hotspots."""
-    run = cleaned(spark, data_dir)
+    run = cleaned(spark, data_dir, in_place=True)
     k = A.kpis(run.annotated)
     kpi = k.select(F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in [
@@ -195,8 +195,7 @@ def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     quality = P.quality_scores(run.annotated).select(
         F.lit("quality").alias("section"), F.lit(1).alias("rank"), F.lit(None).cast("string").alias("item"),
         "metric", _dec(F.col("value")).alias("value"))
-    feats = add_features(run.rows)
-    cats = A.category_counts(feats, 5).select(
+    cats = A.category_counts(analysed(spark, data_dir), 5).select(
         F.lit("top_category").alias("section"), "rank", F.col("crime_category").alias("item"),
         F.inline(F.array(F.struct(F.lit("incident_count").alias("metric"), _text(F.col("incident_count")).alias("value")),
                          F.struct(F.lit("pct").alias("metric"), _dec(F.col("pct")).alias("value")))))
@@ -233,7 +232,7 @@ def forecast_future(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = {"total": (all_areas, all_categories), "area": (area, all_categories),
               "category": (all_areas, category), "area_category": (area, category)}
     # Four rows for each incident, which the count adds up before the shuffle.
-    rows = featured(spark, data_dir).select("date", F.inline(F.array(*(F.struct(F.lit(name).alias("level"), *names) for name, names in levels.items()))))
+    rows = analysed(spark, data_dir).select("date", F.inline(F.array(*(F.struct(F.lit(name).alias("level"), *names) for name, names in levels.items()))))
     keys = ["level", "area", "crime_category"]
     forecasts = cut_lineage(FC.future_ridge(zero_filled_counts(rows, keys), keys, PF.HORIZON))
     S.append_forecasts(forecasts.withColumn("model", F.lit("Ridge")), warehouse_dir(spark), S.run_stamp())
