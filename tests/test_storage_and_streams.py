@@ -169,3 +169,14 @@ def test_stream_daily_counts(spark):
     ST.start_daily_category_counts(spark, os.path.join(landing, "a*"), out, ckpt, files_per_batch=1).awaitTermination()
     got = sorted((r.date.isoformat(), r.crime_category, r.incident_count) for r in ST.read_latest_counts(spark, out).collect())
     assert got == [("2023-06-02", "Theft", 1), ("2024-01-05", "Theft", 3)]
+
+
+def test_new_rows_of_a_batch_stay_where_they_are(spark):
+    # Made-up digests: each number is one, 3 comes twice and 5 was seen before.
+    rows = spark.range(0, 16, 1, 4).unionByName(spark.range(3, 4)).select(F.lit("2024-01").alias("load_month"), F.col("id").cast("string").alias("digest"))
+    seen = rows.filter("digest = '5'").unionByName(rows.select("load_month", F.lit("old").alias("digest")).limit(2))
+    for most in (0, 100):
+        fresh = ST._unseen_in_place(rows, seen, most)
+        assert sorted(int(r.digest) for r in fresh.collect()) == [i for i in range(16) if i != 5]
+    placed = fresh.filter("digest != '3'").select("digest", F.spark_partition_id().alias("at")).collect()
+    assert all(r["at"] == int(r.digest) // 4 for r in placed)
